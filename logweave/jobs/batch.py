@@ -1,23 +1,47 @@
 """Batch jobs over a data folder of tables stored as ``<name>.parquet``.
 
 Each function takes ``(spark, data_dir)`` and returns the report DataFrame
-lazily (nothing is collected). The tables are:
+without collecting it. The tables are:
 
 * ``weblog_lines``: access-log lines (``line_id, file_name, line_no, line``);
 * ``ip_range_lines`` / ``board_json_lines``: raw lookup files, one row per line;
 * ``socket_lines``: the typed-word feed (``line_id, arrived_at, line``).
+
+Jobs that materialise tables (loaders, parsed and enriched logs, the
+combined report run) write under the session's checkpoint folder, at a path
+fixed per data folder, and overwrite it on a rerun.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logweave.plans import articles as A
+from logweave.plans import combined as CB
+from logweave.plans import geo as G
+from logweave.plans import parsed as PZ
+from logweave.plans import quality as Q
 from logweave.plans import reports as R
-from logweave.sources.boards import load_boards
-from logweave.sources.ip_ranges import ip_range_rejects, load_ip_ranges
+from logweave.plans import threads as T
+from logweave.plans import visitors as V
+from logweave.session import checkpoint_root
+from logweave.sinks.writer import write_report
+from logweave.sources.boards import board_rejects, load_boards, parse_board_lines
+from logweave.sources.ip_ranges import classify_range_lines, ip_range_rejects, load_ip_ranges, RANGE_COLUMNS
 from logweave.sources.logs import log_lines, read_table
 
 
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Fixed output folder of ``job`` for ``data_dir`` under the checkpoint root."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/logweave/{job}/{tag}"
+
+
 def ranges_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ip_ranges(read_table(spark, data_dir, "ip_range_lines"))
 
@@ -26,6 +50,13 @@ def boards_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_boards(read_table(spark, data_dir, "board_json_lines"))
 
 
+def parsed_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PZ.parse_log_fields(log_lines(spark, data_dir))
+
+
+# --- the eight reports and the two scratch computations -------------------------
+
+
 def page_views_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.page_views_by_ip().run(log_lines(spark, data_dir))
 
@@ -66,8 +97,19 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.word_count().run(read_table(spark, data_dir, "socket_lines"))
 
 
+# --- loaders -------------------------------------------------------------------
+
+
 def load_ip_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranges_of(spark, data_dir)
+    """Validate the range file; write the range table and the quarantine."""
+    out = output_dir(spark, "ip_ranges", data_dir)
+    classified = classify_range_lines(read_table(spark, data_dir, "ip_range_lines")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    write_report(classified.where(F.col("reason").isNull()).select(*RANGE_COLUMNS), f"{out}/ranges")
+    write_report(classified.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"), f"{out}/rejects")
+    classified.unpersist()
+    return spark.read.parquet(f"{out}/ranges")
 
 
 def ip_range_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +117,192 @@ def ip_range_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_boards_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boards_of(spark, data_dir)
+    """Load the board list; write the board table and the quarantine."""
+    out = output_dir(spark, "boards", data_dir)
+    lines = read_table(spark, data_dir, "board_json_lines")
+    write_report(load_boards(lines), f"{out}/boards")
+    write_report(board_rejects(lines), f"{out}/rejects")
+    return spark.read.parquet(f"{out}/boards")
+
+
+# --- parsed-log reports --------------------------------------------------------
+
+
+def parse_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the parsed data lines and return them."""
+    out = output_dir(spark, "parsed_log", data_dir)
+    write_report(parsed_of(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PZ.log_file_quality(log_lines(spark, data_dir))
+
+
+def bandwidth_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PZ.bandwidth_by_ip(parsed_of(spark, data_dir))
+
+
+def traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PZ.traffic_by_hour(parsed_of(spark, data_dir))
+
+
+def approx_time_taken_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PZ.approx_time_taken_quantiles(parsed_of(spark, data_dir))
+
+
+def thread_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.thread_link_rank(parsed_of(spark, data_dir))
+
+
+# --- visitors ------------------------------------------------------------------
+
+
+def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.unique_visitors(log_lines(spark, data_dir))
+
+
+def approx_unique_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.approx_unique_visitors_daily(log_lines(spark, data_dir))
+
+
+def first_seen_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.first_seen_visitors_daily(log_lines(spark, data_dir))
+
+
+# --- articles ------------------------------------------------------------------
+
+
+def top_articles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_articles_daily(log_lines(spark, data_dir))
+
+
+def top_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_threads(log_lines(spark, data_dir))
+
+
+def article_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.article_unique_visitors(log_lines(spark, data_dir))
+
+
+def top_articles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_articles_by_location(log_lines(spark, data_dir), ranges_of(spark, data_dir))
+
+
+def board_traffic_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.board_traffic_by_location(
+        log_lines(spark, data_dir), ranges_of(spark, data_dir), boards_of(spark, data_dir)
+    )
+
+
+def approx_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.approx_top_articles(log_lines(spark, data_dir))
+
+
+# --- locations -----------------------------------------------------------------
+
+
+def geo_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.geo_share_by_location(log_lines(spark, data_dir), ranges_of(spark, data_dir))
+
+
+def client_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.client_ip_locations(log_lines(spark, data_dir), ranges_of(spark, data_dir))
+
+
+def coalesce_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.coalesce_ip_ranges(ranges_of(spark, data_dir))
+
+
+# --- quality and enrichment ----------------------------------------------------
+
+
+def repeated_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.repeated_log_lines(log_lines(spark, data_dir))
+
+
+def unknown_board_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.unknown_board_ids(log_lines(spark, data_dir), boards_of(spark, data_dir))
+
+
+def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.referrer_hosts(log_lines(spark, data_dir))
+
+
+def enrich_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the per-line enrichment table and return it."""
+    out = output_dir(spark, "enriched_log", data_dir)
+    write_report(Q.enrich_log_lines(log_lines(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+# --- combined runs -------------------------------------------------------------
+
+
+def run_file_reports(
+    spark: SparkSession,
+    lines: DataFrame,
+    range_lines: DataFrame,
+    board_lines: DataFrame,
+    out_dir: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Write the five file reports, each to ``out_dir/<report>``; return a summary.
+
+    The log is scanned once: all report keys are counted together and the
+    small count table is checkpointed before the reports finish from it.
+    Each report overwrites its output, so a rerun replaces rather than appends.
+    """
+    ranges = load_ip_ranges(range_lines).checkpoint()
+    boards = load_boards(board_lines).checkpoint()
+    counts = CB.report_counts(lines).checkpoint()
+    summaries = []
+    for name, report in CB.finish_reports(counts, ranges, boards).items():
+        path = f"{out_dir}/{name}"
+        write_report(report, path, fmt)
+        written = spark.read.format(fmt).load(path) if fmt != "parquet" else spark.read.parquet(path)
+        summaries.append(
+            written.agg(
+                F.lit(name).alias("report"),
+                F.count(F.lit(1)).alias("rows_written"),
+                F.coalesce(F.sum("num"), F.lit(0)).cast("bigint").alias("num_total"),
+            )
+        )
+    result = summaries[0]
+    for s in summaries[1:]:
+        result = result.unionByName(s)
+    return result
+
+
+def batch_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the five file reports over the log and lookup files of ``data_dir``."""
+    return run_file_reports(
+        spark,
+        log_lines(spark, data_dir),
+        read_table(spark, data_dir, "ip_range_lines"),
+        read_table(spark, data_dir, "board_json_lines"),
+        output_dir(spark, "batch_log_reports", data_dir),
+    )
+
+
+def legacy_report_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight reports in the old two-text-column collection form.
+
+    Reports 2-6 come from the access-log files; reports 1, 7 and 8 from the
+    log topic's captured messages, as the old streaming job produced them.
+    """
+    from logweave.sources.messages import topic_lines_batch
+
+    lines = log_lines(spark, data_dir)
+    topic = topic_lines_batch(spark, f"{data_dir.rstrip('/')}/log_messages.parquet")
+    reports = {
+        "page_views_by_ip": R.page_views_by_ip().run(topic),
+        "geo_traffic_share": R.geo_traffic_share(ranges_of(spark, data_dir)).run(lines),
+        "top_articles": R.top_articles().run(lines),
+        "board_page_views": R.board_page_views(boards_of(spark, data_dir)).run(lines),
+        "search_usage": R.search_usage().run(lines),
+        "navigation_usage": R.navigation_usage().run(lines),
+        "direct_vs_referred": R.direct_vs_referred().run(topic),
+        "suspicious_ips": R.suspicious_ips().run(topic),
+    }
+    return CB.legacy_strings(reports)

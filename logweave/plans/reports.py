@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
@@ -26,19 +26,31 @@ from logweave.functions.patterns import DEFAULT_SITE
 from logweave.operators.aggregate import count_by_key, expand_counted_values, share_of_total, top_k
 from logweave.operators.lookup import DEFAULT_BROADCAST_ROWS, join_board_lookup, join_ip_range
 
-Derive = Callable[[DataFrame, Sequence[str]], DataFrame]
+KeyColumns = Callable[[], list[Column]]
+Keep = Callable[[], Column] | None
 Finish = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
 class CountReport:
-    """A report defined as keys per line, a count per key, and a finishing step."""
+    """A report defined as keys per line, a count per key, and a finishing step.
+
+    ``key_columns`` builds the named key columns from ``line``; ``keep``
+    (optional) selects the lines the report counts; ``explode`` marks a key
+    that yields several rows per line (words).
+    """
 
     name: str
     keys: tuple[str, ...]
-    derive: Derive
+    key_columns: KeyColumns
     finish: Finish
     columns: tuple[str, ...]
+    keep: Keep = None
+    explode: bool = False
+
+    def derive(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        src = lines.where(self.keep()) if self.keep is not None else lines
+        return src.select(*by, *self.key_columns())
 
     def counts(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return count_by_key(self.derive(lines, by), self.keys, by)
@@ -47,14 +59,8 @@ class CountReport:
         return self.finish(self.counts(lines, by), by)
 
 
-def _derive(*cols, where=None) -> Derive:
-    """Build a derive step that keeps ``by`` columns and adds named key columns."""
-
-    def derive(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-        src = lines.where(where) if where is not None else lines
-        return src.select(*by, *cols)
-
-    return derive
+def _keys(*builders) -> KeyColumns:
+    return lambda: [b() for b in builders]
 
 
 def _select(*cols) -> Finish:
@@ -69,7 +75,7 @@ def page_views_by_ip() -> CountReport:
     return CountReport(
         name="page_views_by_ip",
         keys=("ip",),
-        derive=_derive(C.client_ip("line").alias("ip")),
+        key_columns=_keys(lambda: C.client_ip("line").alias("ip")),
         finish=_select("ip", "num"),
         columns=("ip", "num"),
     )
@@ -80,7 +86,7 @@ def direct_vs_referred() -> CountReport:
     return CountReport(
         name="direct_vs_referred",
         keys=("type",),
-        derive=_derive(C.referral_type("line").alias("type")),
+        key_columns=_keys(lambda: C.referral_type("line").alias("type")),
         finish=_select("type", "num"),
         columns=("type", "num"),
     )
@@ -88,11 +94,11 @@ def direct_vs_referred() -> CountReport:
 
 def search_usage(site: str = DEFAULT_SITE) -> CountReport:
     """Lines per search rule (blog search, forum search), first match wins."""
-    label = C.search_label("line", site)
     return CountReport(
         name="search_usage",
         keys=("search",),
-        derive=_derive(label.alias("search"), where=label.isNotNull()),
+        key_columns=_keys(lambda: C.search_label("line", site).alias("search")),
+        keep=lambda: C.search_label("line", site).isNotNull(),
         finish=_select("search", "num"),
         columns=("search", "num"),
     )
@@ -100,11 +106,11 @@ def search_usage(site: str = DEFAULT_SITE) -> CountReport:
 
 def navigation_usage(site: str = DEFAULT_SITE) -> CountReport:
     """Lines per navigation rule, one label per line by rule order."""
-    label = C.navigation_label("line", site)
     return CountReport(
         name="navigation_usage",
         keys=("type",),
-        derive=_derive(label.alias("type"), where=label.isNotNull()),
+        key_columns=_keys(lambda: C.navigation_label("line", site).alias("type")),
+        keep=lambda: C.navigation_label("line", site).isNotNull(),
         finish=_select("type", "num"),
         columns=("type", "num"),
     )
@@ -112,8 +118,6 @@ def navigation_usage(site: str = DEFAULT_SITE) -> CountReport:
 
 def top_articles(site: str = DEFAULT_SITE, k: int = 50) -> CountReport:
     """The ``k`` most frequent on-site thread URLs; ties to the smaller URL."""
-    url = C.article_url("line", site)
-
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         best = top_k(counts, k, [F.desc("num"), F.asc("url")], by)
         return best.select(*by, "num", "url")
@@ -121,7 +125,8 @@ def top_articles(site: str = DEFAULT_SITE, k: int = 50) -> CountReport:
     return CountReport(
         name="top_articles",
         keys=("url",),
-        derive=_derive(url.alias("url"), where=url.isNotNull()),
+        key_columns=_keys(lambda: C.article_url("line", site).alias("url")),
+        keep=lambda: C.article_url("line", site).isNotNull(),
         finish=finish,
         columns=("num", "url"),
     )
@@ -137,7 +142,8 @@ def suspicious_ips(k: int = 10) -> CountReport:
     return CountReport(
         name="suspicious_ips",
         keys=("ip",),
-        derive=_derive(C.client_ip("line").alias("ip"), where=F.col("line") != ""),
+        key_columns=_keys(lambda: C.client_ip("line").alias("ip")),
+        keep=lambda: F.col("line") != "",
         finish=finish,
         columns=("num", "ip"),
     )
@@ -145,8 +151,6 @@ def suspicious_ips(k: int = 10) -> CountReport:
 
 def board_page_views(boards: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> CountReport:
     """Hits per known board from ``fid=``; unknown ids dropped; fewest first."""
-    bid = C.board_id("line")
-
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         joined = join_board_lookup(counts, boards, "id", "inner", max_broadcast_rows)
         out = joined.select(*by, "num", "id", "name", "rank")
@@ -155,7 +159,8 @@ def board_page_views(boards: DataFrame, max_broadcast_rows: int = DEFAULT_BROADC
     return CountReport(
         name="board_page_views",
         keys=("id",),
-        derive=_derive(bid.alias("id"), where=bid.isNotNull()),
+        key_columns=_keys(lambda: C.board_id("line").alias("id")),
+        keep=lambda: C.board_id("line").isNotNull(),
         finish=finish,
         columns=("num", "id", "name", "rank"),
     )
@@ -185,7 +190,7 @@ def geo_traffic_share(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROAD
     return CountReport(
         name="geo_traffic_share",
         keys=("ip_num",),
-        derive=_derive(C.fold_ipv4(C.client_ip("line")).alias("ip_num")),
+        key_columns=_keys(lambda: C.fold_ipv4(C.client_ip("line")).alias("ip_num")),
         finish=finish,
         columns=("status", "start_num", "end_num", "location", "num", "rate"),
     )
@@ -202,7 +207,7 @@ def unique_visitors_by() -> CountReport:
     return CountReport(
         name="unique_visitors",
         keys=("ip",),
-        derive=_derive(C.client_ip("line").alias("ip")),
+        key_columns=_keys(lambda: C.client_ip("line").alias("ip")),
         finish=finish,
         columns=("views", "visitors"),
     )
@@ -217,7 +222,7 @@ def urls_by_visitor() -> CountReport:
     return CountReport(
         name="urls_by_visitor",
         keys=("ip", "url"),
-        derive=_derive(C.client_ip("line").alias("ip"), C.first_url("line").alias("url")),
+        key_columns=_keys(lambda: C.client_ip("line").alias("ip"), lambda: C.first_url("line").alias("url")),
         finish=finish,
         columns=("ip", "urls"),
     )
@@ -228,7 +233,8 @@ def word_count() -> CountReport:
     return CountReport(
         name="word_count",
         keys=("word",),
-        derive=_derive(F.explode(C.split_words("line")).alias("word")),
+        key_columns=_keys(lambda: F.explode(C.split_words("line")).alias("word")),
+        explode=True,
         finish=_select("word", "num"),
         columns=("word", "num"),
     )
