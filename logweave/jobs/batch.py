@@ -31,7 +31,7 @@ from logweave.plans import threads as T
 from logweave.plans import visitors as V
 from logweave.session import checkpoint_root
 from logweave.sinks.writer import write_report
-from logweave.sources.boards import board_rejects, load_boards, parse_board_lines
+from logweave.sources.boards import board_rejects, load_boards
 from logweave.sources.ip_ranges import classify_range_lines, ip_range_rejects, load_ip_ranges, RANGE_COLUMNS
 from logweave.sources.logs import log_lines, read_table
 

@@ -49,7 +49,8 @@ def first_seen_visitors_daily(lines: DataFrame) -> DataFrame:
         .select("day", C.client_ip("line").alias("ip"))
         .where(F.col("ip").isNotNull())
         .groupBy("day", "ip")
-        .agg()
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .drop("_lines")
     )
     first_day = F.min("day").over(Window.partitionBy("ip"))
     return (

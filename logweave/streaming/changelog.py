@@ -1,0 +1,57 @@
+"""Streaming aggregations whose rows may be revised: a changelog and its latest view.
+
+Event-time windows and arrival-hour counts are updated as lines arrive (the
+aggregation runs in update mode behind a watermark that bounds its state).
+Each micro-batch's updated rows hold absolute values, and are written to
+``out_dir/batch_id=N`` with overwrite, so a retried batch replaces itself.
+The current table is the latest row per key across batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+
+def start_changelog(
+    aggregated: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    output_mode: str = "update",
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Write every micro-batch of ``aggregated`` to ``out_dir/batch_id=N``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = (
+        aggregated.writeStream.outputMode(output_mode)
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
+def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The latest row per key across all written batches."""
+    try:
+        changes = spark.read.parquet(out_dir)
+    except Exception:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
