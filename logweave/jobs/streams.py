@@ -78,14 +78,19 @@ def run_topic_window_reports(
     work_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    close: bool = True,
 ) -> str:
-    """Replay captured topic files through the windowed reports; return the output folder."""
+    """Replay captured topic files through the windowed reports; return the output folder.
+
+    With ``close`` the input is taken as complete and the windows still open
+    at its end are finished too; leave it off while more files may arrive.
+    """
     out, ck = f"{work_dir}/out", f"{work_dir}/checkpoint"
     lines = topic_line_stream(spark, captured_path, max_files_per_trigger=max_files_per_trigger)
     run_bounded(
         spark,
         lambda: start_window_reports(lines, reports, out, ck, "msg_ts", ARRIVAL_WINDOW, trigger or AVAILABLE_NOW),
-        lambda: close_open_windows(spark, topic_lines_batch(spark, captured_path), reports, out),
+        (lambda: close_open_windows(spark, topic_lines_batch(spark, captured_path), reports, out)) if close else None,
     )
     return out
 

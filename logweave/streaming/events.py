@@ -33,7 +33,7 @@ from logweave.streaming.windowed import (
 AVAILABLE_NOW = {"availableNow": True}
 
 # A line is on time if it arrives at most this long after its written time.
-LATE_LIMIT = F.expr("INTERVAL 2 HOURS")
+LATE_LIMIT = "2 hours"
 # State is kept for this much event time behind the newest line: the late
 # limit plus room for lines written slightly ahead of their arrival.
 EVENT_WATERMARK = "3 hours"
@@ -50,7 +50,7 @@ def timed(lines: DataFrame) -> DataFrame:
 def on_time(lines: DataFrame) -> DataFrame:
     """Lines with a readable time that arrived at most two hours after it."""
     t = timed(lines)
-    return t.where(F.col("event_time").isNotNull() & (F.col("msg_ts") <= F.col("event_time") + LATE_LIMIT))
+    return t.where(F.col("event_time").isNotNull() & (F.col("msg_ts") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_LIMIT}")))
 
 
 def on_time_unique(decoded: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
     """``hour, on_time, late, untimed`` per hour of arrival."""
     t = timed(lines)
     untimed = F.col("event_time").isNull()
-    late = ~untimed & (F.col("msg_ts") > F.col("event_time") + LATE_LIMIT)
+    late = ~untimed & (F.col("msg_ts") > F.col("event_time") + F.expr(f"INTERVAL {LATE_LIMIT}"))
     return t.groupBy(F.window("msg_ts", "1 hour").alias("w")).agg(
         F.count(F.when(~untimed & ~late, 1)).alias("on_time"),
         F.count(F.when(late, 1)).alias("late"),
