@@ -59,18 +59,36 @@ def referral_type(line: ColumnOrName = "line") -> Column:
     return F.when(_col(line).rlike(P.URL_PATTERN), F.lit("inDirect")).otherwise(F.lit("direct"))
 
 
+def inner_tokens(line: ColumnOrName = "line") -> Column:
+    """Pieces between single whitespace characters, without the first and last.
+
+    A text bounded by whitespace on both sides (with no whitespace inside)
+    occurs in a line exactly when it equals one of these pieces.
+    """
+    pieces = F.split(_col(line), r"\s", -1)
+    return F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
+
+
 def classify_first_match(
     line: ColumnOrName,
     rules: Sequence[tuple[str, str]],
     site: str = P.DEFAULT_SITE,
 ) -> Column:
-    """Label of the first rule, in list order, whose page matches; else NULL."""
-    line_c = _col(line)
-    expr = None
-    for page, label in rules:
-        cond = line_c.rlike(P.page_pattern(page, site))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr if expr is not None else F.lit(None).cast("string")
+    """Label of the first rule, in list order, whose page matches; else NULL.
+
+    A rule for page ``p`` matches when ``site/p`` stands between two
+    whitespace characters, which is the same as equalling an inner
+    whitespace-separated piece of the line (see ``patterns.page_pattern``).
+    The line is split once; intersecting the rule pages (in rule order) with
+    its pieces keeps rule order, so the first element is the first rule.
+    """
+    if not rules:
+        return F.lit(None).cast("string")
+    pages = F.array(*[F.lit(f"{site}/{page}") for page, _ in rules])
+    labels = F.create_map(*[x for page, label in rules for x in (F.lit(f"{site}/{page}"), F.lit(label))])
+    first_page = F.get(F.array_intersect(pages, inner_tokens(line)), 0)
+    # Lines that never mention the site skip the split.
+    return F.when(_col(line).contains(site + "/"), F.element_at(labels, first_page))
 
 
 def search_label(line: ColumnOrName = "line", site: str = P.DEFAULT_SITE) -> Column:
@@ -88,11 +106,14 @@ def fold_ipv4(address: ColumnOrName) -> Column:
     exactly as the fold says. NULL when the address is NULL or not four parts.
     """
     parts = F.split(_col(address), r"\.")
-    acc = None
-    for i in range(4):
-        part = F.get(parts, i).try_cast("bigint")
-        acc = part if acc is None else F.shiftleft(acc, 8).bitwiseOR(part)
-    return F.when(F.size(parts) == 4, acc)
+    return F.aggregate(
+        parts,
+        F.lit(None).cast("bigint"),
+        lambda acc, part: F.when(acc.isNull(), part.try_cast("bigint")).otherwise(
+            F.shiftleft(acc, 8).bitwiseOR(part.try_cast("bigint"))
+        ),
+        lambda acc: F.when(F.size(parts) == 4, acc),
+    )
 
 
 def trim_control(text: ColumnOrName) -> Column:

@@ -43,11 +43,13 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def ranges_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_ip_ranges(read_table(spark, data_dir, "ip_range_lines"))
+    """Validated ranges, materialised once per job (checkpointed) before use."""
+    return load_ip_ranges(read_table(spark, data_dir, "ip_range_lines")).checkpoint()
 
 
 def boards_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_boards(read_table(spark, data_dir, "board_json_lines"))
+    """Deduplicated boards, materialised once per job (checkpointed) before use."""
+    return load_boards(read_table(spark, data_dir, "board_json_lines")).checkpoint()
 
 
 def parsed_of(spark: SparkSession, data_dir: str) -> DataFrame:

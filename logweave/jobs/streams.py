@@ -137,12 +137,12 @@ def urls_by_visitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_traffic_share_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranges = ranges_of(spark, data_dir).checkpoint()
+    ranges = ranges_of(spark, data_dir)
     return _single(spark, data_dir, "geo_traffic_share_stream", R.geo_traffic_share(ranges))
 
 
 def board_page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    boards = boards_of(spark, data_dir).checkpoint()
+    boards = boards_of(spark, data_dir)
     return _single(spark, data_dir, "board_page_views_stream", R.board_page_views(boards))
 
 
@@ -163,8 +163,8 @@ def stream_enriched_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     The range and board tables are validated and materialised once, before
     the stream starts.
     """
-    ranges = ranges_of(spark, data_dir).checkpoint()
-    boards = boards_of(spark, data_dir).checkpoint()
+    ranges = ranges_of(spark, data_dir)
+    boards = boards_of(spark, data_dir)
     reports = {
         "geo_traffic_share_stream": R.geo_traffic_share(ranges),
         "top_articles_stream": R.top_articles(),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
 from logweave.functions.patterns import RANGE_ADDRESS_PATTERN
-from logweave.operators.ordered import with_next_value, with_prefix_max
+from logweave.operators.ordered import with_range_neighbours
 
 RANGE_COLUMNS = ["line_no", "start_num", "end_num", "location"]
 
@@ -64,26 +64,26 @@ def classify_range_lines(lines: DataFrame) -> DataFrame:
     classified = with_nums.withColumn("reason", reason).drop("_n", "_start", "_end")
 
     # Exact repeats of a valid range keep their lowest line number.
-    first_copy = Window.partitionBy("start_num", "end_num", "location").orderBy("line_no")
-    valid = classified.where(F.col("reason").isNull())
-    deduped = valid.withColumn(
-        "reason", F.when(F.row_number().over(first_copy) > 1, F.lit("duplicate"))
+    valid = F.col("reason").isNull()
+    first_copy = Window.partitionBy(valid, "start_num", "end_num", "location").orderBy("line_no")
+    deduped = classified.withColumn(
+        "reason", F.when(valid & (F.row_number().over(first_copy) > 1), F.lit("duplicate")).otherwise(F.col("reason"))
+    ).withColumn("_survivor", F.col("reason").isNull()).withColumn("_bucket", F.shiftright("start_num", BUCKET_BITS))
+
+    # A survivor that shares an address with another survivor is dropped.
+    scanned = with_range_neighbours(
+        deduped, "_bucket", ["start_num", "end_num", "line_no"], "start_num", "end_num", "_survivor"
     )
-    survivors = deduped.where(F.col("reason").isNull()).withColumn(
-        "_bucket", F.shiftright("start_num", BUCKET_BITS)
+    overlapping = F.col("_survivor") & (
+        (F.col("_prev_max_end") >= F.col("start_num")) | (F.col("_next_start") <= F.col("end_num"))
     )
-    order = ["start_num", "end_num", "line_no"]
-    scanned = with_prefix_max(survivors, "_bucket", order, "end_num", "_prev_max_end")
-    scanned = with_next_value(scanned, "_bucket", order, "start_num", "_next_start")
-    overlapping = (F.col("_prev_max_end") >= F.col("start_num")) | (F.col("_next_start") <= F.col("end_num"))
-    checked = scanned.withColumn("reason", F.when(overlapping, F.lit("overlap"))).drop(
-        "_bucket", "_prev_max_end", "_next_start"
-    )
-    cols = ["line_no", "line", "start_num", "end_num", "location", "reason"]
-    return (
-        classified.where(F.col("reason").isNotNull()).select(*cols)
-        .unionByName(deduped.where(F.col("reason").isNotNull()).select(*cols))
-        .unionByName(checked.select(*cols))
+    return scanned.select(
+        "line_no",
+        "line",
+        "start_num",
+        "end_num",
+        "location",
+        F.when(F.coalesce(overlapping, F.lit(False)), F.lit("overlap")).otherwise(F.col("reason")).alias("reason"),
     )
 
 
