@@ -29,7 +29,7 @@ from logweave.plans import quality as Q
 from logweave.plans import reports as R
 from logweave.plans import threads as T
 from logweave.plans import visitors as V
-from logweave.session import checkpoint_root
+from logweave.session import checkpoint_root, materialize
 from logweave.sinks.writer import write_report
 from logweave.sources.boards import board_rejects, load_boards
 from logweave.sources.ip_ranges import classify_range_lines, ip_range_rejects, load_ip_ranges, RANGE_COLUMNS
@@ -44,12 +44,12 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def ranges_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated ranges, materialised once per job (checkpointed) before use."""
-    return load_ip_ranges(read_table(spark, data_dir, "ip_range_lines")).checkpoint()
+    return materialize(load_ip_ranges(read_table(spark, data_dir, "ip_range_lines")), "ip_ranges")
 
 
 def boards_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated boards, materialised once per job (checkpointed) before use."""
-    return load_boards(read_table(spark, data_dir, "board_json_lines")).checkpoint()
+    return materialize(load_boards(read_table(spark, data_dir, "board_json_lines")), "boards")
 
 
 def parsed_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,9 +255,9 @@ def run_file_reports(
     small count table is checkpointed before the reports finish from it.
     Each report overwrites its output, so a rerun replaces rather than appends.
     """
-    ranges = load_ip_ranges(range_lines).checkpoint()
-    boards = load_boards(board_lines).checkpoint()
-    counts = CB.report_counts(lines).checkpoint()
+    ranges = materialize(load_ip_ranges(range_lines), "ip_ranges")
+    boards = materialize(load_boards(board_lines), "boards")
+    counts = materialize(CB.report_counts(lines), "report_counts")
     summaries = []
     for name, report in CB.finish_reports(counts, ranges, boards).items():
         path = f"{out_dir}/{name}"

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from logweave.jobs.batch import boards_of, ranges_of
@@ -90,7 +91,9 @@ def run_topic_window_reports(
     run_bounded(
         spark,
         lambda: start_window_reports(lines, reports, out, ck, "msg_ts", ARRIVAL_WINDOW, trigger or AVAILABLE_NOW),
-        (lambda: close_open_windows(spark, topic_lines_batch(spark, captured_path), reports, out)) if close else None,
+        (lambda: close_open_windows(spark, lambda since: topic_lines_batch(spark, captured_path, since), reports, out))
+        if close
+        else None,
     )
     return out
 
@@ -178,6 +181,11 @@ def stream_enriched_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_summary(spark, out, list(reports))
 
 
+def _socket_batch(spark: SparkSession, path: str, since=None) -> DataFrame:
+    feed = spark.read.schema(SOCKET_SCHEMA).parquet(path)
+    return feed if since is None else feed.where(F.col("arrived_at") >= F.lit(since))
+
+
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words typed into the line feed, per 10-second window of arrival."""
     work = new_work_dir(spark, "stream_word_count")
@@ -188,7 +196,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     run_bounded(
         spark,
         lambda: start_window_reports(feed, reports, out, ck, "arrived_at", ARRIVAL_WINDOW, AVAILABLE_NOW),
-        lambda: close_open_windows(spark, spark.read.schema(SOCKET_SCHEMA).parquet(path), reports, out, "arrived_at"),
+        lambda: close_open_windows(spark, lambda since: _socket_batch(spark, path, since), reports, out, "arrived_at"),
     )
     return read_window_report(spark, out, "stream_word_count").select("window_start", "word", "num")
 

@@ -3,8 +3,8 @@
 Each iteration joins the current scores to the normalised edge list and sums
 the contributions per target node: one shuffle of (edges) rows, no driver
 loop over data. The mass of nodes without out-edges is spread evenly. Lineage
-is cut with reliable ``checkpoint()`` into the session's checkpoint folder,
-so a lost executor recomputes at most a few iterations.
+is cut by writing the scores to the session's checkpoint folder every few
+iterations, so a lost executor recomputes at most those iterations.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.session import materialize
+
 
 def weighted_pagerank(
     edges: DataFrame,
@@ -31,20 +33,20 @@ def weighted_pagerank(
     links = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-        .checkpoint()
     )
+    links = materialize(links, "pagerank_links")
     nodes = (
         edges.select(F.col("src").alias("node"))
         .union(edges.select(F.col("dst").alias("node")))
         .distinct()
-        .checkpoint()
     )
+    nodes = materialize(nodes, "pagerank_nodes")
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
-    sinks = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
+    sinks = materialize(nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti"), "pagerank_sinks")
 
-    scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    scores = nodes.withColumn("score", F.lit(1.0 / n))
     for step in range(1, max_iter + 1):
         dangling = scores.join(sinks, "node", "left_semi").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         contrib = (
@@ -57,7 +59,7 @@ def weighted_pagerank(
             ((1.0 - damping) / n + damping * (F.coalesce(F.col("_c"), F.lit(0.0)) + dangling / n)).alias("score"),
         )
         if step % check_every == 0 or step == max_iter:
-            new = new.checkpoint()
+            new = materialize(new, "pagerank_scores")
             change = (
                 new.join(scores.withColumnRenamed("score", "_old"), "node")
                 .agg(F.sum(F.abs(F.col("score") - F.col("_old"))))

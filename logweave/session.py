@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library should have. Sizes of shuffle
 # partitions and file splits are left to the deployment; adaptive execution
@@ -47,6 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint root and read it back.
+
+    Cuts the lineage (a lost executor recomputes nothing before this point)
+    and computes ``df`` exactly once; the result carries file statistics that
+    the optimizer uses for join planning.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/logweave/{job}/{uuid.uuid4().hex}"

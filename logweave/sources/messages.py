@@ -125,6 +125,13 @@ def deduplicate_stream(records: DataFrame, delay: str) -> DataFrame:
     return records.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
-def topic_lines_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Bounded, deduplicated, decoded topic lines (for backfills and checks)."""
-    return decode_messages(deduplicate_batch(read_topic_batch(spark, path)))
+def topic_lines_batch(spark: SparkSession, path: str, since=None) -> DataFrame:
+    """Bounded, deduplicated, decoded topic lines (for backfills and checks).
+
+    ``since`` keeps messages that arrived at or after it; copies of a message
+    share their arrival time, so filtering before deduplication is exact.
+    """
+    records = read_topic_batch(spark, path)
+    if since is not None:
+        records = records.where(F.col("msg_ts") >= F.lit(since))
+    return decode_messages(deduplicate_batch(records))

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
 from logweave.plans import reports as R
+from logweave.session import materialize
 from logweave.sources.messages import MESSAGE_KEY, deduplicate_stream, decode_value
 from logweave.streaming.changelog import latest_rows, start_changelog
 from logweave.streaming.windowed import (
     CLOSING_BATCH,
+    last_closed_window,
     read_table_or_none,
     run_bounded,
     window_key_counts,
@@ -214,13 +216,14 @@ def merge_windows_into_daily(spark: SparkSession, window_rows: DataFrame, daily:
         inc = inc.join(marks, "day", "left").where(
             F.col("_mark").isNull() | (F.col("window_start") > F.col("_mark"))
         ).drop("_mark")
-    inc = inc.checkpoint()
+    inc = materialize(inc, "daily_merge_increments")
     inc.select("day", "window_start").distinct().write.mode("overwrite").parquet(f"{merged_log}/batch_id={tag}")
     added = inc.select("day", "ip", "num", F.col("window_start").alias("merged_through"))
     parts = added if existing is None else existing.select("day", "ip", "num", "merged_through").unionByName(added)
     totals = parts.groupBy("day", "ip").agg(F.sum("num").alias("num")).join(
         parts.groupBy("day").agg(F.max("merged_through").alias("merged_through")), "day"
-    ).checkpoint()
+    )
+    totals = materialize(totals, "daily_merge_totals")
     (
         totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -252,10 +255,10 @@ def run_daily_merge(spark: SparkSession, lines: DataFrame, bounded: DataFrame, w
         )
 
     def close() -> None:
+        last = last_closed_window(spark, windows_out)
         counts = window_key_counts(bounded, reports, "msg_ts")
-        done = read_table_or_none(spark, f"{windows_out}/_windows")
-        if done is not None:
-            counts = counts.join(done.select("window_start").distinct(), F.col("window.start") == F.col("window_start"), "left_anti")
+        if last is not None:
+            counts = counts.where(F.col("window.start") > F.lit(last))
         merge_batch(counts, CLOSING_BATCH)
 
     run_bounded(spark, start, close)

@@ -145,20 +145,36 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def last_closed_window(spark: SparkSession, out_dir: str):
+    """Start of the newest window the stream has emitted, or None."""
+    done = read_table_or_none(spark, f"{out_dir}/{WINDOWS_TABLE}")
+    if done is None:
+        return None
+    return done.where(F.col("batch_id").cast("string") != CLOSING_BATCH).agg(F.max("window_start")).first()[0]
+
+
 def close_open_windows(
     spark: SparkSession,
-    bounded_lines: DataFrame,
+    bounded_lines: Callable[[object], DataFrame],
     reports: Mapping[str, CountReport],
     out_dir: str,
     time_col: str = "msg_ts",
     window: str = ARRIVAL_WINDOW,
 ) -> None:
-    """Finish, from a complete bounded input, the windows the stream left open."""
-    counts = window_key_counts(bounded_lines, reports, time_col, window)
-    done = read_table_or_none(spark, f"{out_dir}/{WINDOWS_TABLE}")
-    if done is not None:
-        closed = done.where(F.col("batch_id").cast("string") != CLOSING_BATCH).select("window_start").distinct()
-        counts = counts.join(closed, F.col("window.start") == F.col("window_start"), "left_anti")
+    """Finish, from a complete bounded input, the windows the stream left open.
+
+    Windows close in time order, so the open ones are exactly those after the
+    newest emitted window. ``bounded_lines(since)`` must return the input's
+    lines with ``time_col >= since`` (all lines when ``since`` is None), so
+    the filter can reach the scan.
+    """
+    last = last_closed_window(spark, out_dir)
+    since = None
+    if last is not None:
+        since = spark.range(1).select((F.lit(last) + F.expr(f"INTERVAL {window}")).alias("t")).first()[0]
+    counts = window_key_counts(bounded_lines(since), reports, time_col, window)
+    if last is not None:
+        counts = counts.where(F.col("window.start") > F.lit(last))
     write_window_batch(counts, reports, out_dir, CLOSING_BATCH, skip_empty=False)
 
 
