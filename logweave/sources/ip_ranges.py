@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
 from logweave.functions.patterns import RANGE_ADDRESS_PATTERN
-from logweave.operators.ordered import with_range_neighbours
 
 RANGE_COLUMNS = ["line_no", "start_num", "end_num", "location"]
 
@@ -63,21 +62,53 @@ def classify_range_lines(lines: DataFrame) -> DataFrame:
     )
     classified = with_nums.withColumn("reason", reason).drop("_n", "_start", "_end")
 
-    # Exact repeats of a valid range keep their lowest line number.
+    return with_range_verdicts(classified)
+
+
+def with_range_verdicts(classified: DataFrame) -> DataFrame:
+    """Mark duplicates and overlaps among the lines that passed the field checks.
+
+    One shuffle by /16 address bucket of the start: exact repeats share their
+    start, so they sit next to each other in the bucket's order (start, end,
+    location, line_no) and the first copy survives. A forward running max of
+    survivors' ends and a backward running min of survivors' starts give each
+    survivor its neighbours inside the bucket; a per-bucket summary (at most
+    one row per bucket) carries them across bucket boundaries.
+    """
     valid = F.col("reason").isNull()
-    first_copy = Window.partitionBy(valid, "start_num", "end_num", "location").orderBy("line_no")
-    deduped = classified.withColumn(
-        "reason", F.when(valid & (F.row_number().over(first_copy) > 1), F.lit("duplicate")).otherwise(F.col("reason"))
-    ).withColumn("_survivor", F.col("reason").isNull()).withColumn("_bucket", F.shiftright("start_num", BUCKET_BITS))
-
-    # A survivor that shares an address with another survivor is dropped.
-    scanned = with_range_neighbours(
-        deduped, "_bucket", ["start_num", "end_num", "line_no"], "start_num", "end_num", "_survivor"
+    keyed = classified.withColumn("_bucket", F.when(valid, F.shiftright("start_num", BUCKET_BITS)))
+    order = [F.col(c) for c in ("start_num", "end_num", "location", "line_no")]
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    w_back = Window.partitionBy("_bucket").orderBy(*[c.desc() for c in order])
+    same_as_previous = (
+        (F.lag("start_num").over(w) == F.col("start_num"))
+        & (F.lag("end_num").over(w) == F.col("end_num"))
+        & (F.lag("location").over(w) == F.col("location"))
+    )
+    marked = keyed.withColumn(
+        "reason",
+        F.when(valid & F.coalesce(same_as_previous, F.lit(False)), F.lit("duplicate")).otherwise(F.col("reason")),
+    ).withColumn("_survivor", F.col("reason").isNull())
+    survivor_end = F.when(F.col("_survivor"), F.col("end_num"))
+    survivor_start = F.when(F.col("_survivor"), F.col("start_num"))
+    scanned = marked.withColumn(
+        "_prev_max_end", F.max(survivor_end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("_next_start", F.min(survivor_start).over(w_back.rowsBetween(Window.unboundedPreceding, -1)))
+
+    per_bucket = scanned.where(F.col("_bucket").isNotNull()).groupBy("_bucket").agg(
+        F.max(survivor_end).alias("_bucket_max_end"), F.min(survivor_start).alias("_bucket_min_start")
     )
-    overlapping = F.col("_survivor") & (
-        (F.col("_prev_max_end") >= F.col("start_num")) | (F.col("_next_start") <= F.col("end_num"))
+    across = Window.orderBy("_bucket")
+    carried = per_bucket.select(
+        "_bucket",
+        F.max("_bucket_max_end").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_max_end"),
+        F.min("_bucket_min_start").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_after_min_start"),
     )
-    return scanned.select(
+    joined = scanned.join(F.broadcast(carried), "_bucket", "left")
+    prev_end = F.greatest("_prev_max_end", "_before_max_end")
+    next_start = F.coalesce("_next_start", "_after_min_start")
+    overlapping = F.col("_survivor") & ((prev_end >= F.col("start_num")) | (next_start <= F.col("end_num")))
+    return joined.select(
         "line_no",
         "line",
         "start_num",
