@@ -22,24 +22,40 @@ def count_by_key(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) ->
     return df.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("num"))
 
 
+# Number of hash slices a group is split into before its top-k is taken.
+TOP_K_SALTS = 32
+
+
 def top_k(
     df: DataFrame,
     k: int,
     order: Sequence[Column],
     by: Sequence[str] = (),
     rank_col: str | None = None,
+    salt_cols: Sequence[str] = (),
+    salts: int = TOP_K_SALTS,
 ) -> DataFrame:
-    """The first ``k`` rows by ``order`` (ties broken inside ``order``).
+    """The first ``k`` rows by ``order`` (ties must be broken inside ``order``).
 
     Without ``by`` this plans as ``TakeOrderedAndProject``: each task keeps its
     own k best rows and only those reach the final merge. With ``by`` it ranks
-    inside each group.
+    inside each group in two phases when ``salt_cols`` (the row's key) are
+    given: first inside ``salts`` hash slices of each group, keeping k rows per
+    slice, then over those at most ``salts * k`` rows. A group holding a large
+    share of all keys is thereby never ranked by a single task, and the result
+    is exact because every row of the group's top k is in its slice's top k.
     """
     if not by:
         out = df.orderBy(*order).limit(k)
         if rank_col:
             out = out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
         return out
+    if salt_cols and salts > 1:
+        slice_of = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))
+        w_slice = Window.partitionBy(*by, slice_of).orderBy(*order)
+        df = df.withColumn("_slice_rank", F.row_number().over(w_slice)).where(F.col("_slice_rank") <= k).drop(
+            "_slice_rank"
+        )
     w = Window.partitionBy(*by).orderBy(*order)
     ranked = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
     if rank_col:

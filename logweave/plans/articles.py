@@ -24,7 +24,7 @@ def _with_url(lines: DataFrame, site: str) -> DataFrame:
 def top_articles_daily(lines: DataFrame, site: str = DEFAULT_SITE, k: int = 50) -> DataFrame:
     """Per UTC day of the written time: the ``k`` most frequent URLs, ranked."""
     counts = count_by_key(_with_url(with_event_day(lines), site), ["url"], ["day"])
-    best = top_k(counts, k, [F.desc("num"), F.asc("url")], ["day"], rank_col="rank")
+    best = top_k(counts, k, [F.desc("num"), F.asc("url")], ["day"], rank_col="rank", salt_cols=["url"])
     return best.select("day", F.col("rank").cast("int").alias("rank"), "url", "num")
 
 
@@ -54,7 +54,7 @@ def top_articles_by_location(
     pairs = count_by_key(keyed.where(F.col("ip_num").isNotNull()), ["url", "ip_num"])
     located = join_ip_range(pairs, ranges, "ip_num", max_broadcast_rows).where(F.col("location").isNotNull())
     per_location = located.groupBy("location", "url").agg(F.sum("num").alias("num"))
-    best = top_k(per_location, k, [F.desc("num"), F.asc("url")], ["location"], rank_col="rank")
+    best = top_k(per_location, k, [F.desc("num"), F.asc("url")], ["location"], rank_col="rank", salt_cols=["url"])
     return best.select("location", F.col("rank").cast("int").alias("rank"), "url", "num")
 
 

@@ -119,7 +119,7 @@ def navigation_usage(site: str = DEFAULT_SITE) -> CountReport:
 def top_articles(site: str = DEFAULT_SITE, k: int = 50) -> CountReport:
     """The ``k`` most frequent on-site thread URLs; ties to the smaller URL."""
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        best = top_k(counts, k, [F.desc("num"), F.asc("url")], by)
+        best = top_k(counts, k, [F.desc("num"), F.asc("url")], by, salt_cols=["url"])
         return best.select(*by, "num", "url")
 
     return CountReport(
@@ -136,7 +136,7 @@ def suspicious_ips(k: int = 10) -> CountReport:
     """The ``k`` busiest client IPs (NULL may rank); zero-length lines skipped."""
 
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        best = top_k(counts, k, [F.desc("num"), F.asc_nulls_last("ip")], by)
+        best = top_k(counts, k, [F.desc("num"), F.asc_nulls_last("ip")], by, salt_cols=["ip"])
         return best.select(*by, "num", "ip")
 
     return CountReport(
