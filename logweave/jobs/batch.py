@@ -157,6 +157,24 @@ def thread_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.thread_link_rank(parsed_of(spark, data_dir))
 
 
+def crawler_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logweave.plans import behaviour
+
+    return behaviour.crawler_scores(parsed_of(spark, data_dir))
+
+
+def visitor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logweave.plans import behaviour
+
+    return behaviour.visitor_clusters(parsed_of(spark, data_dir))
+
+
+def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logweave.plans import behaviour
+
+    return behaviour.hourly_traffic_forecast(behaviour.hourly_views(parsed_of(spark, data_dir)))
+
+
 # --- visitors ------------------------------------------------------------------
 
 

@@ -45,29 +45,6 @@ def with_prefix_max(
     )
 
 
-def with_next_value(
-    df: DataFrame,
-    bucket: str,
-    order: Sequence[str],
-    value: str,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: ``value`` of the next row in the global order (NULL for the last)."""
-    w = Window.partitionBy(bucket).orderBy(*_cols(order))
-    order_struct = F.struct(*_cols(order))
-    local = df.withColumn("_local_next", F.lead(value).over(w)).withColumn(
-        "_is_last", F.lead(F.lit(1)).over(w).isNull()
-    )
-    per_bucket = df.groupBy(bucket).agg(F.min_by(F.col(value), order_struct).alias("_bucket_first"))
-    ws = Window.orderBy(bucket)
-    carried = per_bucket.select(bucket, F.lead("_bucket_first").over(ws).alias("_after_first"))
-    return (
-        local.join(F.broadcast(carried), bucket)
-        .withColumn(out, F.when(F.col("_is_last"), F.col("_after_first")).otherwise(F.col("_local_next")))
-        .drop("_local_next", "_is_last", "_after_first")
-    )
-
-
 def with_previous_values(
     df: DataFrame,
     bucket: str,
@@ -93,44 +70,3 @@ def with_previous_values(
         ).drop("_lag_" + v)
     return out.drop("_is_first", "_before_last")
 
-
-def with_range_neighbours(
-    df: DataFrame,
-    bucket: str,
-    order: Sequence[str],
-    start: str,
-    end: str,
-    active: str | None = None,
-) -> DataFrame:
-    """Add ``_prev_max_end`` and ``_next_start`` over the rows where ``active`` is true.
-
-    ``_prev_max_end`` is the largest ``end`` among earlier rows and
-    ``_next_start`` the ``start`` of the next row, in the global order
-    (``order`` must begin with ``start``; ``bucket`` must be non-decreasing
-    along it). Rows where ``active`` is false take no part and get NULLs.
-    Both come from one window pass and one bounded per-bucket summary.
-    """
-    flag = F.col(active) if active else F.lit(True)
-    part = [flag.alias("_active"), F.col(bucket)]
-    w = Window.partitionBy(*part).orderBy(*_cols(order))
-    local = (
-        df.withColumn("_active", flag)
-        .withColumn("_local_max", F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_local_next", F.lead(start).over(w))
-    )
-    summary = (
-        local.where("_active")
-        .groupBy(bucket)
-        .agg(F.max(end).alias("_bucket_max"), F.min(start).alias("_bucket_min"))
-    )
-    ws = Window.orderBy(bucket)
-    carried = summary.select(
-        bucket,
-        F.max("_bucket_max").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_max"),
-        F.lead("_bucket_min").over(ws).alias("_after_min"),
-        F.lit(True).alias("_active"),
-    )
-    out = local.join(F.broadcast(carried), [bucket, "_active"], "left")
-    return out.withColumn("_prev_max_end", F.greatest("_local_max", "_before_max")).withColumn(
-        "_next_start", F.coalesce("_local_next", "_after_min")
-    ).drop("_local_max", "_local_next", "_before_max", "_after_min", "_active")
