@@ -24,8 +24,14 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _extract(line: ColumnOrName, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(_col(line), pattern, group), F.lit(""))
+def _extract(line: ColumnOrName, pattern: str, group: int, needs: str | None = None) -> Column:
+    """Group ``group`` of the first match, NULL when none.
+
+    ``needs`` is a literal every match contains: lines without it skip the
+    regex (a plain substring search is much cheaper than a failed match).
+    """
+    found = F.nullif(F.regexp_extract(_col(line), pattern, group), F.lit(""))
+    return F.when(_col(line).contains(needs), found) if needs else found
 
 
 def client_ip(line: ColumnOrName = "line") -> Column:
@@ -35,17 +41,17 @@ def client_ip(line: ColumnOrName = "line") -> Column:
 
 def first_url(line: ColumnOrName = "line") -> Column:
     """First http(s) URL followed by whitespace, without that whitespace."""
-    return _extract(line, P.URL_PATTERN, 1)
+    return _extract(line, P.URL_PATTERN, 1, needs="://")
 
 
 def article_url(line: ColumnOrName = "line", site: str = P.DEFAULT_SITE) -> Column:
     """On-site thread URL: shortest text from ``site/thread`` to ".html"."""
-    return _extract(line, P.article_pattern(site), 1)
+    return _extract(line, P.article_pattern(site), 1, needs=site + "/thread")
 
 
 def board_id(line: ColumnOrName = "line") -> Column:
     """Digits of the first ``fid=``, kept as text ('007' stays '007')."""
-    return _extract(line, P.BOARD_PATTERN, 1)
+    return _extract(line, P.BOARD_PATTERN, 1, needs="fid=")
 
 
 def thread_id(url: ColumnOrName, site: str = P.DEFAULT_SITE) -> Column:
@@ -56,7 +62,8 @@ def thread_id(url: ColumnOrName, site: str = P.DEFAULT_SITE) -> Column:
 
 def referral_type(line: ColumnOrName = "line") -> Column:
     """'inDirect' when the line holds a URL followed by whitespace, else 'direct'."""
-    return F.when(_col(line).rlike(P.URL_PATTERN), F.lit("inDirect")).otherwise(F.lit("direct"))
+    has_url = _col(line).contains("://") & _col(line).rlike(P.URL_PATTERN)
+    return F.when(has_url, F.lit("inDirect")).otherwise(F.lit("direct"))
 
 
 def inner_tokens(line: ColumnOrName = "line") -> Column:
@@ -87,8 +94,12 @@ def classify_first_match(
     pages = F.array(*[F.lit(f"{site}/{page}") for page, _ in rules])
     labels = F.create_map(*[x for page, label in rules for x in (F.lit(f"{site}/{page}"), F.lit(label))])
     first_page = F.get(F.array_intersect(pages, inner_tokens(line)), 0)
-    # Lines that never mention the site skip the split.
-    return F.when(_col(line).contains(site + "/"), F.element_at(labels, first_page))
+    # Lines that contain none of the rule pages as text skip the split.
+    mentions = None
+    for page, _ in rules:
+        hit = _col(line).contains(f"{site}/{page}")
+        mentions = hit if mentions is None else mentions | hit
+    return F.when(mentions, F.element_at(labels, first_page))
 
 
 def search_label(line: ColumnOrName = "line", site: str = P.DEFAULT_SITE) -> Column:

@@ -11,12 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Compressed log files cannot be split and a small file may hold a single
+    row group, so the regex-heavy first stage would run in one task. Such
+    input is repartitioned round-robin across all cores; input that already
+    has enough splits (any large log) is left as it is and never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_log_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw log files as ``file_name, line``; every line kept, none skipped."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("line")
-    )
+    lines = spark.read.text(paths).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    return spread_input(lines)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,4 +39,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed access-log lines: ``line_id, file_name, line_no, line``."""
-    return read_table(spark, data_dir, "weblog_lines")
+    return spread_input(read_table(spark, data_dir, "weblog_lines"))
