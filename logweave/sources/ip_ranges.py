@@ -95,8 +95,10 @@ def with_range_verdicts(classified: DataFrame) -> DataFrame:
         "_prev_max_end", F.max(survivor_end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn("_next_start", F.min(survivor_start).over(w_back.rowsBetween(Window.unboundedPreceding, -1)))
 
-    per_bucket = scanned.where(F.col("_bucket").isNotNull()).groupBy("_bucket").agg(
-        F.max(survivor_end).alias("_bucket_max_end"), F.min(survivor_start).alias("_bucket_min_start")
+    # Duplicates repeat their survivor's bounds, so the bucket extremes of the
+    # survivors equal those of all lines that passed the field checks.
+    per_bucket = keyed.where(F.col("_bucket").isNotNull()).groupBy("_bucket").agg(
+        F.max("end_num").alias("_bucket_max_end"), F.min("start_num").alias("_bucket_min_start")
     )
     across = Window.orderBy("_bucket")
     carried = per_bucket.select(
