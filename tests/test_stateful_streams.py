@@ -103,3 +103,22 @@ def test_daily_merge_skips_replayed_windows(spark, odd):
     E.merge_windows_into_daily(spark, later.withColumn("window_start", F.to_timestamp("window_start")), f"{work}/daily", f"{work}/merged", 1)
     got = {r["ip"]: r["num"] for r in spark.read.parquet(f"{work}/daily").collect()}
     assert got == {"1.2.3.4": 4, None: 2}
+
+
+def test_event_time_stream_cut_and_restarted(spark, sf001, scratch_dir):
+    """Files arriving in three parts, with a stop between them, give the one-shot table."""
+    import os
+
+    from logweave.jobs.streams import decoded_topic_stream
+
+    records = spark.read.parquet(os.path.join(sf001, "log_messages.parquet")).withColumn("_t", F.col("msg_ts").cast("double"))
+    qs = records.approxQuantile("_t", [1 / 3, 2 / 3], 0.0)
+    edges = [float("-inf"), *qs, float("inf")]
+    feed = os.path.join(scratch_dir, "feed")
+    work = os.path.join(scratch_dir, "work")
+    got = None
+    for i in range(3):
+        part = records.where((F.col("_t") > edges[i]) & (F.col("_t") <= edges[i + 1])).drop("_t")
+        part.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+        got = E.run_event_time_page_views(spark, decoded_topic_stream(spark, os.path.join(feed, "part*")), work)
+    assert _same(got, E.event_time_page_views(_decoded(spark, sf001))) > 0
