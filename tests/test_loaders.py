@@ -12,6 +12,7 @@ from logweave.operators.lookup import join_ip_range
 from logweave.sources.boards import board_rejects, load_boards
 from logweave.sources.ip_ranges import classify_range_lines, load_ip_ranges
 
+# Range-file lines made up for the test (addresses in 10.0.0.0/8, invented places).
 RANGE_LINES = [
     "10.0.0.0\t10.0.0.255\t安河省,平州市 电信",          # 1 kept
     "  10.0.1.0 \t 10.0.1.255\tRavgard, Belmere  \textra",  # 2 kept, padded, extra field
@@ -96,6 +97,7 @@ def test_range_join_plans_a_hash_join(spark):
     assert "NestedLoop" not in plan and "HashJoin" in plan
 
 
+# Board-file lines made up for the test.
 BOARD_LINES = [
     '{"id":"41","name":"a","rank":"3"}',
     '{"id":41,"name":"numeric","rank":2}',

@@ -93,6 +93,7 @@ def test_daily_merge_equals_window_sums(spark, odd):
 
 def test_daily_merge_skips_replayed_windows(spark, odd):
     work = new_work_dir(spark, "merge-replay")
+    # Window counts made up for the test.
     rows = spark.createDataFrame(
         [("2026-11-02 10:00:00", "1.2.3.4", 3), ("2026-11-02 10:00:10", None, 2)],
         "window_start string, ip string, num bigint",
