@@ -36,18 +36,14 @@ def scan_ip_range_file(spark: SparkSession, path: str) -> DataFrame:
 
 def classify_range_lines(lines: DataFrame) -> DataFrame:
     """Every input line with its parsed range and first rejection reason (or NULL)."""
-    fields = F.transform(F.split(C.trim_control("line"), "\t", -1), lambda f: C.trim_control(f))
-    parsed = lines.select(
-        "line_no",
-        "line",
-        fields.alias("_fields"),
-    ).select(
+    # Only the first three fields are used, so only they are trimmed.
+    parsed = lines.select("line_no", "line", F.split(C.trim_control("line"), "\t", -1).alias("_fields")).select(
         "line_no",
         "line",
         F.size("_fields").alias("_n"),
-        F.get("_fields", 0).alias("_start"),
-        F.get("_fields", 1).alias("_end"),
-        F.get("_fields", 2).alias("location"),
+        C.trim_control(F.get("_fields", 0)).alias("_start"),
+        C.trim_control(F.get("_fields", 1)).alias("_end"),
+        C.trim_control(F.get("_fields", 2)).alias("location"),
     )
     start_ok = F.col("_start").rlike(RANGE_ADDRESS_PATTERN)
     end_ok = F.col("_end").rlike(RANGE_ADDRESS_PATTERN)
