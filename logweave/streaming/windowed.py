@@ -22,6 +22,7 @@ batch read of the same input. It is only for inputs that are complete.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,17 +93,24 @@ def write_window_batch(
     """Finish every report for the windows in ``counts`` and write them.
 
     Each report goes to ``out_dir/<report>/batch_id=<tag>`` (overwritten), and
-    the finished window starts to ``out_dir/_windows/batch_id=<tag>``.
+    the finished window starts to ``out_dir/_windows/batch_id=<tag>``. The
+    counts are cached once; the report writes are independent Spark jobs and
+    are submitted together, so a micro-batch's latency is that of its slowest
+    report rather than the sum of all of them.
     """
     counts = counts.persist()
     try:
         if skip_empty and counts.isEmpty():
             return
-        for name, rep in reports.items():
-            rows = rep.finish(report_slice(counts, name, rep), ["window_start"])
-            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_tag}")
+        writes = [
+            (rep.finish(report_slice(counts, name, rep), ["window_start"]), f"{out_dir}/{name}/batch_id={batch_tag}")
+            for name, rep in reports.items()
+        ]
         windows = counts.select(F.col("window.start").alias("window_start")).distinct()
-        windows.write.mode("overwrite").parquet(f"{out_dir}/{WINDOWS_TABLE}/batch_id={batch_tag}")
+        writes.append((windows, f"{out_dir}/{WINDOWS_TABLE}/batch_id={batch_tag}"))
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(lambda df, path: df.write.mode("overwrite").parquet(path), df, path) for df, path in writes]:
+                done.result()
     finally:
         counts.unpersist()
 
