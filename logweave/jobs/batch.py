@@ -30,7 +30,7 @@ from logweave.plans import reports as R
 from logweave.plans import threads as T
 from logweave.plans import visitors as V
 from logweave.session import checkpoint_root, materialize
-from logweave.sinks.writer import write_report
+from logweave.sinks.writer import write_report, write_reports_together
 from logweave.sources.boards import board_rejects, load_boards
 from logweave.sources.ip_ranges import classify_range_lines, ip_range_rejects, load_ip_ranges, RANGE_COLUMNS
 from logweave.sources.logs import log_lines, read_table
@@ -276,11 +276,12 @@ def run_file_reports(
     ranges = materialize(load_ip_ranges(range_lines), "ip_ranges")
     boards = materialize(load_boards(board_lines), "boards")
     counts = materialize(CB.report_counts(lines), "report_counts")
+    reports = CB.finish_reports(counts, ranges, boards)
+    write_reports_together([(report, f"{out_dir}/{name}") for name, report in reports.items()], fmt)
     summaries = []
-    for name, report in CB.finish_reports(counts, ranges, boards).items():
+    for name in reports:
         path = f"{out_dir}/{name}"
-        write_report(report, path, fmt)
-        written = spark.read.format(fmt).load(path) if fmt != "parquet" else spark.read.parquet(path)
+        written = spark.read.format(fmt).load(path)
         summaries.append(
             written.agg(
                 F.lit(name).alias("report"),

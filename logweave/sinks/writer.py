@@ -8,6 +8,7 @@ composite keys printed as tuples, for readers of the old collections.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,24 @@ def write_report(
     writer.format(fmt).save(target)
 
 
+def write_reports_together(
+    targets: Sequence[tuple[DataFrame, str]],
+    fmt: str = "parquet",
+    mode: str = "overwrite",
+) -> None:
+    """Write several independent reports, submitting their Spark jobs together.
+
+    The jobs share the cluster instead of queueing one after another; each
+    still overwrites only its own target. The first failure is raised.
+    """
+    if not targets:
+        return
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        futures = [pool.submit(write_report, df, target, fmt, mode) for df, target in targets]
+        for f in futures:
+            f.result()
+
+
 def stringify(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Every listed column cast to text, keeping its name (NULL stays NULL)."""
     out = []

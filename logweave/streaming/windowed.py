@@ -22,7 +22,6 @@ batch read of the same input. It is only for inputs that are complete.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from logweave.plans.reports import CountReport
+from logweave.sinks.writer import write_reports_together
 
 ARRIVAL_WINDOW = "10 seconds"
 WINDOWS_TABLE = "_windows"
@@ -108,9 +108,7 @@ def write_window_batch(
         ]
         windows = counts.select(F.col("window.start").alias("window_start")).distinct()
         writes.append((windows, f"{out_dir}/{WINDOWS_TABLE}/batch_id={batch_tag}"))
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for done in [pool.submit(lambda df, path: df.write.mode("overwrite").parquet(path), df, path) for df, path in writes]:
-                done.result()
+        write_reports_together(writes)
     finally:
         counts.unpersist()
 
