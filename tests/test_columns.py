@@ -5,8 +5,6 @@ All lines below are made up for the test; they only imitate access-log text.
 
 from __future__ import annotations
 
-import random
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -117,4 +115,3 @@ def test_rule_labels_on_random_log_lines(spark, sf0001):
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     bad = lines.where(~F.equal_null(C.navigation_label("line"), expr)).count()
     assert bad == 0
-    random.seed(0)
