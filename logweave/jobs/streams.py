@@ -66,9 +66,20 @@ def topic_line_stream(
     kafka: dict | None = None,
     dedup_delay: str = DEDUP_DELAY,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Deduplicated, decoded topic lines as a stream, watermarked on ``msg_ts``."""
-    src = read_topic_stream(spark, path=path, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
+    """Deduplicated, decoded topic lines as a stream, watermarked on ``msg_ts``.
+
+    The rate limits cap how much of a backlog one micro-batch takes, so a
+    restart after downtime catches up in steps instead of one huge batch.
+    """
+    src = read_topic_stream(
+        spark,
+        path=path,
+        kafka=kafka,
+        max_files_per_trigger=max_files_per_trigger,
+        max_offsets_per_trigger=max_offsets_per_trigger,
+    )
     return decode_messages(deduplicate_stream(src, dedup_delay))
 
 
