@@ -215,6 +215,10 @@ def board_traffic_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def board_page_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.board_page_views_daily(log_lines(spark, data_dir), boards_of(spark, data_dir))
+
+
 def approx_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.approx_top_articles(log_lines(spark, data_dir))
 

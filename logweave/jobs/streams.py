@@ -155,6 +155,11 @@ def geo_traffic_share_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "geo_traffic_share_stream", R.geo_traffic_share(ranges))
 
 
+def geo_share_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranges = ranges_of(spark, data_dir)
+    return _single(spark, data_dir, "geo_share_by_location_stream", R.geo_share_by_location(ranges))
+
+
 def board_page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     boards = boards_of(spark, data_dir)
     return _single(spark, data_dir, "board_page_views_stream", R.board_page_views(boards))

@@ -28,6 +28,16 @@ def top_articles_daily(lines: DataFrame, site: str = DEFAULT_SITE, k: int = 50)
     return best.select("day", F.col("rank").cast("int").alias("rank"), "url", "num")
 
 
+def board_page_views_daily(
+    lines: DataFrame, boards: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per UTC day of the written time: hits per known board (``day, num, id, name, rank``)."""
+    from logweave.plans.reports import board_page_views
+
+    report = board_page_views(boards, max_broadcast_rows)
+    return report.run(with_event_day(lines), by=["day"]).select("day", "num", "id", "name", "rank")
+
+
 def top_threads(lines: DataFrame, site: str = DEFAULT_SITE, k: int = 50) -> DataFrame:
     """The ``k`` most visited threads, all pages and URL variants together."""
     urls = _with_url(lines, site).withColumn("thread_id", C.thread_id("url", site))

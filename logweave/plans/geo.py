@@ -6,28 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
-from logweave.operators.aggregate import count_by_key, share_of_total
+from logweave.operators.aggregate import count_by_key
+from logweave.plans import reports as R
 from logweave.operators.lookup import DEFAULT_BROADCAST_ROWS, join_ip_range
 from logweave.operators.ordered import with_prefix_max, with_previous_values
 from logweave.sources.ip_ranges import BUCKET_BITS
 
 
-def _status(ip_num: str = "ip_num") -> F.Column:
-    return (
-        F.when(F.col(ip_num).isNull(), F.lit("no_ip"))
-        .when(F.col("start_num").isNull(), F.lit("unmatched"))
-        .otherwise(F.lit("matched"))
-    )
-
-
 def geo_share_by_location(
     lines: DataFrame, ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Share of lines per location name, all ranges of a place rolled up."""
-    counts = count_by_key(lines.select(C.fold_ipv4(C.client_ip("line")).alias("ip_num")), ["ip_num"])
-    located = join_ip_range(counts, ranges, "ip_num", max_broadcast_rows)
-    grouped = located.groupBy(_status().alias("status"), "location").agg(F.sum("num").alias("num"))
-    return share_of_total(grouped).select("status", "location", "num", "rate")
+    return R.geo_share_by_location(ranges, max_broadcast_rows).run(lines)
 
 
 def client_ip_locations(

@@ -196,6 +196,29 @@ def geo_traffic_share(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROAD
     )
 
 
+def geo_share_by_location(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> CountReport:
+    """Share of lines per location name (all ranges of a place together),
+    plus 'unmatched' and 'no_ip' groups with a NULL location."""
+
+    def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        located = join_ip_range(counts, ranges, "ip_num", max_broadcast_rows)
+        status = (
+            F.when(F.col("ip_num").isNull(), F.lit("no_ip"))
+            .when(F.col("start_num").isNull(), F.lit("unmatched"))
+            .otherwise(F.lit("matched"))
+        )
+        grouped = located.groupBy(*by, status.alias("status"), "location").agg(F.sum("num").alias("num"))
+        return share_of_total(grouped, "num", by).select(*by, "status", "location", "num", "rate")
+
+    return CountReport(
+        name="geo_share_by_location",
+        keys=("ip_num",),
+        key_columns=_keys(lambda: C.fold_ipv4(C.client_ip("line")).alias("ip_num")),
+        finish=finish,
+        columns=("status", "location", "num", "rate"),
+    )
+
+
 def unique_visitors_by() -> CountReport:
     """Per group: ``views`` (lines) and ``visitors`` (distinct non-NULL IPs)."""
 

@@ -49,6 +49,10 @@ STREAM_REPORTS = {
         S.geo_traffic_share_stream,
         lambda s, d: R.geo_traffic_share(S.ranges_of(s, d)),
     ),
+    "geo_share_by_location_stream": (
+        S.geo_share_by_location_stream,
+        lambda s, d: R.geo_share_by_location(S.ranges_of(s, d)),
+    ),
     "board_page_views_stream": (
         S.board_page_views_stream,
         lambda s, d: R.board_page_views(S.boards_of(s, d)),
