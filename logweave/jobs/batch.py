@@ -318,16 +318,15 @@ def legacy_report_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from logweave.sources.messages import topic_lines_batch
 
-    lines = log_lines(spark, data_dir)
     topic = topic_lines_batch(spark, f"{data_dir.rstrip('/')}/log_messages.parquet")
-    reports = {
-        "page_views_by_ip": R.page_views_by_ip().run(topic),
-        "geo_traffic_share": R.geo_traffic_share(ranges_of(spark, data_dir)).run(lines),
-        "top_articles": R.top_articles().run(lines),
-        "board_page_views": R.board_page_views(boards_of(spark, data_dir)).run(lines),
-        "search_usage": R.search_usage().run(lines),
-        "navigation_usage": R.navigation_usage().run(lines),
-        "direct_vs_referred": R.direct_vs_referred().run(topic),
-        "suspicious_ips": R.suspicious_ips().run(topic),
-    }
+    # The five file reports come from one scan of the log (grouping sets).
+    counts = CB.report_counts(log_lines(spark, data_dir))
+    reports = CB.finish_reports(counts, ranges_of(spark, data_dir), boards_of(spark, data_dir))
+    reports.update(
+        {
+            "page_views_by_ip": R.page_views_by_ip().run(topic),
+            "direct_vs_referred": R.direct_vs_referred().run(topic),
+            "suspicious_ips": R.suspicious_ips().run(topic),
+        }
+    )
     return CB.legacy_strings(reports)
