@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,14 @@ def boards_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(load_boards(read_table(spark, data_dir, "board_json_lines")), "boards")
 
 
+def lookups_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Ranges and boards, validated and written at the same time (independent jobs)."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ranges = pool.submit(ranges_of, spark, data_dir)
+        boards = pool.submit(boards_of, spark, data_dir)
+        return ranges.result(), boards.result()
+
+
 def parsed_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return PZ.parse_log_fields(log_lines(spark, data_dir))
 
@@ -210,9 +219,8 @@ def top_articles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def board_traffic_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.board_traffic_by_location(
-        log_lines(spark, data_dir), ranges_of(spark, data_dir), boards_of(spark, data_dir)
-    )
+    ranges, boards = lookups_of(spark, data_dir)
+    return A.board_traffic_by_location(log_lines(spark, data_dir), ranges, boards)
 
 
 def board_page_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,8 +285,10 @@ def run_file_reports(
     small count table is checkpointed before the reports finish from it.
     Each report overwrites its output, so a rerun replaces rather than appends.
     """
-    ranges = materialize(load_ip_ranges(range_lines), "ip_ranges")
-    boards = materialize(load_boards(board_lines), "boards")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ranges_job = pool.submit(materialize, load_ip_ranges(range_lines), "ip_ranges")
+        boards_job = pool.submit(materialize, load_boards(board_lines), "boards")
+        ranges, boards = ranges_job.result(), boards_job.result()
     counts = materialize(CB.report_counts(lines), "report_counts")
     reports = CB.finish_reports(counts, ranges, boards)
     write_reports_together([(report, f"{out_dir}/{name}") for name, report in reports.items()], fmt)
@@ -321,7 +331,7 @@ def legacy_report_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = topic_lines_batch(spark, f"{data_dir.rstrip('/')}/log_messages.parquet")
     # The five file reports come from one scan of the log (grouping sets).
     counts = CB.report_counts(log_lines(spark, data_dir))
-    reports = CB.finish_reports(counts, ranges_of(spark, data_dir), boards_of(spark, data_dir))
+    reports = CB.finish_reports(counts, *lookups_of(spark, data_dir))
     reports.update(
         {
             "page_views_by_ip": R.page_views_by_ip().run(topic),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from logweave.jobs.batch import boards_of, ranges_of
+from logweave.jobs.batch import boards_of, lookups_of, ranges_of
 from logweave.plans import reports as R
 from logweave.plans.reports import CountReport
 from logweave.session import new_work_dir
@@ -182,8 +182,7 @@ def stream_enriched_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     The range and board tables are validated and materialised once, before
     the stream starts.
     """
-    ranges = ranges_of(spark, data_dir)
-    boards = boards_of(spark, data_dir)
+    ranges, boards = lookups_of(spark, data_dir)
     reports = {
         "geo_traffic_share_stream": R.geo_traffic_share(ranges),
         "top_articles_stream": R.top_articles(),
