@@ -31,8 +31,13 @@ def _number(field: Column, type_name: str) -> Column:
 
 
 def with_parsed_fields(lines: DataFrame) -> DataFrame:
-    """Lines plus typed field columns and ``is_data`` (True for a data line)."""
-    f = _fields()
+    """Lines plus typed field columns and ``is_data`` (True for a data line).
+
+    The line is split once into a named column that every field reads, so
+    the split is not repeated per field.
+    """
+    split = lines.withColumn("_f", _fields())
+    f = F.col("_f")
     cols = {"event_time": C.parse_utc_timestamp(F.concat_ws(" ", F.get(f, 0), F.get(f, 1)))}
     for i, name in enumerate(_TEXT_FIELDS, start=2):
         raw = F.get(f, i)
@@ -42,17 +47,18 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
         cols[name] = value
     for i, (name, type_name) in enumerate(_NUMBER_FIELDS, start=8):
         cols[name] = _number(F.get(f, i), type_name)
-    parsed = lines.withColumns(cols)
+    cols["_n"] = F.size(f)
+    parsed = split.withColumns(cols).drop("_f")
     is_data = (
         ~F.col("line").startswith("#")
-        & (F.size(f) == 12)
+        & (F.col("_n") == 12)
         & F.col("event_time").isNotNull()
         & F.col("status").isNotNull()
         & F.col("sc_bytes").isNotNull()
         & F.col("cs_bytes").isNotNull()
         & F.col("time_taken").isNotNull()
     )
-    return parsed.withColumn("is_data", F.coalesce(is_data, F.lit(False)))
+    return parsed.withColumn("is_data", F.coalesce(is_data, F.lit(False))).drop("_n")
 
 
 def parse_log_fields(lines: DataFrame) -> DataFrame:
