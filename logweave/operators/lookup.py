@@ -42,6 +42,31 @@ def range_pieces(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame
     )
 
 
+def prepare_range_lookup(
+    ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, bucket_bits: int = BUCKET_BITS
+) -> DataFrame:
+    """Range pieces per address bucket, marked for broadcast when small enough.
+
+    The size check runs once here, so a streaming job that joins every
+    micro-batch against the same ranges does not count them again per batch.
+    """
+    return bounded_broadcast(range_pieces(ranges, bucket_bits), max_broadcast_rows)
+
+
+def join_range_pieces(
+    keys: DataFrame, pieces: DataFrame, ip_num: str = "ip_num", bucket_bits: int = BUCKET_BITS
+) -> DataFrame:
+    """Left-join rows to prepared range pieces (see ``prepare_range_lookup``)."""
+    k = keys.withColumn("_bucket", F.shiftright(F.col(ip_num), bucket_bits)).alias("_k")
+    r = pieces.alias("_r")
+    cond = (F.col("_k._bucket") == F.col("_r._bucket")) & F.col(f"_k.{ip_num}").between(
+        F.col("_r.start_num"), F.col("_r.end_num")
+    )
+    return k.join(r, cond, "left").select(
+        "_k.*", F.col("_r.start_num"), F.col("_r.end_num"), F.col("_r.location")
+    ).drop("_bucket")
+
+
 def join_ip_range(
     keys: DataFrame,
     ranges: DataFrame,
@@ -57,15 +82,13 @@ def join_ip_range(
     equi-join on the address bucket plus a bounds filter, so Catalyst plans a
     hash join rather than a nested loop. Aggregate ``keys`` by address first.
     """
-    pieces = bounded_broadcast(range_pieces(ranges, bucket_bits), max_broadcast_rows)
-    k = keys.withColumn("_bucket", F.shiftright(F.col(ip_num), bucket_bits)).alias("_k")
-    r = pieces.alias("_r")
-    cond = (F.col("_k._bucket") == F.col("_r._bucket")) & F.col(f"_k.{ip_num}").between(
-        F.col("_r.start_num"), F.col("_r.end_num")
-    )
-    return k.join(r, cond, "left").select(
-        "_k.*", F.col("_r.start_num"), F.col("_r.end_num"), F.col("_r.location")
-    ).drop("_bucket")
+    pieces = prepare_range_lookup(ranges, max_broadcast_rows, bucket_bits)
+    return join_range_pieces(keys, pieces, ip_num, bucket_bits)
+
+
+def prepare_board_lookup(boards: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``id, name, rank`` of the boards, marked for broadcast when small enough."""
+    return bounded_broadcast(boards.select("id", "name", "rank"), max_broadcast_rows)
 
 
 def join_board_lookup(
@@ -74,7 +97,12 @@ def join_board_lookup(
     id_col: str = "id",
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    prepared: bool = False,
 ) -> DataFrame:
-    """Equi-join rows to boards on exact id text; ``boards`` has one row per id."""
-    side = bounded_broadcast(boards.select(F.col("id").alias(id_col), "name", "rank"), max_broadcast_rows)
-    return counts.join(side, id_col, how)
+    """Equi-join rows to boards on exact id text; ``boards`` has one row per id.
+
+    With ``prepared`` the boards come from ``prepare_board_lookup`` and are
+    used as they are.
+    """
+    side = boards if prepared else prepare_board_lookup(boards, max_broadcast_rows)
+    return counts.join(side.withColumnRenamed("id", id_col), id_col, how)

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from logweave.functions import columns as C
 from logweave.functions.patterns import DEFAULT_SITE
 from logweave.operators.aggregate import count_by_key, expand_counted_values, share_of_total, top_k
-from logweave.operators.lookup import DEFAULT_BROADCAST_ROWS, join_board_lookup, join_ip_range
+from logweave.operators.lookup import (
+    DEFAULT_BROADCAST_ROWS,
+    join_board_lookup,
+    join_range_pieces,
+    prepare_board_lookup,
+    prepare_range_lookup,
+)
 
 KeyColumns = Callable[[], list[Column]]
 Keep = Callable[[], Column] | None
@@ -151,8 +157,10 @@ def suspicious_ips(k: int = 10) -> CountReport:
 
 def board_page_views(boards: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> CountReport:
     """Hits per known board from ``fid=``; unknown ids dropped; fewest first."""
+    lookup = prepare_board_lookup(boards, max_broadcast_rows)
+
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        joined = join_board_lookup(counts, boards, "id", "inner", max_broadcast_rows)
+        joined = join_board_lookup(counts, lookup, "id", "inner", prepared=True)
         out = joined.select(*by, "num", "id", "name", "rank")
         return out if by else out.orderBy("num", "id")
 
@@ -172,9 +180,10 @@ def geo_traffic_share(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROAD
     Lines are counted per address number first, so the range join sees each
     distinct address once, however many lines it has.
     """
+    pieces = prepare_range_lookup(ranges, max_broadcast_rows)
 
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        located = join_ip_range(counts, ranges, "ip_num", max_broadcast_rows)
+        located = join_range_pieces(counts, pieces, "ip_num")
         status = (
             F.when(F.col("ip_num").isNull(), F.lit("no_ip"))
             .when(F.col("start_num").isNull(), F.lit("unmatched"))
@@ -199,9 +208,10 @@ def geo_traffic_share(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROAD
 def geo_share_by_location(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> CountReport:
     """Share of lines per location name (all ranges of a place together),
     plus 'unmatched' and 'no_ip' groups with a NULL location."""
+    pieces = prepare_range_lookup(ranges, max_broadcast_rows)
 
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        located = join_ip_range(counts, ranges, "ip_num", max_broadcast_rows)
+        located = join_range_pieces(counts, pieces, "ip_num")
         status = (
             F.when(F.col("ip_num").isNull(), F.lit("no_ip"))
             .when(F.col("start_num").isNull(), F.lit("unmatched"))
