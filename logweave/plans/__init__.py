@@ -1 +1 @@
-
+"""The reports as DataFrame plans, with reference SQL for their checks."""

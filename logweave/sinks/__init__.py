@@ -1 +1 @@
-
+"""Report writers and the legacy all-text form."""

@@ -1 +1 @@
-
+"""Structured Streaming jobs: windowed reports, changelogs, sessions, ingestion, merges."""
