@@ -38,6 +38,7 @@ def with_prefix_max(
     per_bucket = df.groupBy(bucket).agg(F.max(value).alias("_bucket_max"))
     ws = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(bucket, F.max("_bucket_max").over(ws).alias("_before_max"))
+    # One row per bucket: bounded by the bucket count, not by the data.
     return (
         local.join(F.broadcast(carried), bucket)
         .withColumn(out, F.greatest("_local_max", "_before_max"))
@@ -62,6 +63,7 @@ def with_previous_values(
     per_bucket = df.groupBy(bucket).agg(F.max_by(value_struct, order_struct).alias("_bucket_last"))
     ws = Window.orderBy(bucket)
     carried = per_bucket.select(bucket, F.lag("_bucket_last").over(ws).alias("_before_last"))
+    # One row per bucket: bounded by the bucket count, not by the data.
     out = local.join(F.broadcast(carried), bucket)
     for v in values:
         out = out.withColumn(

@@ -147,6 +147,7 @@ def visitor_clusters(parsed: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
             .alias("profile"),
         )
     )
+    # One row per cluster (k rows).
     return assigned.join(F.broadcast(named), "cluster").select("ip", "cluster", "profile", "lines")
 
 

@@ -102,6 +102,7 @@ def with_range_verdicts(classified: DataFrame) -> DataFrame:
         F.max("_bucket_max_end").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_max_end"),
         F.min("_bucket_min_start").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_after_min_start"),
     )
+    # One row per /16 bucket of a start address: at most 2^16 (2^18 with spilled parts).
     joined = scanned.join(F.broadcast(carried), "_bucket", "left")
     prev_end = F.greatest("_prev_max_end", "_before_max_end")
     next_start = F.coalesce("_next_start", "_after_min_start")
