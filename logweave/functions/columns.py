@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logweave.functions import patterns as P
@@ -137,20 +137,13 @@ def is_blank(line: ColumnOrName = "line") -> Column:
     return _col(line).rlike(r"^[\x00-\x20]*$")
 
 
-def _session_time_zone() -> str:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return "UTC"
-    return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
-
-
 def parse_utc_timestamp(text: ColumnOrName, fmt: str = EVENT_TIME_FORMAT) -> Column:
-    """Read wall-clock text as a UTC instant; NULL when it does not parse."""
-    ts = F.try_to_timestamp(_col(text), F.lit(fmt))
-    tz = _session_time_zone()
-    if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return ts
-    return F.to_utc_timestamp(ts, tz)
+    """Read wall-clock text as a UTC instant; NULL when it does not parse.
+
+    The text is read with an explicit zero offset appended, so the result
+    does not depend on the session time zone.
+    """
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("+00:00")), F.lit(fmt + "XXX"))
 
 
 def line_event_time(line: ColumnOrName = "line") -> Column:
@@ -160,11 +153,18 @@ def line_event_time(line: ColumnOrName = "line") -> Column:
 
 def utc_date(ts: ColumnOrName) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
-    tz = _session_time_zone()
-    c = _col(ts)
-    if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return F.to_date(c)
-    return F.to_date(F.from_utc_timestamp(c, tz))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_hour(ts: ColumnOrName) -> Column:
+    """Start of the UTC hour holding an instant, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
+
+
+def utc_hour_of_day(ts: ColumnOrName) -> Column:
+    """Hour of the UTC day (0-23) of an instant."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")
 
 
 def url_host(url: ColumnOrName) -> Column:

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions import columns as C
+
 # User-agent words that announce an automated client (case-insensitive).
 ROBOT_AGENT_PATTERN = r"(?i)(bot|spider|crawl|slurp|curl|wget|python|java/|fetch|scrapy|httpclient|go-http)"
 
@@ -37,7 +39,7 @@ TRAFFIC_FEATURES = [
 
 def client_features(parsed: DataFrame) -> DataFrame:
     """One row per client address with traffic features and the robot-agent flag."""
-    hour = F.date_trunc("hour", "event_time")
+    hour = C.utc_hour("event_time")
     per_hour = parsed.groupBy("client_ip", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("referrer").isNull(), 1)).alias("no_ref"),
@@ -54,7 +56,7 @@ def client_features(parsed: DataFrame) -> DataFrame:
         F.sum("errors").alias("errors"),
         F.sum("static").alias("static"),
         F.sum("threads").alias("threads"),
-        F.sum(F.when(F.hour("hour") < 6, F.col("n")).otherwise(0)).alias("night"),
+        F.sum(F.when(C.utc_hour_of_day("hour") < 6, F.col("n")).otherwise(0)).alias("night"),
         F.max("robot").alias("robot_agent"),
         F.sum("pages_in_hour").alias("page_hours"),
         (F.max(F.unix_timestamp("hour")) - F.min(F.unix_timestamp("hour"))).alias("span_s"),
@@ -153,7 +155,7 @@ def visitor_clusters(parsed: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
 def hourly_views(parsed: DataFrame) -> DataFrame:
     """``hour, views`` of the parsed log."""
-    return parsed.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(F.count(F.lit(1)).alias("views"))
+    return parsed.groupBy(C.utc_hour("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("views"))
 
 
 def hourly_traffic_forecast(hourly: DataFrame, history_days: int = 7) -> DataFrame:
@@ -164,7 +166,7 @@ def hourly_traffic_forecast(hourly: DataFrame, history_days: int = 7) -> DataFra
     total of those days (a seasonal profile times the recent level).
     Returns ``hour, forecast_views``.
     """
-    daily = hourly.select(F.to_date("hour").alias("day"), F.hour("hour").alias("h"), "views")
+    daily = hourly.select(C.utc_date("hour").alias("day"), C.utc_hour_of_day("hour").alias("h"), "views")
     last_day = daily.agg(F.max("day")).scalar()
     recent = daily.where(F.col("day") > F.date_sub(last_day, history_days))
     profile = recent.groupBy("h").agg((F.sum("views") / F.lit(float(history_days))).alias("mean_views"))
@@ -180,7 +182,7 @@ def hourly_traffic_forecast(hourly: DataFrame, history_days: int = 7) -> DataFra
         .select(hours)
         .join(profile, "h", "left")
         .select(
-            (F.to_timestamp(next_day) + F.make_interval(hours=F.col("h"))).alias("hour"),
+            F.timestamp_seconds(F.unix_date(next_day).cast("bigint") * 86400 + F.col("h") * 3600).alias("hour"),
             F.round(F.coalesce(F.col("mean_views"), F.lit(0.0)) * F.coalesce(level, F.lit(1.0))).cast("bigint").alias(
                 "forecast_views"
             ),

@@ -112,7 +112,7 @@ def traffic_by_hour(parsed: DataFrame) -> DataFrame:
     Distinct clients are counted from (hour, client) pairs aggregated first,
     so a busy client is combined inside each task before the shuffle.
     """
-    per_client = parsed.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "client_ip").agg(
+    per_client = parsed.groupBy(C.utc_hour("event_time").alias("hour"), "client_ip").agg(
         F.count(F.lit(1)).alias("views"),
         F.count(F.when(F.col("status") >= 400, 1)).alias("errors"),
         F.sum("sc_bytes").alias("bytes_sent"),
@@ -133,7 +133,7 @@ def approx_time_taken_quantiles(parsed: DataFrame, accuracy: int = 10_000) -> Da
     """
     q = F.percentile_approx("time_taken", [0.5, 0.95, 0.99], accuracy)
     return (
-        parsed.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
+        parsed.groupBy(C.utc_hour("event_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
         .select("hour", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
     )
