@@ -170,10 +170,13 @@ def run_ingest(spark: SparkSession, records: DataFrame, work: str, dedup_delay:
         try:
             if batch.isEmpty():
                 return
+            # Each batch's folder is split by UTC day of arrival, so readers of
+            # a day range prune the other days' files.
             batch.where(F.col("msg_value").isNotNull()).select(
                 "topic", "kafka_partition", "msg_offset", "msg_ts",
                 decode_value("msg_key").alias("key"), decode_value("msg_value").alias("line"),
-            ).write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
+                C.utc_date("msg_ts").alias("msg_day"),
+            ).write.mode("overwrite").partitionBy("msg_day").parquet(f"{landing}/batch_id={batch_id}")
             batch.where(F.col("msg_value").isNull()).select(
                 "topic", "kafka_partition", "msg_offset", "msg_ts", decode_value("msg_key").alias("key")
             ).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
@@ -194,7 +197,7 @@ def run_ingest(spark: SparkSession, records: DataFrame, work: str, dedup_delay:
         return spark.createDataFrame(
             [], "topic string, kafka_partition int, msg_offset bigint, msg_ts timestamp, key string, line string"
         )
-    return landed.drop("batch_id")
+    return landed.drop("batch_id", "msg_day")
 
 
 # --- daily merge -----------------------------------------------------------------
