@@ -92,7 +92,7 @@ _PIECES = [
 _SEPS = [" ", "\t", "  ", "\x0b", "\n", "+"]
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from(_PIECES), st.sampled_from(_SEPS)), min_size=0, max_size=6))
 def test_rule_labels_equal_the_whitespace_patterns(spark, parts):
     """Exact-piece lookup gives the same label as the ``\\s site/p \\s`` regexes."""

@@ -46,7 +46,7 @@ def test_range_reasons(spark):
     assert kept[12]["start_num"] == (10 << 24) + (0 << 16) + (255 << 8)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 3 << 16), st.integers(0, 70000)), min_size=1, max_size=40))
 def test_overlaps_match_brute_force(spark, spans):
     """Ranges spread over several /16 buckets: overlap flags equal an all-pairs check."""
