@@ -8,7 +8,16 @@ import pytest
 
 from logweave.jobs import batch as B
 
-JOBS = [B.traffic_by_hour, B.unique_visitors, B.top_articles_daily, B.first_seen_visitors_daily, B.parse_log_fields]
+JOBS = [
+    B.traffic_by_hour,
+    B.unique_visitors,
+    B.top_articles_daily,
+    B.first_seen_visitors_daily,
+    B.parse_log_fields,
+    B.approx_time_taken_quantiles,
+    B.hourly_traffic_forecast,
+    B.log_file_quality,
+]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
