@@ -123,3 +123,23 @@ def test_event_time_stream_cut_and_restarted(spark, sf001, scratch_dir):
         part.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
         got = E.run_event_time_page_views(spark, decoded_topic_stream(spark, os.path.join(feed, "part*")), work)
     assert _same(got, E.event_time_page_views(_decoded(spark, sf001))) > 0
+
+
+def test_ingest_cut_and_restarted_lands_each_message_once(spark, odd, scratch_dir):
+    """Three arriving files with a stop after each: every message lands once."""
+    import os
+
+    from logweave.sources.messages import read_topic_stream
+
+    records = spark.read.parquet(os.path.join(odd, "log_messages.parquet")).withColumn("_t", F.col("msg_ts").cast("double"))
+    qs = records.approxQuantile("_t", [1 / 3, 2 / 3], 0.0)
+    edges = [float("-inf"), *qs, float("inf")]
+    feed = os.path.join(scratch_dir, "feed")
+    work = os.path.join(scratch_dir, "work")
+    got = None
+    for i in range(3):
+        part = records.where((F.col("_t") > edges[i]) & (F.col("_t") <= edges[i + 1])).drop("_t")
+        part.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+        got = E.run_ingest(spark, read_topic_stream(spark, path=os.path.join(feed, "part*")), work, "10 minutes")
+    want = topic_lines_batch(spark, S.captured_topic(odd))
+    assert _same(got.select(*want.columns), want) > 0
