@@ -143,10 +143,13 @@ def run_visitor_sessions(spark: SparkSession, lines: DataFrame, bounded: DataFra
     out = f"{work}/out"
 
     def close() -> None:
+        # Sessions the stream itself emitted are final; the previous closing
+        # output (if any) is replaced, since its sessions may have grown.
         emitted = read_table_or_none(spark, out)
         rest = visitor_sessions(bounded)
         if emitted is not None:
-            rest = rest.join(emitted.select("ip", "session_start"), ["ip", "session_start"], "left_anti")
+            by_stream = emitted.where(F.col("batch_id").cast("string") != CLOSING_BATCH)
+            rest = rest.join(by_stream.select("ip", "session_start"), ["ip", "session_start"], "left_anti")
         rest.write.mode("overwrite").parquet(f"{out}/batch_id={CLOSING_BATCH}")
 
     run_bounded(
@@ -236,7 +239,14 @@ def merge_windows_into_daily(spark: SparkSession, window_rows: DataFrame, daily:
 
 
 def run_daily_merge(spark: SparkSession, lines: DataFrame, bounded: DataFrame, work: str) -> DataFrame:
-    """Per-window IP counts merged into ``day, ip, num`` as windows close."""
+    """Per-window IP counts merged into ``day, ip, num`` as windows close.
+
+    Windows the stream closes are merged into the daily table. Windows still
+    open when a bounded input ends are written as a closing batch and added
+    when the table is read, not merged: if the job resumes and those windows
+    grow, the stream merges their complete counts later and the closing batch
+    is replaced.
+    """
     windows_out, daily, merged = f"{work}/windows", f"{work}/daily", f"{work}/merged_windows"
     name = "page_views_by_ip_stream"
     reports = {name: R.page_views_by_ip()}
@@ -262,10 +272,19 @@ def run_daily_merge(spark: SparkSession, lines: DataFrame, bounded: DataFrame, w
         counts = window_key_counts(bounded, reports, "msg_ts")
         if last is not None:
             counts = counts.where(F.col("window.start") > F.lit(last))
-        merge_batch(counts, CLOSING_BATCH)
+        write_window_batch(counts, reports, windows_out, CLOSING_BATCH, skip_empty=False)
 
     run_bounded(spark, start, close)
-    result = read_table_or_none(spark, daily)
-    if result is None:
+    parts = []
+    merged_days = read_table_or_none(spark, daily)
+    if merged_days is not None:
+        parts.append(merged_days.select(F.col("day").cast("date").alias("day"), "ip", "num"))
+    still_open = read_table_or_none(spark, f"{windows_out}/{name}/batch_id={CLOSING_BATCH}")
+    if still_open is not None:
+        parts.append(still_open.select(C.utc_date("window_start").alias("day"), "ip", "num"))
+    if not parts:
         return spark.createDataFrame([], "day date, ip string, num bigint")
-    return result.select(F.col("day").cast("date").alias("day"), "ip", "num")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("day", "ip").agg(F.sum("num").alias("num"))

@@ -143,3 +143,48 @@ def test_ingest_cut_and_restarted_lands_each_message_once(spark, odd, scratch_di
         got = E.run_ingest(spark, read_topic_stream(spark, path=os.path.join(feed, "part*")), work, "10 minutes")
     want = topic_lines_batch(spark, S.captured_topic(odd))
     assert _same(got.select(*want.columns), want) > 0
+
+
+def _arrive_in_parts(spark, data_dir, feed, parts=3):
+    """Write the captured topic as files arriving in ``parts`` arrival-time slices."""
+    import os
+
+    records = spark.read.parquet(os.path.join(data_dir, "log_messages.parquet")).withColumn(
+        "_t", F.col("msg_ts").cast("double")
+    )
+    qs = records.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
+    edges = [float("-inf"), *qs, float("inf")]
+    for i in range(parts):
+        part = records.where((F.col("_t") > edges[i]) & (F.col("_t") <= edges[i + 1])).drop("_t")
+        part.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+        yield os.path.join(feed, "part*")
+
+
+def test_daily_merge_cut_and_restarted(spark, odd, scratch_dir):
+    import os
+
+    from logweave.jobs.streams import topic_line_stream
+
+    work = os.path.join(scratch_dir, "work")
+    got = None
+    for path in _arrive_in_parts(spark, odd, os.path.join(scratch_dir, "feed")):
+        got = E.run_daily_merge(spark, topic_line_stream(spark, path), topic_lines_batch(spark, path), work)
+    lines = topic_lines_batch(spark, S.captured_topic(odd)).withColumn(
+        "window_start", F.window("msg_ts", ARRIVAL_WINDOW).start
+    )
+    per_window = R.page_views_by_ip().run(lines, by=["window_start"])
+    want = per_window.groupBy(F.to_date("window_start").alias("day"), "ip").agg(F.sum("num").alias("num"))
+    assert _same(got, want) > 0
+
+
+def test_sessions_cut_and_restarted(spark, odd, scratch_dir):
+    import os
+
+    from logweave.jobs.streams import decoded_topic_stream
+
+    work = os.path.join(scratch_dir, "work")
+    got = None
+    for path in _arrive_in_parts(spark, odd, os.path.join(scratch_dir, "feed")):
+        bounded = decode_messages(read_topic_batch(spark, path))
+        got = E.run_visitor_sessions(spark, decoded_topic_stream(spark, path), bounded, work)
+    assert _same(got, E.visitor_sessions(_decoded(spark, odd))) > 0
