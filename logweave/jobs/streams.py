@@ -94,8 +94,8 @@ def run_topic_window_reports(
 ) -> str:
     """Replay captured topic files through the windowed reports; return the output folder.
 
-    With ``close`` the input is taken as complete and the windows still open
-    at its end are finished too; leave it off while more files may arrive.
+    With ``close`` the windows still open at the end of the available input
+    are finished too (into a closing batch that a later run replaces).
     """
     out, ck = f"{work_dir}/out", f"{work_dir}/checkpoint"
     lines = topic_line_stream(spark, captured_path, max_files_per_trigger=max_files_per_trigger)

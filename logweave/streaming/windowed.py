@@ -16,7 +16,10 @@ messages). Every report counts lines per key and then finishes on the counts
 A bounded input (a captured copy of the topic being replayed) ends with
 windows still open, because the watermark never passes them. For that case
 ``close_open_windows`` finishes the windows the stream has not emitted from a
-batch read of the same input. It is only for inputs that are complete.
+batch read of the same input, into a closing batch. If the job resumes on
+more input, the stream still holds those windows, emits them complete once
+the watermark passes, and the next close replaces the closing batch, so no
+window is written twice.
 """
 
 from __future__ import annotations

@@ -129,3 +129,21 @@ def test_word_count_stream_matches_batch_per_window(spark, odd):
     )
     want = R.word_count().run(feed, by=["window_start"]).select("window_start", "word", "num")
     assert _same(got, want) > 0
+
+
+def test_closing_after_every_arrival_equals_one_run(spark, odd, scratch_dir):
+    """Each run ends by closing open windows; later runs replace that closing batch."""
+    reports = {"top_articles_stream": R.top_articles(), "page_views_by_ip_stream": R.page_views_by_ip()}
+    parts = _split_topic(spark, odd, os.path.join(scratch_dir, "split"))
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    work = os.path.join(scratch_dir, "work")
+    out = None
+    for p in parts:
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(feed, os.path.basename(p) + "-" + f))
+        out = S.run_topic_window_reports(spark, reports, feed, work)
+    for name, rep in reports.items():
+        got = read_window_report(spark, out, name).select("window_start", *rep.columns)
+        assert _same(got, _batch_per_window(spark, odd, rep)) > 0
