@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -28,7 +27,7 @@ ANCHORS = frozenset(
     "como con del el en las lo los no para por se su una y".split()
 )
 CHAIN = 2
-_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”…-–*/\\|#"
 _BLOCK = 1 << 20
 
 
@@ -46,7 +45,10 @@ def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int =
         end = at + _BLOCK
         while end < len(text) and not text[end].isspace():
             end += 1
-        for word in _WORD.findall(text[at:end].lower()):
+        for word in text[at:end].lower().split():
+            word = word.strip(_PUNCTUATION)
+            if not word:
+                continue
             if word in anchors:
                 spots.append((word, len(content)))
             else:
@@ -111,7 +113,9 @@ def compare_texts(rows: DataFrame, text: str, others: list[str], *, least: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {c: [signatures(t.as_py()) for t in batch.column(c)] for c in (text, *others)}
+            texts = {c: batch.column(c).to_pylist() for c in (text, *others)}
+            known = {t: signatures(t) for t in {t for column in texts.values() for t in column}}
+            sets = {c: [known[t] for t in column] for c, column in texts.items()}
             columns = [pa.array(map(encode, sets[c]), pa.string()) for c in (text, *others)]
             columns += [pa.array([likeness(a, b, least) for a, b in zip(sets[text], sets[c], strict=True)], pa.float64()) for c in others]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *new])

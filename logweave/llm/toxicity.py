@@ -8,12 +8,13 @@ hide a stem); only those that go with severity in the labelled sample are kept.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -21,18 +22,23 @@ from pyspark.sql.types import DoubleType, StructType
 from logweave.llm.sampling import sample_by_class
 from logweave.session import materialize
 
-_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_WORD = re.compile(r"\w+")
 _STEMS = (4, 5, 6)
 #: Characters worked on at once.
 _BLOCK = 1 << 20
 
 
-def features(text: str | None) -> set[str]:
-    """The distinct words of a text, and with an asterisk the beginnings of longer ones."""
+def _words(text: str | None) -> set[str]:
     words: set[str] = set()
     text = text or ""
     for at in range(0, len(text), _BLOCK):
         words.update(_WORD.findall(text[at : at + _BLOCK].lower()))
+    return words
+
+
+def features(text: str | None) -> set[str]:
+    """The distinct words of a text, and with an asterisk the beginnings of longer ones."""
+    words = _words(text)
     return words | {w[:n] + "*" for w in words for n in _STEMS if len(w) >= n}
 
 
@@ -45,10 +51,17 @@ class ToxicityModel:
 
     def severity(self, text: str | None) -> float:
         """The expected grade."""
-        own = self.weights
-        total = sum(own[x] for x in features(text) if x in own) if own else 0.0
+        words = _words(text)
+        total = sum(self.weights[w] for w in words & self.weights.keys())
+        for n, stems in self._stems.items():
+            total += sum(stems[x] for x in {w[:n] for w in words} & stems.keys())
         return float(sum(1 / (1 + np.exp(min(t - total, 500))) for t in self.thresholds))
 
+    @cached_property
+    def _stems(self) -> dict[int, dict[str, float]]:
+        """Weights of word beginnings, by length."""
+        return {n: {x[:n]: w for x, w in self.weights.items() if len(x) == n + 1 and x[n] == "*"} for n in _STEMS}
+
 
 def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, weights: np.ndarray, n_features: int, n_grades: int, *, ridge: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and thresholds that make the grades likeliest (Adam on all rows).
