@@ -26,10 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
+from logweave.session import materialize
+
 TRIGGER = 32
 #: Bytes hashed at once; small enough for the processor's cache.
 _BLOCK = 1 << 17
-#: Distinct phrases of one trigger that are compared in one task (about 8 MB).
+#: Phrases of one trigger that may be compared in one task (8 MB at most).
 MOST_PHRASES = 20_000
 
 _M = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -163,12 +165,18 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
                 yield pa.RecordBatch.from_pydict({"_key": keys[row], "place": _pack(first, runs, at), "trigger": trigger, "phrase": phrase})
 
     parsed = rows.select("_key", "text").mapInArrow(parse, "_key long, place long, trigger long, phrase long")
-    dictionary = parsed.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min("_key").alias("example"))
-    triggers = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases"), F.sum("n").alias("all")).where("all > 1")
-    shared = dictionary.join(triggers, "trigger").select("trigger", "phrase", "n", "example", "phrases")
+    triggers = parsed.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("n > 1")
+    met = materialize(parsed.join(triggers, "trigger"), "repeated_triggers")
+    alike = met.where("low = high").select("_key", "place", "trigger", F.lit(True).alias("whole"), F.lit(False).alias("compare"), F.lit(False).alias("hot"))
+    # of phrases that occur again, one example goes to the dictionary
+    mixed = met.where("low <> high").select("_key", "place", "trigger", "phrase", (F.col("n") > most_phrases).alias("hot"))
+    dictionary = mixed.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("_key", "place")).alias("example"))
+    differing = mixed.join(dictionary, ["trigger", "phrase"]).select(
+        "_key", "place", "trigger", (F.col("n") > 1).alias("whole"),
+        ((F.col("example._key") == F.col("_key")) & (F.col("example.place") == F.col("place"))).alias("compare"), "hot",
+    )
     places = (
-        parsed.join(shared, ["trigger", "phrase"])
-        .select("_key", F.struct("place", "trigger", (F.col("n") > 1).alias("whole"), ((F.col("phrases") > 1) & ((F.col("n") == 1) | (F.col("example") == F.col("_key")))).alias("compare"), (F.col("phrases") > most_phrases).alias("hot")).alias("found"))
+        alike.unionByName(differing).select("_key", F.struct("place", "trigger", "whole", "compare", "hot").alias("found"))
         .groupBy("_key").agg(F.collect_list("found").alias("found"))
     )
 
