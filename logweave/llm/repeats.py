@@ -165,7 +165,8 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
                 yield pa.RecordBatch.from_pydict({"_key": keys[row], "place": _pack(first, runs, at), "trigger": trigger, "phrase": phrase})
 
     parsed = rows.select("_key", "text").mapInArrow(parse, "_key long, place long, trigger long, phrase long")
-    triggers = parsed.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("n > 1")
+    # written first, so that Spark can split the rows of a frequent trigger in the join
+    triggers = materialize(parsed.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("n > 1"), "triggers")
     met = materialize(parsed.join(triggers, "trigger"), "repeated_triggers")
     alike = met.where("low = high").select("_key", "place", "trigger", F.lit(True).alias("whole"), F.lit(False).alias("compare"), F.lit(False).alias("hot"))
     # of phrases that occur again, one example goes to the dictionary
