@@ -19,7 +19,7 @@ from logweave.plans import reports as R
 from logweave.session import new_work_dir
 from logweave.sinks.writer import stringify, write_report
 from logweave.sources.logs import log_lines, read_table
-from logweave.streaming.windowed import read_table_or_none, run_bounded
+from logweave.streaming.arrivals import finish, read_table_or_none
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +138,6 @@ def source_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             .start()
         )
 
-    run_bounded(spark, start)
+    finish(start())
     landed = read_table_or_none(spark, f"{work}/lines")
     return landed if landed is not None else spark.createDataFrame([], SOCKET_SCHEMA)

@@ -3,8 +3,8 @@
 The topic is read from Kafka in production (``kafka=`` options) or from
 captured copies of its records (parquet files matching
 ``<data_dir>/log_messages*.parquet``), which is how backfills and checks
-replay it. Captured replays run with ``availableNow`` and then close the
-windows left open at the end of the input.
+replay it. The jobs here run over all captured messages and end; for a live
+topic, give the same ``start_`` functions a Kafka stream and a trigger.
 
 Every job writes under a fresh folder of the session's checkpoint root: the
 streaming checkpoint (offsets, state) and the report tables.
@@ -12,35 +12,20 @@ streaming checkpoint (offsets, state) and the report tables.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from logweave.jobs.batch import boards_of, lookups_of, ranges_of
 from logweave.plans import reports as R
 from logweave.plans.reports import CountReport
 from logweave.session import new_work_dir
-from logweave.sources.messages import (
-    decode_messages,
-    deduplicate_stream,
-    read_topic_batch,
-    read_topic_stream,
-    topic_lines_batch,
-)
+from logweave.sources.messages import read_topic_stream
 from logweave.streaming import events as E
-from logweave.streaming.windowed import (
-    ARRIVAL_WINDOW,
-    close_open_windows,
-    read_window_report,
-    run_bounded,
-    start_window_reports,
-    window_summary,
-)
+from logweave.streaming.arrivals import finish
+from logweave.streaming.windowed import read_window_report, start_window_reports, window_summary
 
-# How long a replayed copy of a message can trail the original (arrival time).
-DEDUP_DELAY = "10 minutes"
 AVAILABLE_NOW = {"availableNow": True}
 
 SOCKET_SCHEMA = StructType(
@@ -60,53 +45,28 @@ def captured_socket(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/socket_lines*.parquet"
 
 
-def topic_line_stream(
-    spark: SparkSession,
-    path: str | None = None,
-    kafka: dict | None = None,
-    dedup_delay: str = DEDUP_DELAY,
-    max_files_per_trigger: int | None = None,
-    max_offsets_per_trigger: int | None = None,
-) -> DataFrame:
-    """Deduplicated, decoded topic lines as a stream, watermarked on ``msg_ts``.
-
-    The rate limits cap how much of a backlog one micro-batch takes, so a
-    restart after downtime catches up in steps instead of one huge batch.
-    """
-    src = read_topic_stream(
-        spark,
-        path=path,
-        kafka=kafka,
-        max_files_per_trigger=max_files_per_trigger,
-        max_offsets_per_trigger=max_offsets_per_trigger,
-    )
-    return decode_messages(deduplicate_stream(src, dedup_delay))
+def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured copy of the topic as a stream of messages."""
+    return read_topic_stream(spark, path=captured_topic(data_dir))
 
 
 def run_topic_window_reports(
     spark: SparkSession,
     reports: Mapping[str, CountReport],
-    captured_path: str,
+    captured_path: str | None,
     work_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    close: bool = True,
+    kafka: dict | None = None,
 ) -> str:
-    """Replay captured topic files through the windowed reports; return the output folder.
+    """Run the windowed reports over the topic until it ends; return the output folder.
 
-    With ``close`` the windows still open at the end of the available input
-    are finished too (into a closing batch that a later run replaces).
+    With ``kafka`` options (see ``sources.messages.kafka_options``) and a
+    repeating trigger it runs until it is stopped.
     """
-    out, ck = f"{work_dir}/out", f"{work_dir}/checkpoint"
-    lines = topic_line_stream(spark, captured_path, max_files_per_trigger=max_files_per_trigger)
-    run_bounded(
-        spark,
-        lambda: start_window_reports(lines, reports, out, ck, "msg_ts", ARRIVAL_WINDOW, trigger or AVAILABLE_NOW),
-        (lambda: close_open_windows(spark, lambda since: topic_lines_batch(spark, captured_path, since), reports, out))
-        if close
-        else None,
-    )
-    return out
+    messages = read_topic_stream(spark, captured_path, kafka, max_files_per_trigger)
+    finish(start_window_reports(messages, reports, work_dir, trigger=trigger or AVAILABLE_NOW))
+    return f"{work_dir}/out"
 
 
 def _single(spark: SparkSession, data_dir: str, name: str, report: CountReport) -> DataFrame:
@@ -196,66 +156,51 @@ def stream_enriched_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_summary(spark, out, list(reports))
 
 
-def _socket_batch(spark: SparkSession, path: str, since=None) -> DataFrame:
-    feed = spark.read.schema(SOCKET_SCHEMA).parquet(path)
-    return feed if since is None else feed.where(F.col("arrived_at") >= F.lit(since))
-
-
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words typed into the line feed, per 10-second window of arrival."""
     work = new_work_dir(spark, "stream_word_count")
-    out, ck = f"{work}/out", f"{work}/checkpoint"
-    path = captured_socket(data_dir)
+    feed = spark.readStream.schema(SOCKET_SCHEMA).parquet(captured_socket(data_dir))
+    return run_word_count(spark, feed, work)
+
+
+def run_word_count(spark: SparkSession, feed: DataFrame, work: str, trigger: dict | None = None) -> DataFrame:
     reports = {"stream_word_count": R.word_count()}
-    feed = spark.readStream.schema(SOCKET_SCHEMA).parquet(path).withWatermark("arrived_at", "1 minute")
-    run_bounded(
-        spark,
-        lambda: start_window_reports(feed, reports, out, ck, "arrived_at", ARRIVAL_WINDOW, AVAILABLE_NOW),
-        lambda: close_open_windows(spark, lambda since: _socket_batch(spark, path, since), reports, out, "arrived_at"),
-    )
-    return read_window_report(spark, out, "stream_word_count").select("window_start", "word", "num")
+    finish(start_window_reports(feed, reports, work, ["line_id"], "arrived_at", lambda new: new, trigger=trigger or AVAILABLE_NOW))
+    return read_window_report(spark, f"{work}/out", "stream_word_count").select("window_start", "word", "num")
 
 
-# --- event-time and hourly state ------------------------------------------------
+# --- written times, hours, sessions and totals ------------------------------------
 
 
-def decoded_topic_stream(spark: SparkSession, path: str | None = None, kafka: dict | None = None) -> DataFrame:
-    """Decoded topic messages as a stream, before deduplication."""
-    return decode_messages(read_topic_stream(spark, path=path, kafka=kafka))
+def _parts(spark: SparkSession, data_dir: str, name: str, parts_of: Callable, read: Callable) -> DataFrame:
+    work = new_work_dir(spark, name)
+    finish(E.start_parts(topic_messages(spark, data_dir), work, parts_of, AVAILABLE_NOW))
+    return read(spark, work)
 
 
 def event_time_page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "event_time_page_views_stream")
-    return E.run_event_time_page_views(spark, decoded_topic_stream(spark, captured_topic(data_dir)), work)
+    return _parts(spark, data_dir, "event_time_page_views_stream", E.event_time_page_views, E.read_event_time_page_views)
 
 
 def late_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "late_lines_stream")
-    lines = topic_line_stream(spark, captured_topic(data_dir))
-    return E.run_late_lines(spark, lines, work)
+    return _parts(spark, data_dir, "late_lines_stream", E.late_lines, E.read_late_lines)
 
 
 def approx_unique_visitors_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "approx_unique_visitors_hourly_stream")
-    lines = topic_line_stream(spark, captured_topic(data_dir))
-    return E.run_hourly_visitors(spark, lines, work)
+    return _parts(spark, data_dir, "approx_unique_visitors_hourly_stream", E.hourly_visitors, E.read_hourly_visitors)
 
 
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "visitor_sessions_stream")
-    path = captured_topic(data_dir)
-    bounded = decode_messages(read_topic_batch(spark, path))
-    return E.run_visitor_sessions(spark, decoded_topic_stream(spark, path), bounded, work)
+    return _parts(spark, data_dir, "visitor_sessions_stream", E.session_parts, E.read_visitor_sessions)
 
 
 def ingest_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest_log_messages")
-    src = read_topic_stream(spark, path=captured_topic(data_dir))
-    return E.run_ingest(spark, src, work, DEDUP_DELAY)
+    finish(E.start_ingest(topic_messages(spark, data_dir), work, AVAILABLE_NOW))
+    return E.read_ingested(spark, work)
 
 
 def page_views_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "page_views_daily_merge")
-    path = captured_topic(data_dir)
-    return E.run_daily_merge(spark, topic_line_stream(spark, path), topic_lines_batch(spark, path), work)
-
+    finish(E.start_daily_merge(topic_messages(spark, data_dir), work, AVAILABLE_NOW))
+    return E.read_daily_totals(spark, work)

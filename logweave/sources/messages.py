@@ -98,8 +98,8 @@ def decode_value(value: str = "msg_value"):
 def decode_messages(records: DataFrame) -> DataFrame:
     """Records with a value, decoded: ``topic .. msg_ts, key, line``.
 
-    Does not deduplicate; streams deduplicate with a watermark
-    (:func:`deduplicate_stream`), bounded reads with :func:`deduplicate_batch`.
+    Does not deduplicate; streams get new messages only (``streaming.arrivals``),
+    bounded reads use :func:`deduplicate_batch`.
     """
     return records.where(F.col("msg_value").isNotNull()).select(
         "topic",
@@ -116,15 +116,6 @@ def deduplicate_batch(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(MESSAGE_KEY)
 
 
-def deduplicate_stream(records: DataFrame, delay: str) -> DataFrame:
-    """Streaming dedup of replayed copies, keeping state for ``delay`` of arrival time.
-
-    Copies share their arrival time, so a watermark on ``msg_ts`` bounds the
-    state: a key is forgotten once no copy of it can still arrive on time.
-    """
-    return records.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def topic_lines_batch(spark: SparkSession, path: str, since=None) -> DataFrame:
     """Bounded, deduplicated, decoded topic lines (for backfills and checks).
 

@@ -1 +1 @@
-"""Structured Streaming jobs: windowed reports, changelogs, sessions, ingestion, merges."""
+"""Structured Streaming jobs: windowed reports, sessions, ingestion, daily totals."""

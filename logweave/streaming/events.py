@@ -1,48 +1,33 @@
-"""Stateful stream jobs over the log topic beyond fixed arrival windows.
-
-* Event-time page views: windows of the time written in the line, updated as
-  late lines arrive; lines more than two hours late are dropped explicitly,
-  and the watermark keeps window state until no on-time line can still come.
-* Arrival-hour counts (late lines, approximate distinct visitors): hourly
-  aggregates in update mode.
-* Visitor sessions: session windows per client, emitted once closed.
-* Ingestion: deduplicated messages landed once, null values quarantined.
-* Daily merge: per-window IP counts folded into a daily totals table.
-
-Aggregates that may be revised are written as a changelog (see
-``changelog``); those emitted once are written per batch with overwrite.
+"""Stream jobs over the log topic beyond fixed arrival windows.
+
+Each takes new messages only (see ``arrivals``) and writes what they add: counts, sketches of
+distinct visitors, parts of sessions, or the lines themselves. Reading a job's table adds the
+parts up. Whether a line is late follows from its own two times, so a line dated in the future
+doesn't touch others.
+
+The ``start_`` functions accept any stream of topic messages, live or captured, and a trigger; the
+``read_`` functions give the result so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions import columns as C
-from logweave.plans import reports as R
-from logweave.session import materialize
-from logweave.sources.messages import MESSAGE_KEY, deduplicate_stream, decode_value
-from logweave.streaming.changelog import latest_rows, start_changelog
-from logweave.streaming.windowed import (
-    CLOSING_BATCH,
-    last_closed_window,
-    read_table_or_none,
-    run_bounded,
-    window_key_counts,
-    write_window_batch,
-)
-
-AVAILABLE_NOW = {"availableNow": True}
+from logweave.sources.messages import MESSAGE_KEY, decode_messages, decode_value
+from logweave.streaming.arrivals import read_table_or_none, start_arrivals
 
 # A line is on time if it arrives at most this long after its written time.
 LATE_LIMIT = "2 hours"
-# State is kept for this much event time behind the newest line: the late
-# limit plus room for lines written slightly ahead of their arrival.
-EVENT_WATERMARK = "3 hours"
 EVENT_WINDOW = "10 minutes"
-# A session ends after more than 30 idle minutes: gaps of exactly 30 minutes
-# stay inside the session, so the window gap is one microsecond longer.
-SESSION_GAP = "30 minutes 1 microsecond"
+# A session ends after more than this many idle seconds.
+SESSION_IDLE = 1800
+# Size of the distinct-visitor sketches: a standard error of 0.8%.
+SKETCH_LOG_SIZE = 14
 
 
 def timed(lines: DataFrame) -> DataFrame:
@@ -55,37 +40,36 @@ def on_time(lines: DataFrame) -> DataFrame:
     return t.where(F.col("event_time").isNotNull() & (F.col("msg_ts") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_LIMIT}")))
 
 
-def on_time_unique(decoded: DataFrame) -> DataFrame:
-    """On-time lines, each message once.
+def start_parts(
+    messages: DataFrame, work: str, parts_of: Callable[[DataFrame], DataFrame], trigger: dict | None = None
+) -> StreamingQuery:
+    """Write ``parts_of(new lines)`` of every batch to ``work/out/batch_id=N``."""
 
-    Streams watermark on the written time (the one time column whose windows
-    they keep), and deduplicate replayed copies behind that same watermark:
-    copies carry the same line, hence the same written time.
-    """
-    t = on_time(decoded)
-    if t.isStreaming:
-        return t.withWatermark("event_time", EVENT_WATERMARK).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return t.dropDuplicates(MESSAGE_KEY)
+    def process(new: DataFrame, batch_id: int) -> None:
+        parts_of(decode_messages(new)).write.mode("overwrite").parquet(f"{work}/out/batch_id={batch_id}")
 
+    return start_arrivals(messages, MESSAGE_KEY, "msg_ts", work, process, trigger)
 
-# --- event-time page views -----------------------------------------------------
 
+def read_parts(spark: SparkSession, work: str, schema: str) -> DataFrame:
+    """All parts written so far; an empty table if there are none."""
+    parts = read_table_or_none(spark, f"{work}/out")
+    return spark.createDataFrame([], schema) if parts is None else parts.drop("batch_id")
 
-def event_time_page_views(decoded: DataFrame) -> DataFrame:
-    """``window_start, ip, num`` over 10-minute windows of written time.
 
-    ``decoded`` holds decoded topic messages, not yet deduplicated.
-    """
-    t = on_time_unique(decoded)
-    return t.groupBy(F.window("event_time", EVENT_WINDOW).alias("w"), C.client_ip("line").alias("ip")).agg(
+# --- event-time page views -----------------------------------------------------
+
+
+def event_time_page_views(lines: DataFrame) -> DataFrame:
+    """``window_start, ip, num`` over 10-minute windows of written time, for on-time lines."""
+    return on_time(lines).groupBy(F.window("event_time", EVENT_WINDOW).alias("w"), C.client_ip("line").alias("ip")).agg(
         F.count(F.lit(1)).alias("num")
     ).select(F.col("w.start").alias("window_start"), "ip", "num")
 
 
-def run_event_time_page_views(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
-    out = f"{work}/out"
-    run_bounded(spark, lambda: start_changelog(event_time_page_views(lines), out, f"{work}/checkpoint", AVAILABLE_NOW))
-    return latest_rows(spark, out, ["window_start", "ip"], "window_start timestamp, ip string, num bigint")
+def read_event_time_page_views(spark: SparkSession, work: str) -> DataFrame:
+    parts = read_parts(spark, work, "window_start timestamp, ip string, num bigint")
+    return parts.groupBy("window_start", "ip").agg(F.sum("num").alias("num"))
 
 
 # --- arrival-hour aggregates ---------------------------------------------------
@@ -103,99 +87,71 @@ def late_lines(lines: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("hour"), "on_time", "late", "untimed")
 
 
-def run_late_lines(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
-    out = f"{work}/out"
-    run_bounded(spark, lambda: start_changelog(late_lines(lines), out, f"{work}/checkpoint", AVAILABLE_NOW))
-    return latest_rows(spark, out, ["hour"], "hour timestamp, on_time bigint, late bigint, untimed bigint")
+def read_late_lines(spark: SparkSession, work: str) -> DataFrame:
+    parts = read_parts(spark, work, "hour timestamp, on_time bigint, late bigint, untimed bigint")
+    return parts.groupBy("hour").agg(*[F.sum(c).alias(c) for c in ("on_time", "late", "untimed")])
 
 
-def hourly_visitors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``hour, views, visitors``: exact lines and a HyperLogLog++ distinct-IP estimate."""
+def hourly_visitors(lines: DataFrame) -> DataFrame:
+    """``hour, views, sketch``: exact lines and a HyperLogLog sketch of distinct IPs."""
     return lines.groupBy(F.window("msg_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("views"), F.approx_count_distinct(C.client_ip("line"), rsd).alias("visitors")
-    ).select(F.col("w.start").alias("hour"), "views", "visitors")
+        F.count(F.lit(1)).alias("views"), F.hll_sketch_agg(C.client_ip("line"), SKETCH_LOG_SIZE).alias("sketch")
+    ).select(F.col("w.start").alias("hour"), "views", "sketch")
 
 
-def run_hourly_visitors(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
-    out = f"{work}/out"
-    run_bounded(spark, lambda: start_changelog(hourly_visitors(lines), out, f"{work}/checkpoint", AVAILABLE_NOW))
-    return latest_rows(spark, out, ["hour"], "hour timestamp, views bigint, visitors bigint")
+def read_hourly_visitors(spark: SparkSession, work: str) -> DataFrame:
+    parts = read_parts(spark, work, "hour timestamp, views bigint, sketch binary")
+    return parts.groupBy("hour").agg(
+        F.sum("views").alias("views"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors")
+    )
 
 
 # --- sessions ------------------------------------------------------------------
 
 
-def visitor_sessions(decoded: DataFrame) -> DataFrame:
-    """``ip, session_start, session_end, num`` for on-time lines with an IP.
+def session_parts(lines: DataFrame) -> DataFrame:
+    """``ip, session_start, session_end, num`` for on-time lines with an IP."""
+    t = on_time(lines).withColumn("ip", C.client_ip("line")).where(F.col("ip").isNotNull())
+    return join_sessions(t.groupBy("ip", "event_time").agg(F.count(F.lit(1)).alias("num")).select(
+        "ip", F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"), "num"))
 
-    ``decoded`` holds decoded topic messages, not yet deduplicated.
-    """
-    t = on_time_unique(decoded).withColumn("ip", C.client_ip("line")).where(F.col("ip").isNotNull())
-    return t.groupBy("ip", F.session_window("event_time", SESSION_GAP).alias("s")).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("num"),
-    ).select("ip", "session_start", "session_end", "num")
-
-
-def run_visitor_sessions(spark: SparkSession, lines: DataFrame, bounded: DataFrame, work: str) -> DataFrame:
-    """Sessions emitted once closed; sessions open at the end of a bounded input closed from it."""
-    out = f"{work}/out"
-
-    def close() -> None:
-        # Sessions the stream itself emitted are final; the previous closing
-        # output (if any) is replaced, since its sessions may have grown.
-        emitted = read_table_or_none(spark, out)
-        rest = visitor_sessions(bounded)
-        if emitted is not None:
-            by_stream = emitted.where(F.col("batch_id").cast("string") != CLOSING_BATCH)
-            rest = rest.join(by_stream.select("ip", "session_start"), ["ip", "session_start"], "left_anti")
-        rest.write.mode("overwrite").parquet(f"{out}/batch_id={CLOSING_BATCH}")
-
-    run_bounded(
-        spark,
-        lambda: start_changelog(visitor_sessions(lines), out, f"{work}/checkpoint", AVAILABLE_NOW, output_mode="append"),
-        close,
+
+def join_sessions(parts: DataFrame) -> DataFrame:
+    """Unite an address's parts that are at most 30 minutes apart."""
+    order = Window.partitionBy("ip").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = before.isNull() | (F.col("session_start").cast("double") - before.cast("double") > SESSION_IDLE)
+    return (
+        parts.withColumn("_starts", starts.cast("int")).withColumn("_session", F.sum("_starts").over(order))
+        .groupBy("ip", "_session").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("num").alias("num"))
+        .drop("_session")
     )
-    return spark.read.parquet(out).drop("batch_id")
+
+
+def read_visitor_sessions(spark: SparkSession, work: str) -> DataFrame:
+    return join_sessions(read_parts(spark, work, "ip string, session_start timestamp, session_end timestamp, num bigint"))
 
 
 # --- ingestion -----------------------------------------------------------------
 
 
-def run_ingest(spark: SparkSession, records: DataFrame, work: str, dedup_delay: str) -> DataFrame:
+def start_ingest(messages: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
     """Land each message once (decoded); quarantine messages without a value."""
-    landing, quarantine = f"{work}/landing", f"{work}/quarantine"
-    deduped = deduplicate_stream(records, dedup_delay)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            # Each batch's folder is split by UTC day of arrival, so readers of
-            # a day range prune the other days' files.
-            batch.where(F.col("msg_value").isNotNull()).select(
-                "topic", "kafka_partition", "msg_offset", "msg_ts",
-                decode_value("msg_key").alias("key"), decode_value("msg_value").alias("line"),
-                C.utc_date("msg_ts").alias("msg_day"),
-            ).write.mode("overwrite").partitionBy("msg_day").parquet(f"{landing}/batch_id={batch_id}")
-            batch.where(F.col("msg_value").isNull()).select(
-                "topic", "kafka_partition", "msg_offset", "msg_ts", decode_value("msg_key").alias("key")
-            ).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    def start():
-        return (
-            deduped.writeStream.foreachBatch(process)
-            .option("checkpointLocation", f"{work}/checkpoint")
-            .trigger(**AVAILABLE_NOW)
-            .start()
+
+    def process(new: DataFrame, batch_id: int) -> None:
+        # Split by UTC day of arrival, so readers of a day range prune the other days' files.
+        decode_messages(new).withColumn("msg_day", C.utc_date("msg_ts")).write.mode("overwrite").partitionBy("msg_day").parquet(
+            f"{work}/landing/batch_id={batch_id}"
         )
+        new.where(F.col("msg_value").isNull()).select(*MESSAGE_KEY, "msg_ts", decode_value("msg_key").alias("key")).write.mode(
+            "overwrite"
+        ).parquet(f"{work}/quarantine/batch_id={batch_id}")
+
+    return start_arrivals(messages, MESSAGE_KEY, "msg_ts", work, process, trigger)
 
-    run_bounded(spark, start)
-    landed = read_table_or_none(spark, landing)
+
+def read_ingested(spark: SparkSession, work: str) -> DataFrame:
+    landed = read_table_or_none(spark, f"{work}/landing")
     if landed is None:
         return spark.createDataFrame(
             [], "topic string, kafka_partition int, msg_offset bigint, msg_ts timestamp, key string, line string"
@@ -206,85 +162,31 @@ def run_ingest(spark: SparkSession, records: DataFrame, work: str, dedup_delay:
 # --- daily merge -----------------------------------------------------------------
 
 
-def merge_windows_into_daily(spark: SparkSession, window_rows: DataFrame, daily: str, merged_log: str, tag) -> None:
-    """Add per-window IP counts into the daily totals, each window at most once.
+def start_daily_merge(messages: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add each batch's lines per IP to the totals of the days that it touches.
 
-    Windows arrive in time order, so every day partition stores the newest
-    window it has merged (``merged_through``) together with its totals, in the
-    same write. A replayed window is not newer than that mark and is skipped.
+    The new totals of a day are written beside the old ones and count from the moment they are
+    complete, so a stop at any point loses nothing, and a retried batch starts from the totals
+    before it.
     """
-    inc = window_rows.select(C.utc_date("window_start").alias("day"), "window_start", "ip", "num")
-    existing = read_table_or_none(spark, daily)
-    if existing is not None:
-        days = inc.select("day").distinct()
-        existing = existing.join(days, "day", "left_semi")
-        marks = existing.groupBy("day").agg(F.max("merged_through").alias("_mark"))
-        inc = inc.join(marks, "day", "left").where(
-            F.col("_mark").isNull() | (F.col("window_start") > F.col("_mark"))
-        ).drop("_mark")
-    inc = materialize(inc, "daily_merge_increments")
-    inc.select("day", "window_start").distinct().write.mode("overwrite").parquet(f"{merged_log}/batch_id={tag}")
-    added = inc.select("day", "ip", "num", F.col("window_start").alias("merged_through"))
-    parts = added if existing is None else existing.select("day", "ip", "num", "merged_through").unionByName(added)
-    totals = parts.groupBy("day", "ip").agg(F.sum("num").alias("num")).join(
-        parts.groupBy("day").agg(F.max("merged_through").alias("merged_through")), "day"
-    )
-    totals = materialize(totals, "daily_merge_totals")
-    (
-        totals.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(daily)
-    )
 
+    def process(new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        added = decode_messages(new).groupBy(C.utc_date("msg_ts").alias("day"), C.client_ip("line").alias("ip")).agg(F.count(F.lit(1)).alias("num"))
+        before = read_daily_totals(spark, work, batch_id)
+        days = [r[0] for r in new.where(F.col("msg_value").isNotNull()).select(C.utc_date("msg_ts")).distinct().collect()]
+        total = added.unionByName(before.where(F.col("day").isin(days))).groupBy("day", "ip").agg(F.sum("num").alias("num"))
+        total.write.mode("overwrite").partitionBy("day").parquet(f"{work}/daily/batch_id={batch_id}")
 
-def run_daily_merge(spark: SparkSession, lines: DataFrame, bounded: DataFrame, work: str) -> DataFrame:
-    """Per-window IP counts merged into ``day, ip, num`` as windows close.
+    return start_arrivals(messages, MESSAGE_KEY, "msg_ts", work, process, trigger)
 
-    Windows the stream closes are merged into the daily table. Windows still
-    open when a bounded input ends are written as a closing batch and added
-    when the table is read, not merged: if the job resumes and those windows
-    grow, the stream merges their complete counts later and the closing batch
-    is replaced.
-    """
-    windows_out, daily, merged = f"{work}/windows", f"{work}/daily", f"{work}/merged_windows"
-    name = "page_views_by_ip_stream"
-    reports = {name: R.page_views_by_ip()}
-
-    def merge_batch(counts: DataFrame, tag) -> None:
-        write_window_batch(counts, reports, windows_out, tag, skip_empty=False)
-        rows = read_table_or_none(spark, f"{windows_out}/{name}/batch_id={tag}")
-        if rows is not None:
-            merge_windows_into_daily(spark, rows, daily, merged, tag)
-
-    def start():
-        counts = window_key_counts(lines, reports, "msg_ts")
-        return (
-            counts.writeStream.outputMode("append")
-            .foreachBatch(lambda df, bid: merge_batch(df, bid) if not df.isEmpty() else None)
-            .option("checkpointLocation", f"{work}/checkpoint")
-            .trigger(**AVAILABLE_NOW)
-            .start()
-        )
 
-    def close() -> None:
-        last = last_closed_window(spark, windows_out)
-        counts = window_key_counts(bounded, reports, "msg_ts")
-        if last is not None:
-            counts = counts.where(F.col("window.start") > F.lit(last))
-        write_window_batch(counts, reports, windows_out, CLOSING_BATCH, skip_empty=False)
-
-    run_bounded(spark, start, close)
-    parts = []
-    merged_days = read_table_or_none(spark, daily)
-    if merged_days is not None:
-        parts.append(merged_days.select(F.col("day").cast("date").alias("day"), "ip", "num"))
-    still_open = read_table_or_none(spark, f"{windows_out}/{name}/batch_id={CLOSING_BATCH}")
-    if still_open is not None:
-        parts.append(still_open.select(C.utc_date("window_start").alias("day"), "ip", "num"))
-    if not parts:
+def read_daily_totals(spark: SparkSession, work: str, before_batch: int | None = None) -> DataFrame:
+    """``day, ip, num``: of each day, the totals of the newest batch that touched it."""
+    rows = read_table_or_none(spark, f"{work}/daily")
+    if rows is None:
         return spark.createDataFrame([], "day date, ip string, num bigint")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("day", "ip").agg(F.sum("num").alias("num"))
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < before_batch)
+    newest = rows.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["day", "batch_id"], "left_semi").select(F.col("day").cast("date").alias("day"), "ip", "num")

@@ -1,25 +1,15 @@
 """Per-window reports over a stream of log lines.
 
-Lines fall into fixed windows of a time column (arrival time for topic
-messages). Every report counts lines per key and then finishes on the counts
-(see ``plans.reports``), so the stream does exactly that:
-
-* one streaming aggregation counts the keys of *all* requested reports per
-  window, using grouping sets so each report keeps state only for its own
-  keys, and the source is read and deduplicated once;
-* the aggregation runs in append mode behind a watermark, so each window is
-  emitted exactly once, complete, after no more lines can arrive for it;
-* ``foreachBatch`` finishes each report for the emitted windows (top-k,
-  shares, lookups) and overwrites the folder ``batch_id=N`` of the report's
-  table, so a retried batch replaces its rows instead of adding to them.
-
-A bounded input (a captured copy of the topic being replayed) ends with
-windows still open, because the watermark never passes them. For that case
-``close_open_windows`` finishes the windows the stream has not emitted from a
-batch read of the same input, into a closing batch. If the job resumes on
-more input, the stream still holds those windows, emits them complete once
-the watermark passes, and the next close replaces the closing batch, so no
-window is written twice.
+Lines fall into fixed windows of a time column (arrival time for topic messages). Every report
+counts lines per key and then finishes on the counts (see ``plans.reports``), so for each batch
+of new messages the stream
+
+* counts the keys of *all* requested reports per window in one aggregation, using grouping sets,
+  and stores these counts by batch and day;
+* adds up the stored counts of the windows that the batch touches, and finishes each report for
+  them (top-k, shares, lookups);
+* writes the finished rows to the folder ``batch_id=N`` of the report's table. A window's rows are
+  those of the newest batch that touched it; a retried batch replaces its rows.
 """
 
 from __future__ import annotations
@@ -29,14 +19,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from logweave.plans.reports import CountReport
 from logweave.sinks.writer import write_reports_together
+from logweave.sources.messages import MESSAGE_KEY, decode_messages
+from logweave.streaming.arrivals import DAY, day_of, start_arrivals, touched_days, written_before
 
 ARRIVAL_WINDOW = "10 seconds"
 WINDOWS_TABLE = "_windows"
-CLOSING_BATCH = "final"
 
 
 def _key_alias(report: str, key: str) -> str:
@@ -117,79 +107,49 @@ def write_window_batch(
 
 
 def start_window_reports(
-    lines: DataFrame,
+    messages: DataFrame,
     reports: Mapping[str, CountReport],
-    out_dir: str,
-    checkpoint_dir: str,
+    work_dir: str,
+    key: Sequence[str] = tuple(MESSAGE_KEY),
     time_col: str = "msg_ts",
+    lines_of: Callable[[DataFrame], DataFrame] = decode_messages,
     window: str = ARRIVAL_WINDOW,
     trigger: dict | None = None,
-    query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the streaming query that writes each report per closed window.
-
-    ``lines`` must carry a watermark on ``time_col``. ``trigger`` is passed
-    to ``DataStreamWriter.trigger`` (default: every 10 seconds of processing).
-    """
-    counts = window_key_counts(lines, reports, time_col, window)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_window_batch(batch, reports, out_dir, batch_id)
-
-    writer = (
-        counts.writeStream.outputMode("append")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**(trigger or {"processingTime": ARRIVAL_WINDOW}))
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start()
-
-
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
+    """Start the query that keeps each report's table in ``work_dir/out`` up to date.
 
-def last_closed_window(spark: SparkSession, out_dir: str):
-    """Start of the newest window the stream has emitted, or None."""
-    done = read_table_or_none(spark, f"{out_dir}/{WINDOWS_TABLE}")
-    if done is None:
-        return None
-    return done.where(F.col("batch_id").cast("string") != CLOSING_BATCH).agg(F.max("window_start")).first()[0]
-
-
-def close_open_windows(
-    spark: SparkSession,
-    bounded_lines: Callable[[object], DataFrame],
-    reports: Mapping[str, CountReport],
-    out_dir: str,
-    time_col: str = "msg_ts",
-    window: str = ARRIVAL_WINDOW,
-) -> None:
-    """Finish, from a complete bounded input, the windows the stream left open.
-
-    Windows close in time order, so the open ones are exactly those after the
-    newest emitted window. ``bounded_lines(since)`` must return the input's
-    lines with ``time_col >= since`` (all lines when ``since`` is None), so
-    the filter can reach the scan.
+    ``messages`` may come from Kafka or from captured files; ``lines_of`` turns
+    new messages into lines. ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (default: every 10 seconds).
     """
-    last = last_closed_window(spark, out_dir)
-    since = None
-    if last is not None:
-        since = spark.range(1).select((F.lit(last) + F.expr(f"INTERVAL {window}")).alias("t")).first()[0]
-    counts = window_key_counts(bounded_lines(since), reports, time_col, window)
-    if last is not None:
-        counts = counts.where(F.col("window.start") > F.lit(last))
-    write_window_batch(counts, reports, out_dir, CLOSING_BATCH, skip_empty=False)
+    stored, out = f"{work_dir}/counts", f"{work_dir}/out"
+
+    def process(new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        counts = window_key_counts(lines_of(new), reports, time_col, window).withColumn("_start", F.col("window.start"))
+        counts = counts.withColumn(DAY, day_of("_start")).drop("_start").persist()
+        try:
+            days = touched_days(counts)
+            if not days:
+                return
+            before = written_before(spark, stored, batch_id, days)
+            total = counts.drop(DAY)
+            if before is not None:
+                touched = F.broadcast(counts.select("window").distinct()) if len(days) <= 100 else counts.select("window").distinct()
+                parts = total.unionByName(before.join(touched, "window", "left_semi").select(*total.columns))
+                total = parts.groupBy(*[c for c in total.columns if c != "num"]).agg(F.sum("num").alias("num"))
+            write_window_batch(total, reports, out, batch_id)
+            counts.write.mode("overwrite").partitionBy(DAY).parquet(f"{stored}/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
+
+    return start_arrivals(messages, key, time_col, work_dir, process, trigger)
 
 
 def read_window_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The rows of one report written by the windowed stream."""
-    return spark.read.parquet(f"{out_dir}/{name}").drop("batch_id")
+    """The current rows of one report written by the windowed stream."""
+    newest = spark.read.parquet(f"{out_dir}/{WINDOWS_TABLE}").groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{out_dir}/{name}").join(newest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
 
 
 def window_summary(spark: SparkSession, out_dir: str, names: Sequence[str]) -> DataFrame:
@@ -206,17 +166,3 @@ def window_summary(spark: SparkSession, out_dir: str, names: Sequence[str]) -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def run_bounded(
-    spark: SparkSession,
-    start: Callable[[], StreamingQuery],
-    close: Callable[[], None] | None = None,
-) -> None:
-    """Run a query over everything available, wait for it, then close windows."""
-    query = start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    if close is not None:
-        close()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.jobs import streams as S
 from logweave.plans import reports as R
-from logweave.session import new_work_dir
-from logweave.sources.messages import decode_messages, read_topic_batch, topic_lines_batch
+from logweave.jobs.streams import AVAILABLE_NOW
+from logweave.sources.messages import read_topic_stream, topic_lines_batch
 from logweave.streaming import events as E
+from logweave.streaming.arrivals import finish
 from logweave.streaming.windowed import ARRIVAL_WINDOW
 from tests.compare import spark_rows
+from tests.test_streams import feed_by_partition
 
 
 def _same(a, b):
@@ -23,7 +27,7 @@ def _same(a, b):
 
 
 def _decoded(spark, data_dir):
-    return decode_messages(read_topic_batch(spark, S.captured_topic(data_dir)))
+    return topic_lines_batch(spark, S.captured_topic(data_dir))
 
 
 def test_event_time_page_views(spark, odd):
@@ -54,7 +58,7 @@ def test_hourly_visitors_within_five_percent(spark, sf001):
 
 def test_sessions_match_brute_force(spark, odd):
     got = sorted(tuple(r) for r in S.visitor_sessions_stream(spark, odd).collect())
-    timed = E.on_time_unique(_decoded(spark, odd)).select(
+    timed = E.on_time(_decoded(spark, odd)).select(
         F.regexp_extract("line", r"(?:\d{1,3}\.){3}\d{1,3}", 0).alias("ip"), "event_time"
     ).where(F.col("ip") != "")
     per_ip: dict[str, list] = {}
@@ -91,100 +95,73 @@ def test_daily_merge_equals_window_sums(spark, odd):
     assert _same(got, want) > 0
 
 
-def test_daily_merge_skips_replayed_windows(spark, odd):
-    work = new_work_dir(spark, "merge-replay")
-    # Window counts made up for the test.
-    rows = spark.createDataFrame(
-        [("2026-11-02 10:00:00", "1.2.3.4", 3), ("2026-11-02 10:00:10", None, 2)],
-        "window_start string, ip string, num bigint",
-    ).withColumn("window_start", F.to_timestamp("window_start"))
-    E.merge_windows_into_daily(spark, rows, f"{work}/daily", f"{work}/merged", 0)
-    E.merge_windows_into_daily(spark, rows, f"{work}/daily", f"{work}/merged", 0)
-    later = spark.createDataFrame([("2026-11-02 10:00:20", "1.2.3.4", 1)], "window_start string, ip string, num bigint")
-    E.merge_windows_into_daily(spark, later.withColumn("window_start", F.to_timestamp("window_start")), f"{work}/daily", f"{work}/merged", 1)
-    got = {r["ip"]: r["num"] for r in spark.read.parquet(f"{work}/daily").collect()}
-    assert got == {"1.2.3.4": 4, None: 2}
+JOBS = {
+    "event_time": (E.event_time_page_views, E.read_event_time_page_views, S.event_time_page_views_stream),
+    "late_lines": (E.late_lines, E.read_late_lines, S.late_lines_stream),
+    "hourly_visitors": (E.hourly_visitors, E.read_hourly_visitors, S.approx_unique_visitors_hourly_stream),
+    "sessions": (E.session_parts, E.read_visitor_sessions, S.visitor_sessions_stream),
+}
 
 
-def test_event_time_stream_cut_and_restarted(spark, sf001, scratch_dir):
-    """Files arriving in three parts, with a stop between them, give the one-shot table."""
-    import os
-
-    from logweave.jobs.streams import decoded_topic_stream
-
-    records = spark.read.parquet(os.path.join(sf001, "log_messages.parquet")).withColumn("_t", F.col("msg_ts").cast("double"))
-    qs = records.approxQuantile("_t", [1 / 3, 2 / 3], 0.0)
-    edges = [float("-inf"), *qs, float("inf")]
-    feed = os.path.join(scratch_dir, "feed")
-    work = os.path.join(scratch_dir, "work")
-    got = None
-    for i in range(3):
-        part = records.where((F.col("_t") > edges[i]) & (F.col("_t") <= edges[i + 1])).drop("_t")
-        part.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
-        got = E.run_event_time_page_views(spark, decoded_topic_stream(spark, os.path.join(feed, "part*")), work)
-    assert _same(got, E.event_time_page_views(_decoded(spark, sf001))) > 0
-
-
-def test_ingest_cut_and_restarted_lands_each_message_once(spark, odd, scratch_dir):
-    """Three arriving files with a stop after each: every message lands once."""
-    import os
-
-    from logweave.sources.messages import read_topic_stream
-
-    records = spark.read.parquet(os.path.join(odd, "log_messages.parquet")).withColumn("_t", F.col("msg_ts").cast("double"))
-    qs = records.approxQuantile("_t", [1 / 3, 2 / 3], 0.0)
-    edges = [float("-inf"), *qs, float("inf")]
-    feed = os.path.join(scratch_dir, "feed")
-    work = os.path.join(scratch_dir, "work")
-    got = None
-    for i in range(3):
-        part = records.where((F.col("_t") > edges[i]) & (F.col("_t") <= edges[i + 1])).drop("_t")
-        part.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
-        got = E.run_ingest(spark, read_topic_stream(spark, path=os.path.join(feed, "part*")), work, "10 minutes")
-    want = topic_lines_batch(spark, S.captured_topic(odd))
-    assert _same(got.select(*want.columns), want) > 0
-
-
-def _arrive_in_parts(spark, data_dir, feed, parts=3):
-    """Write the captured topic as files arriving in ``parts`` arrival-time slices."""
-    import os
-
-    records = spark.read.parquet(os.path.join(data_dir, "log_messages.parquet")).withColumn(
-        "_t", F.col("msg_ts").cast("double")
-    )
-    qs = records.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
-    edges = [float("-inf"), *qs, float("inf")]
-    for i in range(parts):
-        part = records.where((F.col("_t") > edges[i]) & (F.col("_t") <= edges[i + 1])).drop("_t")
-        part.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
-        yield os.path.join(feed, "part*")
-
-
-def test_daily_merge_cut_and_restarted(spark, odd, scratch_dir):
-    import os
-
-    from logweave.jobs.streams import topic_line_stream
-
-    work = os.path.join(scratch_dir, "work")
-    got = None
-    for path in _arrive_in_parts(spark, odd, os.path.join(scratch_dir, "feed")):
-        got = E.run_daily_merge(spark, topic_line_stream(spark, path), topic_lines_batch(spark, path), work)
-    lines = topic_lines_batch(spark, S.captured_topic(odd)).withColumn(
-        "window_start", F.window("msg_ts", ARRIVAL_WINDOW).start
-    )
-    per_window = R.page_views_by_ip().run(lines, by=["window_start"])
-    want = per_window.groupBy(F.to_date("window_start").alias("day"), "ip").agg(F.sum("num").alias("num"))
-    assert _same(got, want) > 0
-
-
-def test_sessions_cut_and_restarted(spark, odd, scratch_dir):
-    import os
-
-    from logweave.jobs.streams import decoded_topic_stream
-
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_cut_by_partition_with_a_restart_equals_one_run(spark, sf0001, scratch_dir, name):
+    parts_of, read, job = JOBS[name]
+    records = spark.read.parquet(os.path.join(sf0001, "log_messages.parquet"))
     work = os.path.join(scratch_dir, "work")
-    got = None
-    for path in _arrive_in_parts(spark, odd, os.path.join(scratch_dir, "feed")):
-        bounded = decode_messages(read_topic_batch(spark, path))
-        got = E.run_visitor_sessions(spark, decoded_topic_stream(spark, path), bounded, work)
-    assert _same(got, E.visitor_sessions(_decoded(spark, odd))) > 0
+    for feed in feed_by_partition(records, os.path.join(scratch_dir, "feed")):
+        finish(E.start_parts(read_topic_stream(spark, feed, max_files_per_trigger=1), work, parts_of, AVAILABLE_NOW))
+    assert _same(read(spark, work), job(spark, sf0001)) > 0
+
+
+def test_landing_and_daily_totals_cut_by_partition_with_a_restart(spark, sf0001, scratch_dir):
+    records = spark.read.parquet(os.path.join(sf0001, "log_messages.parquet"))
+    landing, daily = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "daily")
+    for feed in feed_by_partition(records, os.path.join(scratch_dir, "feed")):
+        for start, work in ((E.start_ingest, landing), (E.start_daily_merge, daily)):
+            finish(start(read_topic_stream(spark, feed, max_files_per_trigger=1), work, AVAILABLE_NOW))
+    want = topic_lines_batch(spark, S.captured_topic(sf0001))
+    assert _same(E.read_ingested(spark, landing).select(*want.columns), want) > 0
+    assert _same(E.read_daily_totals(spark, daily), S.page_views_daily_merge(spark, sf0001)) > 0
+
+
+def _messages(spark, path, rows):
+    """Topic messages made up for the test: offset, arrival and line."""
+    spark.createDataFrame(rows, "msg_offset long, at string, line string").select(
+        F.lit("weblog").alias("topic"), F.lit(0).alias("kafka_partition"), "msg_offset", F.lit(None).cast("binary").alias("msg_key"),
+        F.col("line").cast("binary").alias("msg_value"), F.to_timestamp("at").alias("msg_ts"),
+    ).coalesce(1).write.parquet(path)
+
+
+def test_a_line_dated_in_the_future_costs_no_others(spark, scratch_dir):
+    line = "{} GET /x 10.0.0.1"
+    _messages(spark, f"{scratch_dir}/feed/part0", [(0, "2026-11-02 10:00:00", line.format("2036-01-01 00:00:00"))])
+    _messages(spark, f"{scratch_dir}/feed/part1", [(i, f"2026-11-02 10:0{i}:00", line.format(f"2026-11-02 10:0{i}:00")) for i in (1, 2)])
+    _messages(spark, f"{scratch_dir}/feed/part2", [(i, f"2026-11-02 10:0{i}:00", line.format(f"2026-11-02 10:0{i}:00")) for i in (3, 4)])
+    messages = read_topic_stream(spark, f"{scratch_dir}/feed/part*", max_files_per_trigger=1)
+    for parts_of, read, rows in ((E.event_time_page_views, E.read_event_time_page_views, 2), (E.session_parts, E.read_visitor_sessions, 2)):
+        work = f"{scratch_dir}/{parts_of.__name__}"
+        finish(E.start_parts(messages, work, parts_of, AVAILABLE_NOW))
+        got = [r["num"] for r in read(spark, work).collect()]
+        assert sum(got) == 5 and len(got) == rows
+
+
+def test_daily_totals_survive_a_stop_while_they_are_written(spark, scratch_dir, monkeypatch):
+    """The second batch fails after its totals are written; the restart counts it once."""
+    _messages(spark, f"{scratch_dir}/feed/part0", [(0, "2026-11-02 10:00:00", "a 10.0.0.1")])
+    work = f"{scratch_dir}/work"
+    finish(E.start_daily_merge(read_topic_stream(spark, f"{scratch_dir}/feed/part*"), work, AVAILABLE_NOW))
+    _messages(spark, f"{scratch_dir}/feed/part1", [(1, "2026-11-02 11:00:00", "b 10.0.0.1")])
+    real = E.start_arrivals
+
+    def failing(messages, key, time, work, process, trigger):
+        def stop(new, batch_id):
+            process(new, batch_id)
+            raise RuntimeError("stopped for the test")
+        return real(messages, key, time, work, stop, trigger)
+
+    with monkeypatch.context() as m:
+        m.setattr(E, "start_arrivals", failing)
+        with pytest.raises(Exception, match="stopped for the test"):
+            finish(E.start_daily_merge(read_topic_stream(spark, f"{scratch_dir}/feed/part*"), work, AVAILABLE_NOW))
+    finish(E.start_daily_merge(read_topic_stream(spark, f"{scratch_dir}/feed/part*"), work, AVAILABLE_NOW))
+    assert [r["num"] for r in E.read_daily_totals(spark, work).collect()] == [2]

@@ -67,41 +67,39 @@ def test_stream_matches_batch_per_window(spark, odd, name):
     assert n > 0
 
 
-def _split_topic(spark, data_dir, target, parts=3):
-    """Write the captured topic as ``parts`` files in arrival order."""
-    records = spark.read.parquet(os.path.join(data_dir, "log_messages.parquet"))
-    ordered = records.withColumn("_t", F.col("msg_ts").cast("double"))
-    qs = ordered.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
-    edges = [float("-inf"), *qs, float("inf")]
-    paths = []
-    for i in range(parts):
-        chunk = ordered.where((F.col("_t") > edges[i]) & (F.col("_t") <= edges[i + 1])).drop("_t")
-        path = os.path.join(target, f"part{i}")
-        chunk.coalesce(1).write.parquet(path)
-        paths.append(path)
-    return paths
-
-
-def test_cut_stopped_and_resumed_stream_equals_one_run(spark, sf001, scratch_dir):
-    reports = {"page_views_by_ip_stream": R.page_views_by_ip(), "suspicious_ips_stream": R.suspicious_ips(10)}
-    parts = _split_topic(spark, sf001, os.path.join(scratch_dir, "split"))
-    feed = os.path.join(scratch_dir, "feed")
-    os.makedirs(feed)
-    work = os.path.join(scratch_dir, "work")
-    # First run sees two files, one per micro-batch, and stops without closing.
-    for p in parts[:2]:
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), os.path.join(feed, os.path.basename(p) + "-" + f))
-    S.run_topic_window_reports(spark, reports, feed, work, max_files_per_trigger=1, close=False)
-    # The job resumes from its checkpoint once the last file lands.
-    for f in os.listdir(parts[2]):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(parts[2], f), os.path.join(feed, "part2-" + f))
-    out = S.run_topic_window_reports(spark, reports, feed, work, max_files_per_trigger=1)
+def feed_by_partition(records, feed):
+    """Files in the order of topic partitions, not of time; yields after the second and the last."""
+    keys = sorted(tuple(r) for r in records.select("topic", "kafka_partition").distinct().collect())
+    assert len(keys) >= 4
+    for i, (topic, partition) in enumerate(keys):
+        records.where((F.col("topic") == topic) & (F.col("kafka_partition") == partition)).coalesce(1).write.parquet(os.path.join(feed, f"part{i:02}"))
+        if i == 1 or i == len(keys) - 1:
+            yield os.path.join(feed, "part*")
+
+
+def test_topic_cut_by_partition_with_a_restart_equals_one_run(spark, sf0001, scratch_dir):
+    reports = {
+        "page_views_by_ip_stream": R.page_views_by_ip(), "suspicious_ips_stream": R.suspicious_ips(10),
+        "direct_vs_referred_stream": R.direct_vs_referred(), "search_usage_stream": R.search_usage(),
+    }
+    records = spark.read.parquet(os.path.join(sf0001, "log_messages.parquet"))
+    out = None
+    for feed in feed_by_partition(records, os.path.join(scratch_dir, "feed")):
+        out = S.run_topic_window_reports(spark, reports, feed, os.path.join(scratch_dir, "work"), max_files_per_trigger=1)
     for name, rep in reports.items():
         got = read_window_report(spark, out, name).select("window_start", *rep.columns)
-        assert _same(got, _batch_per_window(spark, sf001, rep)) > 0
+        assert _same(got, _batch_per_window(spark, sf0001, rep)) > 0
+
+
+def test_words_cut_out_of_order_equal_one_run(spark, sf0001, scratch_dir):
+    feed = os.path.join(scratch_dir, "feed")
+    lines = spark.read.parquet(os.path.join(sf0001, "socket_lines.parquet"))
+    for i in (2, 0, 3, 1):
+        lines.where(F.col("line_id") % 4 == i).coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+    stream = spark.readStream.schema(S.SOCKET_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(feed, "part*"))
+    got = S.run_word_count(spark, stream, os.path.join(scratch_dir, "work"))
+    want = R.word_count().run(lines.withColumn("window_start", F.window("arrived_at", ARRIVAL_WINDOW).start), by=["window_start"])
+    assert _same(got, want.select("window_start", "word", "num")) > 0
 
 
 def test_retried_batch_replaces_its_rows(spark, odd, scratch_dir):
@@ -129,21 +127,3 @@ def test_word_count_stream_matches_batch_per_window(spark, odd):
     )
     want = R.word_count().run(feed, by=["window_start"]).select("window_start", "word", "num")
     assert _same(got, want) > 0
-
-
-def test_closing_after_every_arrival_equals_one_run(spark, odd, scratch_dir):
-    """Each run ends by closing open windows; later runs replace that closing batch."""
-    reports = {"top_articles_stream": R.top_articles(), "page_views_by_ip_stream": R.page_views_by_ip()}
-    parts = _split_topic(spark, odd, os.path.join(scratch_dir, "split"))
-    feed = os.path.join(scratch_dir, "feed")
-    os.makedirs(feed)
-    work = os.path.join(scratch_dir, "work")
-    out = None
-    for p in parts:
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), os.path.join(feed, os.path.basename(p) + "-" + f))
-        out = S.run_topic_window_reports(spark, reports, feed, work)
-    for name, rep in reports.items():
-        got = read_window_report(spark, out, name).select("window_start", *rep.columns)
-        assert _same(got, _batch_per_window(spark, odd, rep)) > 0
