@@ -63,7 +63,7 @@ class ToxicityModel:
         return {n: {x[:n]: w for x, w in self.weights.items() if len(x) == n + 1 and x[n] == "*"} for n in _STEMS}
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, weights: np.ndarray, n_features: int, n_grades: int, *, ridge: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, weights: np.ndarray, n_features: int, n_grades: int, *, ridge: float = 1e-5, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and thresholds that make the grades likeliest (Adam on all rows).
 
     `rows` holds the feature numbers of each text, `weights` how much each text counts.
@@ -128,13 +128,16 @@ def train(documents: DataFrame, labels: DataFrame, *, grade: str = "toxic", per_
     n = sum(seen.values())
     if len(seen) < 2:
         return ToxicityModel({}, (-1e9,) * max([0, *seen]))
-    mean = sum(g * k for g, k in seen.items()) / n
-    spread = sum((g - mean) ** 2 * k for g, k in seen.items()) / n
-    # how many standard errors the mean grade of the texts with a feature is from that of all
-    strength = F.abs(F.col("sum") - F.col("n") * mean) / F.sqrt(F.col("n") * spread * F.greatest(1 - F.col("n") / n, F.lit(1e-6)))
+    # for each threshold, by how many standard errors the texts with a feature pass it more or less often
+    above = {t: sum(k for g, k in seen.items() if g > t) / n for t in range(max(seen))}
+    passed = [F.count(F.when(F.col("grade") > t, 1)).alias(f"above{t}") for t in above]
+    strength = [
+        F.abs(F.col(f"above{t}") - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p) * F.greatest(1 - F.col("n") / n, F.lit(1e-6)))
+        for t, p in above.items() if 0 < p < 1
+    ]
     best = (
-        marked.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum("grade").alias("sum"))
-        .where("n >= 3").withColumn("strength", strength).where("strength >= 4.5").orderBy(F.desc("strength"), "feature").limit(max_features)
+        marked.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), *passed)
+        .where("n >= 3").withColumn("strength", F.array_max(F.array(*strength))).where("strength >= 4.5").orderBy(F.desc("strength"), "feature").limit(max_features)
     )
     names = sorted(r["feature"] for r in best.collect())
     number = {x: i for i, x in enumerate(names)}
