@@ -180,7 +180,7 @@ def split_words(line: ColumnOrName = "line") -> Column:
     line gives one empty word, and a line of only spaces gives none.
     """
     line_c = _col(line)
-    stripped = F.regexp_replace(line_c, " +$", "")
+    stripped = F.regexp_replace(line_c, r" +\z", "")
     return (
         F.when(line_c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -13,7 +13,7 @@ DEFAULT_SITE = "http://www.bitforum.example"
 IP_PATTERN = r"(?:\d{1,3}\.){3}\d{1,3}"
 
 # First http(s) URL that is followed by a whitespace character; group 1 is the URL.
-URL_PATTERN = r"(https?://.*?)\s"
+URL_PATTERN = r"(?s)(https?://.*?)\s"
 
 # Board id: digits after the first "fid=" (also inside "xfid="); group 1.
 BOARD_PATTERN = r"fid=(\d+)"
@@ -47,7 +47,7 @@ def escape_regex(text: str) -> str:
 
 def article_pattern(site: str = DEFAULT_SITE) -> str:
     """On-site thread URL after a whitespace, cut at the first ".html"; group 1."""
-    return r"\s(" + escape_regex(site) + r"/thread.*?\.html)"
+    return r"(?s)\s(" + escape_regex(site) + r"/thread.*?\.html)"
 
 
 def page_pattern(page: str, site: str = DEFAULT_SITE) -> str:

@@ -158,33 +158,20 @@ def hourly_views(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(C.utc_hour("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("views"))
 
 
-def hourly_traffic_forecast(hourly: DataFrame, history_days: int = 7) -> DataFrame:
-    """Views per hour for the day after the last full day of ``hourly``.
+def hourly_traffic_forecast(hourly: DataFrame) -> DataFrame:
+    """``hour, forecast_views`` for the day after the last full day of ``hourly``.
 
-    Each hour of day h is forecast as the mean of hour h over the last
-    ``history_days`` days, scaled by the last day's total over the mean daily
-    total of those days (a seasonal profile times the recent level).
-    Returns ``hour, forecast_views``.
+    Each hour is forecast as its mean over all full days of the history. The
+    last day counts as full if its last hour has views.
     """
-    daily = hourly.select(C.utc_date("hour").alias("day"), C.utc_hour_of_day("hour").alias("h"), "views")
-    last_day = daily.agg(F.max("day")).scalar()
-    recent = daily.where(F.col("day") > F.date_sub(last_day, history_days))
-    profile = recent.groupBy("h").agg((F.sum("views") / F.lit(float(history_days))).alias("mean_views"))
-    totals = recent.groupBy("day").agg(F.sum("views").alias("total"))
-    level = totals.agg(
-        (F.max(F.when(F.col("day") == last_day, F.col("total"))) / (F.sum("total") / F.lit(float(history_days))))
-        .alias("level")
-    ).scalar()
-    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")
-    next_day = F.date_add(last_day, 1)
-    return (
-        profile.sparkSession.range(1)
-        .select(hours)
-        .join(profile, "h", "left")
-        .select(
-            F.timestamp_seconds(F.unix_date(next_day).cast("bigint") * 86400 + F.col("h") * 3600).alias("hour"),
-            F.round(F.coalesce(F.col("mean_views"), F.lit(0.0)) * F.coalesce(level, F.lit(1.0))).cast("bigint").alias(
-                "forecast_views"
-            ),
-        )
+    daily = hourly.where(F.col("hour").isNotNull()).select(C.utc_date("hour").alias("day"), C.utc_hour_of_day("hour").alias("h"), "views")
+    newest = daily.agg(F.max(F.struct("day", "h")).alias("t"))
+    span = newest.select(F.when(F.col("t.h") == 23, F.col("t.day")).otherwise(F.date_sub("t.day", 1)).alias("last_day"))
+    full = daily.join(F.broadcast(span), F.col("day") <= F.col("last_day"))
+    days = full.agg((F.datediff(F.max("day"), F.min("day")) + 1).alias("days"))
+    profile = full.groupBy("h").agg(F.sum("views").alias("views"))
+    hours = span.select("last_day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).where("last_day is not null")
+    return hours.join(profile, "h", "left").select(
+        F.timestamp_seconds(F.unix_date(F.date_add("last_day", 1)).cast("bigint") * 86400 + F.col("h") * 3600).alias("hour"),
+        F.round(F.coalesce(F.col("views") / days.scalar(), F.lit(0.0))).cast("bigint").alias("forecast_views"),
     )

@@ -21,7 +21,7 @@ from logweave.sinks.writer import float_text, row_text, tuple_text
 
 # Key column of each report, in the order of the grouping sets.
 REPORT_KEYS = {
-    "geo_traffic_share": "ip_num",
+    "geo_traffic_share": "ip",
     "top_articles": "url",
     "board_page_views": "id",
     "search_usage": "search",
@@ -33,7 +33,7 @@ _SKIPS_NULL = {"url", "id", "search", "type"}
 def report_keys(lines: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """One row per line with the key of every file report."""
     return lines.select(
-        C.fold_ipv4(C.client_ip("line")).alias("ip_num"),
+        C.client_ip("line").alias("ip"),
         C.article_url("line", site).alias("url"),
         C.board_id("line").alias("id"),
         C.search_label("line", site).alias("search"),
@@ -42,7 +42,7 @@ def report_keys(lines: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
 
 
 def report_counts(lines: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """``key_kind, ip_num, url, id, search, type, num`` for all reports at once."""
+    """``key_kind, ip, url, id, search, type, num`` for all reports at once."""
     keys = list(REPORT_KEYS.values())
     counted = report_keys(lines, site).groupingSets([[k] for k in keys], *keys).agg(
         F.count(F.lit(1)).alias("num"), F.grouping_id().alias("_gid")

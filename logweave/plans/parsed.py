@@ -27,7 +27,7 @@ def _fields(line: str = "line") -> Column:
 
 
 def _number(field: Column, type_name: str) -> Column:
-    return F.when(field.rlike(r"^\d+$"), field.try_cast(type_name))
+    return F.when(field.rlike(r"^\d+\z"), field.try_cast(type_name))
 
 
 def with_parsed_fields(lines: DataFrame) -> DataFrame:

@@ -177,13 +177,13 @@ def board_page_views(boards: DataFrame, max_broadcast_rows: int = DEFAULT_BROADC
 def geo_traffic_share(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> CountReport:
     """Share of lines per IP range, plus 'unmatched' and 'no_ip' groups.
 
-    Lines are counted per address number first, so the range join sees each
-    distinct address once, however many lines it has.
+    Lines are counted per address first, so each distinct address is turned into
+    a number and looked up once, however many lines it has.
     """
     pieces = prepare_range_lookup(ranges, max_broadcast_rows)
 
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        located = join_range_pieces(counts, pieces, "ip_num")
+        located = join_range_pieces(counts.withColumn("ip_num", C.fold_ipv4("ip")), pieces, "ip_num")
         status = (
             F.when(F.col("ip_num").isNull(), F.lit("no_ip"))
             .when(F.col("start_num").isNull(), F.lit("unmatched"))
@@ -198,8 +198,8 @@ def geo_traffic_share(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROAD
 
     return CountReport(
         name="geo_traffic_share",
-        keys=("ip_num",),
-        key_columns=_keys(lambda: C.fold_ipv4(C.client_ip("line")).alias("ip_num")),
+        keys=("ip",),
+        key_columns=_keys(lambda: C.client_ip("line").alias("ip")),
         finish=finish,
         columns=("status", "start_num", "end_num", "location", "num", "rate"),
     )
@@ -211,7 +211,7 @@ def geo_share_by_location(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_B
     pieces = prepare_range_lookup(ranges, max_broadcast_rows)
 
     def finish(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        located = join_range_pieces(counts, pieces, "ip_num")
+        located = join_range_pieces(counts.withColumn("ip_num", C.fold_ipv4("ip")), pieces, "ip_num")
         status = (
             F.when(F.col("ip_num").isNull(), F.lit("no_ip"))
             .when(F.col("start_num").isNull(), F.lit("unmatched"))
@@ -222,8 +222,8 @@ def geo_share_by_location(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_B
 
     return CountReport(
         name="geo_share_by_location",
-        keys=("ip_num",),
-        key_columns=_keys(lambda: C.fold_ipv4(C.client_ip("line")).alias("ip_num")),
+        keys=("ip",),
+        key_columns=_keys(lambda: C.client_ip("line").alias("ip")),
         finish=finish,
         columns=("status", "location", "num", "rate"),
     )

@@ -11,18 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 BOARD_COLUMNS = ["id", "name", "rank", "line_no"]
 
-_BOARD_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("name", StringType()),
-        StructField("rank", StringType()),
-        StructField("_corrupt", StringType()),
-    ]
-)
+_BOARDS = "array<struct<id: string, name: string, rank: string>>"
+
+# From one number outside strings to the next; strings are stepped over whole.
+_NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
 def scan_board_file(spark: SparkSession, path: str) -> DataFrame:
@@ -33,16 +28,12 @@ def scan_board_file(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_board_lines(lines: DataFrame) -> DataFrame:
     """``line_no, line, id, name, rank, reason``; reason NULL for accepted lines."""
-    parsed = lines.select(
-        "line_no",
-        "line",
-        F.from_json(
-            "line",
-            _BOARD_SCHEMA,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-        ).alias("j"),
-    )
-    not_object = F.col("j").isNull() | F.col("j._corrupt").isNotNull() | ~F.trim("line").startswith("{")
+    # As the only element of an array, an object with anything beside it is invalid. Numbers are
+    # quoted for the second reading, which keeps their digits as written.
+    one = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _BOARDS)
+    as_text = F.from_json(F.concat(F.lit("["), F.regexp_replace("line", _NUMBER, '$1"$2"'), F.lit("]")), _BOARDS)
+    parsed = lines.select("line_no", "line", one.alias("one"), F.get(as_text, F.lit(0)).alias("j"))
+    not_object = F.coalesce((F.size("one") != 1) | F.get("one", F.lit(0)).isNull(), F.lit(True)) | ~F.coalesce(F.col("line").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     reason = F.when(not_object, F.lit("invalid_json")).when(F.col("j.id").isNull(), F.lit("null_id"))
     return parsed.select(
         "line_no",

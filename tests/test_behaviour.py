@@ -67,4 +67,4 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, sf001):
     flat = history.agg(F.avg("views")).first()[0]
     err = sum(abs(forecast[h] - actual.get(h, 0)) for h in forecast)
     flat_err = sum(abs(flat - actual.get(h, 0)) for h in forecast)
-    assert err <= flat_err * 1.1
+    assert err < flat_err

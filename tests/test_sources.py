@@ -53,3 +53,13 @@ def test_report_writer_round_trips_json_and_parquet(spark, scratch_dir):
         write_report(df, target, fmt)
         back = spark.read.schema("ip string, num bigint").format(fmt).load(target)
         assert Counter(map(tuple, back.collect())) == Counter(rows)
+
+
+def test_board_lines_as_written(spark):
+    """Lines made up for the test: numbers keep their digits, and only whole objects count."""
+    lines = {
+        1: '{"id":"1","name":"a, 5, \\"b","rank":1.50}', 2: '{"id":2,"rank":1e2}', 3: '{"id":"3"} junk', 4: '{"id":"4"}{"id":"5"}',
+        5: '\t{"id":"6","rank":-7,"more":[1,{"id":9}]}', 6: '{"id":"7"}, {"id":"8"}', 7: '{"id":"9","na', 8: "[1]", 9: '{"id":null}', 10: None, 11: '{1:2,"id":"x"}',
+    }
+    got = load_boards(spark.createDataFrame(list(lines.items()), "line_no long, line string")).collect()
+    assert sorted((r["id"], r["name"], r["rank"]) for r in got) == [("1", 'a, 5, "b', "1.50"), ("2", None, "1e2"), ("6", None, "-7")]
