@@ -26,7 +26,7 @@ Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
 #: Stands for a turn's text when its place in the output is looked for.
-PROBE = ""
+PROBE = "\ue000"
 FRAME_TURNS = 32
 
 _OPEN, _CLOSE = "### ", "</turn>"
