@@ -171,7 +171,8 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
     alike = met.where("low = high").select("_key", "place", "trigger", F.lit(True).alias("whole"), F.lit(False).alias("compare"), F.lit(False).alias("hot"))
     # of phrases that occur again, one example goes to the dictionary
     mixed = met.where("low <> high").select("_key", "place", "trigger", "phrase", (F.col("n") > most_phrases).alias("hot"))
-    dictionary = mixed.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("_key", "place")).alias("example"))
+    # (written first for the same reason: one phrase may be most of them)
+    dictionary = materialize(mixed.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("_key", "place")).alias("example")), "dictionary")
     differing = mixed.join(dictionary, ["trigger", "phrase"]).select(
         "_key", "place", "trigger", (F.col("n") > 1).alias("whole"),
         ((F.col("example._key") == F.col("_key")) & (F.col("example.place") == F.col("place"))).alias("compare"), "hot",
