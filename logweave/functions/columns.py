@@ -168,8 +168,8 @@ def utc_hour_of_day(ts: ColumnOrName) -> Column:
 
 
 def url_host(url: ColumnOrName) -> Column:
-    """Text after '://' up to the first '/', '?', '#' or end; ASCII lower-cased."""
-    host = F.regexp_extract(_col(url), r"^[^:]*://([^/?#]*)", 1)
+    """Text after the first '://' up to the first '/', '?', '#' or end; ASCII lower-cased."""
+    host = F.regexp_extract(_col(url), r"://([^/?#]*)", 1)
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 

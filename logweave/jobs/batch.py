@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -30,6 +31,8 @@ from logweave.plans import quality as Q
 from logweave.plans import reports as R
 from logweave.plans import threads as T
 from logweave.plans import visitors as V
+from logweave.plans import visits as VS
+from logweave.plans.searches import search_terms as count_search_terms
 from logweave.session import checkpoint_root, materialize
 from logweave.sinks.writer import write_report, write_reports_together
 from logweave.sources.boards import board_rejects, load_boards
@@ -199,6 +202,29 @@ def first_seen_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.first_seen_visitors_daily(log_lines(spark, data_dir))
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VS.visitor_retention(log_lines(spark, data_dir))
+
+
+def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VS.entry_exit_pages(parsed_of(spark, data_dir))
+
+
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return count_search_terms(parsed_of(spark, data_dir))
+
+
+def pseudonymised_log(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Write a copy of the parsed log without client addresses and return it.
+
+    Copies made with the same secret ``key`` name a visitor alike. Without one, a random key is
+    made and forgotten, so that no other copy can be linked to this one.
+    """
+    out = output_dir(spark, "pseudonymised_log", data_dir)
+    write_report(VS.pseudonymise(parsed_of(spark, data_dir), key or secrets.token_bytes(32)), out)
+    return spark.read.parquet(out)
+
+
 # --- articles ------------------------------------------------------------------
 
 

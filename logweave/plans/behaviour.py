@@ -1,15 +1,15 @@
 """Client behaviour: crawler scores, behaviour clusters and an hourly forecast.
 
-All three start from per-client traffic features aggregated from the parsed
-log (one partial aggregate per task, then one row per client address), and
-fit MLlib models on those rows, so training and scoring are distributed.
+The first two start from per-client traffic features aggregated from the parsed
+log (one partial aggregate per task, then one row per client address). These are
+written once, so that the many passes of a model's training never read the log.
 
 * ``crawler_scores``: clients whose user agent announces a robot are the
   positive examples; a logistic regression learns from *traffic* features
   only (volume, breadth, referrer and error shares, pacing, night activity),
   so it also scores clients that hide behind a browser agent.
-* ``visitor_clusters``: k-means on standardised traffic features; clusters
-  are named by their centres (crawler-like, heavy reader, casual visitor).
+* ``visitor_clusters``: k-means on the robot-agent flag, volume, breadth and pace;
+  clusters are named by their members (crawler-like, heavy reader, casual visitor).
 * ``hourly_traffic_forecast``: views per hour of the next day from the same
   hour of recent days, scaled by the recent daily level.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
+from logweave.session import materialize
 
 # User-agent words that announce an automated client (case-insensitive).
 ROBOT_AGENT_PATTERN = r"(?i)(bot|spider|crawl|slurp|curl|wget|python|java/|fetch|scrapy|httpclient|go-http)"
@@ -35,6 +36,7 @@ TRAFFIC_FEATURES = [
     "log_lines_per_active_hour",
     "active_hour_share",
 ]
+CLUSTER_FEATURES = ["robot_agent", "log_lines", "log_pages", "log_lines_per_active_hour"]
 
 
 def client_features(parsed: DataFrame) -> DataFrame:
@@ -78,10 +80,10 @@ def client_features(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _vectors(features: DataFrame, scale: bool):
+def _vectors(features: DataFrame, scale: bool, names: list[str] = TRAFFIC_FEATURES):
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    assembled = VectorAssembler(inputCols=TRAFFIC_FEATURES, outputCol="raw").transform(features)
+    assembled = VectorAssembler(inputCols=names, outputCol="raw").transform(features)
     if not scale:
         return assembled.withColumnRenamed("raw", "features"), None
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
@@ -103,7 +105,7 @@ def crawler_scores(parsed: DataFrame) -> DataFrame:
     ``score`` is the model's probability that the client's traffic is a
     crawler's; ``is_crawler`` also holds when the agent announces a robot.
     """
-    features = client_features(parsed)
+    features = materialize(client_features(parsed), "client_features")
     model = fit_crawler_model(features)
     data, _ = _vectors(features, scale=False)
     scored = model.transform(data)
@@ -122,33 +124,22 @@ def crawler_scores(parsed: DataFrame) -> DataFrame:
 def visitor_clusters(parsed: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """``ip, cluster, profile, lines``: k-means behaviour clusters of clients.
 
-    ``profile`` names each cluster from its centre: the cluster with the most
-    robot agents is 'crawler-like', the busiest of the rest 'heavy reader',
-    the others 'casual visitor'.
+    A cluster mostly of robot agents is 'crawler-like'. The busiest of the others is 'heavy
+    reader', the rest are 'casual visitor'.
     """
     from pyspark.ml.clustering import KMeans
 
-    features = client_features(parsed)
-    data, _ = _vectors(features, scale=True)
+    features = materialize(client_features(parsed), "client_features")
+    data, _ = _vectors(features, scale=True, names=CLUSTER_FEATURES)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     assigned = model.transform(data).select("ip", "lines", "robot_agent", "log_lines", "cluster")
     profiles = assigned.groupBy("cluster").agg(
         F.avg("robot_agent").alias("robot_share"), F.avg("log_lines").alias("volume")
     )
-    by_robot = Window.orderBy(F.desc("robot_share"), "cluster")
-    by_volume = Window.partitionBy("_not_crawler").orderBy(F.desc("volume"), "cluster")
-    named = (
-        profiles.withColumn("_robot_rank", F.row_number().over(by_robot))
-        .withColumn("_not_crawler", F.col("_robot_rank") > 1)
-        .withColumn("_volume_rank", F.row_number().over(by_volume))
-        .select(
-            "cluster",
-            F.when(F.col("_robot_rank") == 1, F.lit("crawler-like"))
-            .when(F.col("_volume_rank") == 1, F.lit("heavy reader"))
-            .otherwise(F.lit("casual visitor"))
-            .alias("profile"),
-        )
-    )
+    robots = F.col("robot_share") >= 0.5
+    place = F.row_number().over(Window.partitionBy(robots).orderBy(F.desc("volume"), "cluster"))
+    profile = F.when(robots, F.lit("crawler-like")).when(place == 1, F.lit("heavy reader")).otherwise(F.lit("casual visitor"))
+    named = profiles.select("cluster", profile.alias("profile"))
     # One row per cluster (k rows).
     return assigned.join(F.broadcast(named), "cluster").select("ip", "cluster", "profile", "lines")
 

@@ -87,17 +87,25 @@ def legacy_strings(reports: dict[str, DataFrame]) -> DataFrame:
     Top50_3 (num, url), module_pv_4 (num, type), search_use_num_5 (search,
     num), navi_6 (type, num), direct_or_indirect_7 (type, num), danger_IP_8
     (num, ip). Composite keys print as ``(start,end,location)`` and
-    ``[id,name,rank]``; the rate prints as a 32-bit float.
+    ``[id,name,rank]``; the rate prints as a 32-bit float. An address prints as
+    ``Some(ip)`` in danger_IP_8. What is missing prints as the old collections held it:
+    an empty text in pv_1, otherwise ``None``. Lines whose address is in no range, which had
+    no form there, print ``unmatched``.
     """
+    place = (
+        F.when(F.col("status") == "matched", tuple_text("start_num", "end_num", "location"))
+        .when(F.col("status") == "no_ip", F.lit("None"))
+        .otherwise(F.col("status"))
+    )
     forms = {
-        "page_views_by_ip": ("pv_1", F.col("ip"), F.col("num")),
-        "geo_traffic_share": ("IP_rate_2", tuple_text("start_num", "end_num", "location"), float_text("rate")),
+        "page_views_by_ip": ("pv_1", F.coalesce("ip", F.lit("")), F.col("num")),
+        "geo_traffic_share": ("IP_rate_2", place, float_text("rate")),
         "top_articles": ("Top50_3", F.col("num"), F.col("url")),
         "board_page_views": ("module_pv_4", F.col("num"), row_text("id", "name", "rank")),
         "search_usage": ("search_use_num_5", F.col("search"), F.col("num")),
         "navigation_usage": ("navi_6", F.col("type"), F.col("num")),
         "direct_vs_referred": ("direct_or_indirect_7", F.col("type"), F.col("num")),
-        "suspicious_ips": ("danger_IP_8", F.col("num"), F.col("ip")),
+        "suspicious_ips": ("danger_IP_8", F.col("num"), F.coalesce(F.concat(F.lit("Some("), "ip", F.lit(")")), F.lit("None"))),
     }
     parts = []
     for name, df in reports.items():

@@ -36,7 +36,11 @@ def test_legacy_strings(spark, odd):
     kinds = {r["collection"] for r in rows.select("collection").distinct().collect()}
     assert {"IP_rate_2", "Top50_3", "module_pv_4", "pv_1", "direct_or_indirect_7", "danger_IP_8"} <= kinds
     geo = rows.where(F.col("collection") == "IP_rate_2").collect()
-    assert all(r["c1"].startswith("(") and r["c1"].endswith(")") for r in geo)
-    # Every value is text; a missing address (the no-IP group) stays NULL.
-    assert all(v is None or isinstance(v, str) for r in rows.collect() for v in (r["c1"], r["c2"]))
-    assert rows.where(F.col("c1").isNull() & F.col("c2").isNull()).count() == 0
+    # Lines without an address and lines in no range have a text of their own, once each.
+    others = sorted(r["c1"] for r in geo if not (r["c1"].startswith("(") and r["c1"].endswith(")")))
+    assert others == ["None", "unmatched"]
+    # Every value is text, also where something is missing.
+    assert all(isinstance(v, str) for r in rows.collect() for v in (r["c1"], r["c2"]))
+    assert rows.where("collection = 'pv_1' and c1 = ''").count() == 1
+    busiest = rows.where("collection = 'danger_IP_8'")
+    assert busiest.where(~F.col("c2").rlike(r"^(Some\(\d+\.\d+\.\d+\.\d+\)|None)$")).count() == 0

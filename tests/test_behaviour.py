@@ -55,6 +55,15 @@ def test_clusters_separate_robot_agents(spark, sf001):
     overall = joined.agg(F.avg("robot_agent")).first()[0]
     assert shares["crawler-like"] > overall
     assert joined.count() == feats.count()
+    volume = {r["profile"]: r["lines"] for r in clusters.groupBy("profile").agg(F.avg("lines").alias("lines")).collect()}
+    assert volume["heavy reader"] > 3 * volume["casual visitor"]
+
+
+def test_models_read_the_log_once(spark, sf0001):
+    """What is left to run after training reads the written features, not the log."""
+    for job in (B.crawler_detection, B.visitor_clusters):
+        files = job(spark, sf0001).inputFiles()
+        assert files and not [f for f in files if "weblog_lines" in f]
 
 
 def test_forecast_beats_flat_mean_on_held_out_day(spark, sf001):
