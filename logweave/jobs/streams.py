@@ -24,7 +24,7 @@ from logweave.session import new_work_dir
 from logweave.sources.messages import read_topic_stream
 from logweave.streaming import events as E
 from logweave.streaming.arrivals import finish
-from logweave.streaming.windowed import read_window_report, start_window_reports, window_summary
+from logweave.streaming.windowed import ensure_report_tables, read_window_report, start_window_reports, window_summary
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -66,6 +66,7 @@ def run_topic_window_reports(
     """
     messages = read_topic_stream(spark, captured_path, kafka, max_files_per_trigger)
     finish(start_window_reports(messages, reports, work_dir, trigger=trigger or AVAILABLE_NOW))
+    ensure_report_tables(messages, reports, f"{work_dir}/out")
     return f"{work_dir}/out"
 
 
@@ -166,6 +167,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_word_count(spark: SparkSession, feed: DataFrame, work: str, trigger: dict | None = None) -> DataFrame:
     reports = {"stream_word_count": R.word_count()}
     finish(start_window_reports(feed, reports, work, ["line_id"], "arrived_at", lambda new: new, trigger=trigger or AVAILABLE_NOW))
+    ensure_report_tables(feed, reports, f"{work}/out", "arrived_at", lambda new: new)
     return read_window_report(spark, f"{work}/out", "stream_word_count").select("window_start", "word", "num")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.plans.reports import CountReport
 from logweave.sinks.writer import write_reports_together
 from logweave.sources.messages import MESSAGE_KEY, decode_messages
-from logweave.streaming.arrivals import DAY, day_of, start_arrivals, touched_days, written_before
+from logweave.streaming.arrivals import DAY, day_of, read_table_or_none, start_arrivals, touched_days, written_before
 
 ARRIVAL_WINDOW = "10 seconds"
 WINDOWS_TABLE = "_windows"
@@ -146,6 +146,20 @@ def start_window_reports(
     return start_arrivals(messages, key, time_col, work_dir, process, trigger)
 
 
+def ensure_report_tables(
+    messages: DataFrame,
+    reports: Mapping[str, CountReport],
+    out_dir: str,
+    time_col: str = "msg_ts",
+    lines_of: Callable[[DataFrame], DataFrame] = decode_messages,
+) -> None:
+    """Write empty tables if no message has come yet, so that the reports can be read."""
+    spark = messages.sparkSession
+    if read_table_or_none(spark, f"{out_dir}/{WINDOWS_TABLE}") is None:
+        lines = lines_of(spark.createDataFrame([], messages.schema))
+        write_window_batch(window_key_counts(lines, reports, time_col), reports, out_dir, -1, skip_empty=False)
+
+
 def read_window_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current rows of one report written by the windowed stream."""
     newest = spark.read.parquet(f"{out_dir}/{WINDOWS_TABLE}").groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))

@@ -38,3 +38,4 @@ def test_combined_job_reports_zeros(spark, empty_dir):
 def test_streams_on_an_empty_topic(spark, empty_dir):
     assert S.stream_traffic_reports(spark, empty_dir).count() == 0
     assert S.page_views_by_ip_stream(spark, empty_dir).count() == 0
+    assert S.stream_word_count(spark, empty_dir).count() == 0
