@@ -7,7 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -331,6 +331,25 @@ def test_benchmark_passages_also_with_replaced_words(spark):
     assert decontamination.mark_contaminated(empty(spark), benchmark).count() == 0
 
 
+def test_benchmark_passages_wherever_two_words_are_replaced(spark):
+    """Quotes from inside an item, and whole items of 10 to 12 words, at even and odd words of a text."""
+    r = random.Random(14)
+    items = [words(r, n).split() for n in (40, 10, 11, 12)]
+    quotes = [items[0][15:28], *items[1:]]
+    texts = []
+    for quote in quotes:
+        for k, gone in enumerate(combinations(range(len(quote)), 2)):
+            changed = ["zzz" if i in gone else w for i, w in enumerate(quote)]
+            texts.append(" ".join(["yyy"] * (k % 2) + changed))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert decontamination.mark_contaminated(docs, benchmark).where("n_items = 0").count() == 0
+    for n, equal in ((13, 11), (10, 8), (9, 6), (12, 7), (8, 7)):
+        seeds = decontamination.seeds_for(n, equal)
+        for gone in combinations(range(n), n - equal):
+            assert any(not {at + k for k in seed} & {*gone} for seed in seeds for at in range(n - seed[-1])), (n, gone)
+
+
 def test_checksums_match_zlib(spark):
     """Spark's checksum of binary ids is the usual one."""
     assert spark.range(1).select(F.crc32(F.lit(b"abc"))).first()[0] == zlib.crc32(b"abc")
