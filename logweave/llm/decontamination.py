@@ -61,7 +61,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, *, min_words: int
     `text_key` is `text_key(text)`; equal texts are looked at once. A passage counts if, side by
     side, some `min_words` words in a row of text and item are equal but for a share of
     1 - `min_equal`; for a shorter item, all its words are compared. `first_word` is the place of
-    those words in the text. Items of fewer than 10 words are not looked for.
+    those words in the text. Items of fewer than 10 words are compared as a whole and exactly.
     Null and empty texts and items have no overlaps; of items with equal text the smallest id stands for all.
     """
     items = (
@@ -74,7 +74,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, *, min_words: int
     need = F.least(F.lit(min_words), size)
     enough = F.when(size < min(WHOLE_UNDER, min_words), size).otherwise(F.ceil(need * min_equal))
     lengths: dict[Seed, list[int]] = {}
-    for n_words, n_equal in items.where(size >= WHOLE_UNDER).select(need, enough).distinct().collect():  # `min_words` rows at most
+    for n_words, n_equal in items.select(need, enough).distinct().collect():  # `min_words` rows at most
         for seed in seeds_for(n_words, n_equal):
             lengths.setdefault(seed, []).append(n_words)
     if not lengths:

@@ -350,6 +350,19 @@ def test_benchmark_passages_wherever_two_words_are_replaced(spark):
             assert any(not {at + k for k in seed} & {*gone} for seed in seeds for at in range(n - seed[-1])), (n, gone)
 
 
+def test_short_benchmark_items_word_for_word(spark):
+    r = random.Random(15)
+    items = [" ".join(f"w{n}x{k}" for k in range(n)) for n in range(1, 11)]
+    texts = [f"{words(r, before)} {x} {words(r, 5)}" for x in items for before in (6, 7)]
+    altered = [x.replace("x0", "y0") for x in items[:9]]
+    docs = spark.createDataFrame([*enumerate(texts + altered + items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {x["doc_id"]: (x["n_items"], x["item_id"]) for x in decontamination.mark_contaminated(docs, benchmark).collect()}
+    assert [got[i] for i in range(len(texts))] == [(1, i // 2) for i in range(len(texts))]
+    assert [got[i] for i in range(len(texts), len(texts + altered))] == [(0, None)] * len(altered)
+    assert [got[i] for i in range(len(texts + altered), len(got))] == [(1, i) for i in range(len(items))]
+
+
 def test_checksums_match_zlib(spark):
     """Spark's checksum of binary ids is the usual one."""
     assert spark.range(1).select(F.crc32(F.lit(b"abc"))).first()[0] == zlib.crc32(b"abc")
