@@ -2,7 +2,8 @@
 
 Everyday words such as `the` or `und` stand all over running text and hardly in menus or
 lists. Each of them, with the next few content words, is a signature; the set of signatures is
-the text's fingerprint. Two sets whose sizes differ much can't be alike, so sizes are dealt into
+the text's fingerprint. Where they are missing, as in tables or in other languages, every content
+word starts a signature, so that no long part of a text goes unseen. Two sets whose sizes differ much can't be alike, so sizes are dealt into
 partitions, only neighbouring ones are compared, and a comparison ends as soon as the wanted
 likeness is out of reach.
 """
@@ -27,6 +28,8 @@ ANCHORS = frozenset(
     "como con del el en las lo los no para por se su una y".split()
 )
 CHAIN = 2
+#: After so many content words without an anchor, each further one starts a signature.
+FAR = 8
 _PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”…-–*/\\|#"
 _BLOCK = 1 << 20
 
@@ -35,10 +38,12 @@ def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int =
     """The sorted distinct signatures as 32-bit numbers.
 
     The start of a text counts as an anchor, so any text with a word has a signature; chains at
-    the end may be shorter. A null or empty text has none.
+    the end may be shorter. Each content word before the first anchor, or more than `FAR` after the
+    last one, also starts a chain. A null or empty text has none.
     """
     content: list[str] = []
     spots: list[tuple[str, int]] = [("", 0)]
+    near = -FAR  # where the last anchor stood among the content words
     text = text or ""
     at = 0
     while at < len(text):
@@ -50,8 +55,11 @@ def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int =
             if not word:
                 continue
             if word in anchors:
-                spots.append((word, len(content)))
+                near = len(content)
+                spots.append((word, near))
             else:
+                if len(content) - near >= FAR:
+                    spots.append(("", len(content)))
                 content.append(word)
         at = end
     if not content:

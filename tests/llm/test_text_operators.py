@@ -286,6 +286,20 @@ def test_fingerprints_of_edited_texts(spark):
     assert got[1]["edited_likeness"] > 0.95 and got[2]["edited_likeness"] == 1 and got[2]["other_likeness"] == 0
 
 
+def test_fingerprints_of_texts_without_common_words():
+    """Any changed word shows, and an edited text keeps the signatures of its unchanged part."""
+    r = random.Random(16)
+    text = [f"{w}{i}" for i, w in enumerate(words(r, 60).split())]
+    whole = spotsigs.signatures(" ".join(text))
+    for i in range(len(text)):
+        other = spotsigs.signatures(" ".join([*text[:i], "new", *text[i + 1 :]]))
+        assert 0.9 < spotsigs.likeness(whole, other) < 1
+    assert spotsigs.likeness(whole, spotsigs.signatures(" ".join(text[:2] + words(r, 58).split()))) < 0.1
+    assert spotsigs.likeness(whole, spotsigs.signatures(" ".join(["new", "words", *text]))) > 0.9
+    late = spotsigs.signatures(" ".join(["the", *text]))
+    assert spotsigs.likeness(late, spotsigs.signatures(" ".join(["the", *text[:-1], "new"]))) < 1
+
+
 # --- toxicity ----------------------------------------------------------------------------------
 
 
