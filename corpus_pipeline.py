@@ -31,8 +31,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A character of which only a part was cut goes as a whole. `n_chars` is counted anew.
     """
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
-    cut = repeats.remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
+    cut = repeats.remove_repeats(docs, whole_characters=True).withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

@@ -144,12 +144,13 @@ def repeated_runs(members: list[tuple[int, bytes]], length: int) -> Iterator[tup
                 start = None
 
 
-def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int = MOST_PHRASES) -> DataFrame:
+def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int = MOST_PHRASES, whole_characters: bool = False) -> DataFrame:
     """`documents` with `kept` (binary), `n_bytes`, `n_removed` and `n_spans`.
 
     `kept` is the UTF-8 text without any byte that lies in a string of `length` bytes which also
     starts elsewhere, in the same text or another; all its occurrences go, and overlaps count.
-    `n_spans` counts the gaps. Matches never cross texts. A null text is like an empty one, and
+    `n_spans` counts the gaps. With `whole_characters`, a character of which a part would go goes as
+    a whole. Matches never cross texts. A null text is like an empty one, and
     repeated rows are copies of each other. Every row comes back once; columns with the names of
     the new ones are replaced.
     """
@@ -233,7 +234,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_cut(t.as_py() or b"", s.as_py() or []) for t, s in zip(batch.column("text").cast(pa.binary()), batch.column("spans"), strict=True)]
+            found = [_cut(t.as_py() or b"", s.as_py() or [], whole_characters) for t, s in zip(batch.column("text").cast(pa.binary()), batch.column("spans"), strict=True)]
             new = [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *new], result.names)
 
@@ -245,10 +246,19 @@ def _extent(place: Column, length: int) -> tuple[Column, Column]:
     return first.alias("begin"), (first + F.shiftright(place, 12).bitwiseAND(F.lit(4095)) + length - 1).alias("end")
 
 
-def _cut(data: bytes, spans: list[dict]) -> tuple[bytes, int, int, int]:
+def _character_start(data: bytes, at: int, step: int) -> int:
+    """The next place from `at` on, or back, where no character is cut in two."""
+    while 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def _cut(data: bytes, spans: list[dict], whole_characters: bool) -> tuple[bytes, int, int, int]:
     """What is left, and the numbers of bytes, removed bytes and gaps."""
     kept, at, gaps = [], 0, 0
     for begin, end in sorted((s["begin"], s["end"]) for s in spans):
+        if whole_characters:
+            begin, end = _character_start(data, begin, -1), _character_start(data, end, 1)
         if begin > at or not gaps:
             kept.append(data[at:begin])
             gaps += 1

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logweave.llm import chat_format, decontamination, language_id, packing, repeats, sharding, simhash, spotsigs, toxicity
 from logweave.llm.components import connected_components
 from logweave.llm.tokenization import WordTokenizer
@@ -163,6 +164,17 @@ def test_repeats_against_every_substring(spark, most_phrases):
     assert repeats.remove_repeats(empty(spark)).count() == 0
 
 
+def test_cut_texts_keep_whole_characters(spark):
+    """Characters cut in two go, and replacement characters of the text itself stay."""
+    shared = "".join(chr(0x3042 + k % 80) + chr(0x4E00 + k) for k in range(60))
+    # texts made up for the test: the repeated bytes begin and end inside of characters that differ
+    texts = ["\ufffd one \u3041" + shared + "\u3042 two \ufffd", "\ufffd three \u3141" + shared + "\u3182 four", "\ufffd five"]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(texts)], "doc_id long, text string, n_chars long")
+    want = {0: "\ufffd one  two \ufffd", 1: "\ufffd three  four", 2: "\ufffd five"}
+    got = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert {x["doc_id"]: (x["text"], x["n_chars"]) for x in got} == {i: (x, len(x)) for i, x in want.items()}
+
+
 # --- SimHash ---------------------------------------------------------------------------
 
 
