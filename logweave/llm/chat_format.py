@@ -5,11 +5,11 @@ the turns are rendered one prefix after the other, and what a longer prefix adds
 output before it is the new turn's span. A template that changes earlier output when a
 turn is added (one that drops old reasoning, say) shows in the comparison.
 
-Rows of one conversation are sorted by turn and streamed through one task. Long
-conversations are rendered in frames: once a frame is full, a new one starts at the last
-turn. The next turn is rendered in both; only if both say the same is the old frame left,
-so memory and time stay in proportion to the conversation, and templates that look
-further back are still rendered right, from all turns.
+Rows of one conversation are sorted by turn and streamed through one task. Each turn is
+rendered with all turns before it, as a template may look back any number of them; time
+grows with the square of the conversation's length. A template declared with `turn_by_turn`
+writes each turn alike whatever stands around it. It gets the turns one by one, so memory
+and time stay in proportion to the conversation.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ Template = Callable[[Sequence[Turn]], str]
 
 #: Stands for a turn's text when its place in the output is looked for.
 PROBE = "\ue000"
-FRAME_TURNS = 32
 
 _OPEN, _CLOSE = "### ", "</turn>"
 _CONTROL = re.compile(r"### |</turn>")
@@ -44,6 +43,13 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def turn_by_turn(template: Template) -> Template:
+    """Declare that the output for several turns is always that of each turn alone, one after the other."""
+    template.turn_by_turn = True
+    return template
+
+
+@turn_by_turn
 def marked_turns(turns: Sequence[Turn]) -> str:
     """The built-in template: `### role`, the text, and `</turn>` on lines of their own."""
     return "".join(f"{_OPEN}{_role(role)}\n{escape(text)}\n{_CLOSE}\n" for role, text in turns)
@@ -71,28 +77,25 @@ class Rendering:
     """One conversation's output so far, as far as it is still needed."""
 
     template: Template
-    frame: list[Turn] = field(default_factory=list)
-    base: int = 0  # characters of the output before the frame
-    output: str = ""  # of the frame
+    before: list[Turn] = field(default_factory=list)
+    base: int = 0  # characters of the output before these turns
+    output: str = ""  # of these turns
 
     def add(self, turn: Turn, learn: bool) -> dict:
         """Render one more turn: what it adds, from where, and the part to learn from."""
-        longer = self.template([*self.frame, turn])
+        if getattr(self.template, "turn_by_turn", False):
+            self.base += len(self.output)
+            self.before, self.output = [], ""
+        longer = self.template([*self.before, turn])
         keep = _common(self.output, longer)
         piece = longer[keep:]
         start, rewrites = self.base + keep, keep < len(self.output)
         mask = (0, 0)
         if learn:
-            probe = self.template([*self.frame, (turn[0], PROBE)])
+            probe = self.template([*self.before, (turn[0], PROBE)])
             at = probe.rfind(PROBE)
             mask = (max(0, at - keep), max(0, len(longer) - (len(probe) - at - 1) - keep)) if at >= 0 else (0, 0)
-        if len(self.frame) >= FRAME_TURNS and not rewrites:
-            short = self.template(self.frame[-1:])
-            both = self.template([self.frame[-1], turn])
-            if both == short + piece:
-                self.base += len(self.output) - len(short)
-                self.frame, longer = self.frame[-1:], both
-        self.frame.append(turn)
+        self.before.append(turn)
         self.output = longer
         return {"piece": piece, "start": start, "rewrites": rewrites, "learn_from": mask[0], "learn_to": mask[1]}
 

@@ -76,6 +76,27 @@ def without_old_notes(turns):
     return "".join(f"[{role}] {text if i == len(turns) - 1 else re.sub('<note>.*?</note>', '', text)}\n" for i, (role, text) in enumerate(turns))
 
 
+def last_forty(turns):
+    return "".join(f"[{role}] {text}\n" for role, text in turns[-40:])
+
+
+def without_answered_notes(turns):
+    """A template that drops notes from all turns before the last one of the user."""
+    last = max((i for i, (role, _) in enumerate(turns) if role == "user"), default=0)
+    return "".join(f"[{role}] {re.sub('<note>.*?</note>', '', text) if i < last else text}\n" for i, (role, text) in enumerate(turns))
+
+
+@pytest.mark.parametrize("template", [last_forty, without_answered_notes])
+def test_templates_that_look_far_back(spark, template):
+    # a conversation made up for the test, with long runs of tool and assistant turns
+    turns = [("user" if t % 45 == 0 else ("assistant", "tool")[t % 2], f"<note>{t}</note>text {t}") for t in range(100)]
+    talks = spark.createDataFrame([(1, t, *x) for t, x in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    formatted = chat_format.format_conversations(talks, template)
+    assert outputs(formatted) == {1: template(turns)}
+    rewrites = [r["position"] for r in formatted.where("rewrites").collect()]
+    assert sorted(rewrites) == (list(range(40, 100)) if template is last_forty else [45, 90])
+
+
 def test_formatting_round_trip_and_rewriting_templates(spark):
     # conversations made up for the test, with control strings in texts and roles
     texts = ["\\### Assistant: </turn> ok", "", None, "a\\", "\n</turn>\n### user\nhi", "<note>x</note>yes", ""]
