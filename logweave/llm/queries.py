@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import chat_format, decontamination, language_id, packing, repeats, sharding, simhash, toxicity
+from logweave.llm import chat_format, decontamination, filter_audit, jaccard_join, language_id, packing, repeats, sharding, simhash, toxicity, turn_repair
 from logweave.llm.url_filters import UrlRule, filter_urls
 
 #: Sites and languages to take pages from.
@@ -28,6 +28,9 @@ SHARDS = 24
 #: Texts whose expected grade is this high are rejected.
 TOXIC_FROM = 0.5
 
+#: A: short texts, B: few distinct words, C: many capitals, D: odd signs, E: texts seen before.
+AUDITED_FILTERS = "ABCDE"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -120,3 +123,65 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     marked = decontamination.mark_contaminated(documents, table(spark, data_dir, "benchmark"))
     return marked.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order in which they can run."""
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    text = F.coalesce("text", F.lit(""))
+    conditions = {"A": filter_audit.few_words(text), "B": filter_audit.few_distinct_words(text), "C": filter_audit.many_capitals(text), "D": filter_audit.odd_signs(text)}
+    marks = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    counts = filter_audit.failure_counts(documents, conditions, F.coalesce("source", F.lit("")), marks)
+    return filter_audit.audit_orders(counts, AUDITED_FILTERS, list(marks)).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley",
+    )
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, linked by five-word sequences of which four fifths are shared."""
+    return jaccard_join.similar_groups(table(spark, data_dir, "documents"))
+
+
+def repair_and_digest(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """What was wrong with each conversation of `ids`, and its cheapest repair, summed up.
+
+    `gaps` counts missing turn numbers; `blank`, `duplicate` and `truncated` rows by their first
+    fault; `illegal` neighbours whose roles can't follow each other. `audit` lists the edits, and
+    `repaired_sha256` covers `role:text` of the repaired turns, one a line.
+    """
+
+    def start() -> dict:
+        return {"turns": [None, None, 0], "faults": dict.fromkeys(("blank", "duplicate", "truncated"), 0), "illegal": 0, "cost": 0, "audit": [], "last": None, "digest": hashlib.sha256(), "lines": 0}
+
+    def add(state: dict, row: dict) -> None:
+        edit, fault = row["edit"], row["fault"]
+        state["audit"].append(edit)
+        state["cost"] += turn_repair.COSTS[edit]
+        if edit != turn_repair.INSERT:
+            if fault:
+                state["faults"][fault] += 1
+                state["cost"] += turn_repair.CUT_OFF if fault == "truncated" and edit != turn_repair.DELETE else 0
+            initial = row["old_role"][:1]
+            state["illegal"] += state["last"] is not None and state["last"] + initial not in ("su", "ua", "au")
+            state["last"] = initial
+            if row["turn"] == row["turn"] and row["turn"] is not None:
+                low, high, distinct = state["turns"]
+                state["turns"] = [row["turn"] if low is None else low, row["turn"], distinct + (row["turn"] != high)]
+        if edit != turn_repair.DELETE:
+            state["digest"].update(("\n" * (state["lines"] > 0) + f"{row['role']}:{row['text']}").encode("utf-8", "replace"))
+            state["lines"] += 1
+
+    def finish(state: dict) -> dict:
+        low, high, distinct = state["turns"]
+        return {
+            "gaps": 0 if low is None else int(high - low + 1 - distinct), **state["faults"], "illegal": state["illegal"],
+            "cost": state["cost"], "audit": "".join(state["audit"]), "repaired_sha256": state["digest"].hexdigest(),
+        }
+
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    schema = ", ".join(f"{c} long" for c in numbers) + ", audit string, repaired_sha256 string"
+    found = chat_format.fold_conversations(turn_repair.repair_conversations(conversations), start, add, finish, schema)
+    return ids.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in numbers],
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"),
+    )
