@@ -8,8 +8,9 @@ turn is added (one that drops old reasoning, say) shows in the comparison.
 Rows of one conversation are sorted by turn and streamed through one task. Each turn is
 rendered with all turns before it, as a template may look back any number of them; time
 grows with the square of the conversation's length. A template declared with `turn_by_turn`
-writes each turn alike whatever stands around it. It gets the turns one by one, so memory
-and time stay in proportion to the conversation.
+writes each turn alike whatever stands around it. It gets each turn with the one before it, so
+memory and time stay in proportion to the conversation, and a wrong declaration shows as a
+rewritten turn.
 """
 
 from __future__ import annotations
@@ -80,12 +81,13 @@ class Rendering:
     before: list[Turn] = field(default_factory=list)
     base: int = 0  # characters of the output before these turns
     output: str = ""  # of these turns
+    last: str = ""  # what the last of them added
 
     def add(self, turn: Turn, learn: bool) -> dict:
         """Render one more turn: what it adds, from where, and the part to learn from."""
         if getattr(self.template, "turn_by_turn", False):
-            self.base += len(self.output)
-            self.before, self.output = [], ""
+            self.base += len(self.output) - len(self.last)
+            self.before, self.output = self.before[-1:], self.last
         longer = self.template([*self.before, turn])
         keep = _common(self.output, longer)
         piece = longer[keep:]
@@ -96,7 +98,7 @@ class Rendering:
             at = probe.rfind(PROBE)
             mask = (max(0, at - keep), max(0, len(longer) - (len(probe) - at - 1) - keep)) if at >= 0 else (0, 0)
         self.before.append(turn)
-        self.output = longer
+        self.output, self.last = longer, piece
         return {"piece": piece, "start": start, "rewrites": rewrites, "learn_from": mask[0], "learn_to": mask[1]}
 
 

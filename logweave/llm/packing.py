@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.slices import bounded_parts
 from logweave.llm.tokenization import WordTokenizer
 
 #: Room for 33 million partitions of 8 billion pieces in each bucket's range of sequence ids.
@@ -42,9 +43,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, *, longest: int = 2048,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordTokenizer.load(tokenizer).encode
-        for batch in batches:
+        for part in (p for batch in batches for p in bounded_parts(batch, ["text"])):
             rows, starts, lengths, pieces, totals = [], [], [], [], []
-            for row, text in enumerate(batch.column("text")):
+            for row, text in enumerate(part.column("text")):
                 ids = encode(text.as_py() or "") + end
                 at, total = 0, len(ids) // 4
                 for n in binary_lengths(total, longest):
@@ -54,7 +55,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, *, longest: int = 2048,
                     pieces.append(ids[4 * at : 4 * (at + n)])
                     totals.append(total)
                     at += n
-            columns = {"doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()), "ids": pa.array(pieces, pa.binary()), "doc_tokens": pa.array(totals, pa.int64())}
+            columns = {"doc_id": part.column("doc_id").take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()), "ids": pa.array(pieces, pa.binary()), "doc_tokens": pa.array(totals, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"doc_id {kind.simpleString()}, start long, length long, ids binary, doc_tokens long"

@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from logweave.llm.slices import bounded_parts
+
 #: The commonest function words of English, German, French and Spanish.
 ANCHORS = frozenset(
     "a an and are as at be by for from in is it of on or that the this to was with "
@@ -111,24 +113,31 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.1) -> float:
 
 
 def compare_texts(rows: DataFrame, text: str, others: list[str], *, least: float = 0.1) -> DataFrame:
-    """All columns of `rows`, with fingerprints of the column `text` and of each in `others`, and their likeness.
+    """Fingerprints of the column `text` and of each in `others`, and their likeness.
 
-    New columns: `<column>_fingerprint` for each, and `<other>_likeness`. A likeness under `least`
-    is given as 0. Equal texts have equal fingerprints; a null text is like an empty one.
+    The texts themselves are left out; all other columns of `rows` stay. New columns:
+    `<column>_fingerprint` for each text, and `<other>_likeness`. A likeness under `least` is given
+    as 0. Equal texts have equal fingerprints; a null text is like an empty one.
     """
-    new = [f"{c}_fingerprint" for c in (text, *others)] + [f"{c}_likeness" for c in others]
-    kept = rows.drop(*new)
+    texts = [text, *others]
+    new = [f"{c}_fingerprint" for c in texts] + [f"{c}_likeness" for c in others]
+    given = rows.drop(*new)
+    kept = [c for c in given.columns if c not in texts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = {c: batch.column(c).to_pylist() for c in (text, *others)}
-            known = {t: signatures(t) for t in {t for column in texts.values() for t in column}}
-            sets = {c: [known[t] for t in column] for c, column in texts.items()}
-            columns = [pa.array(map(encode, sets[c]), pa.string()) for c in (text, *others)]
-            columns += [pa.array([likeness(a, b, least) for a, b in zip(sets[text], sets[c], strict=True)], pa.float64()) for c in others]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *new])
-
-    schema = StructType(list(kept.schema.fields))
+            for part in bounded_parts(batch, texts):
+                found: dict[str, list] = {c: [] for c in new}
+                for row in zip(*(part.column(c) for c in texts), strict=True):
+                    sets = [signatures(t.as_py()) for t in row]
+                    for c, s in zip(texts, sets, strict=True):
+                        found[f"{c}_fingerprint"].append(encode(s))
+                    for c, s in zip(others, sets[1:], strict=True):
+                        found[f"{c}_likeness"].append(likeness(sets[0], s, least))
+                columns = [pa.array(v, pa.float64() if c.endswith("_likeness") else pa.string()) for c, v in found.items()]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], [*kept, *new])
+
+    schema = StructType([f for f in given.schema.fields if f.name in kept])
     for name in new:
         schema = schema.add(name, "double" if name.endswith("_likeness") else "string")
-    return kept.mapInArrow(run, schema)
+    return given.mapInArrow(run, schema)

@@ -19,8 +19,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: White space to Python alone, and letters whose lower case depends on neighbours or isn't one letter.
 ODD_CHARACTERS = "\x1c\x1d\x1e\x1fİΣ"
 
-#: Words kept by each worker (about 150 MB); beyond that it starts anew.
-KEPT_WORDS = 1_000_000
+#: Words kept by each worker (about 30 MB); beyond that it starts anew.
+KEPT_WORDS = 200_000
 
 _LOADED: dict[str, WordTokenizer] = {}
 

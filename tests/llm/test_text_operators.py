@@ -97,6 +97,17 @@ def test_templates_that_look_far_back(spark, template):
     assert sorted(rewrites) == (list(range(40, 100)) if template is last_forty else [45, 90])
 
 
+def test_a_template_wrongly_declared_turn_by_turn_is_found(spark):
+    def drops_notes(turns):
+        """Leaves out notes of all but the last turn, though declared to treat turns alike."""
+        return "".join(f"<{r}>{t.split('note:')[0] if k < len(turns) - 1 else t}\n" for k, (r, t) in enumerate(turns))
+
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes note: made up"), (1, 2, "user", "so?"), (1, 3, "assistant", "well")]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat_format.format_conversations(conversations, chat_format.turn_by_turn(drops_notes)).orderBy("position").collect()
+    assert [r.rewrites for r in found][:3] == [False, False, True]
+
+
 def test_formatting_round_trip_and_rewriting_templates(spark):
     # conversations made up for the test, with control strings in texts and roles
     texts = ["\\### Assistant: </turn> ok", "", None, "a\\", "\n</turn>\n### user\nhi", "<note>x</note>yes", ""]
