@@ -16,7 +16,7 @@ by pair, and no link between different texts is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
+from logweave.llm.slices import bounded_parts
 from logweave.operators.lookup import bounded_broadcast
 from logweave.session import materialize
 
@@ -235,31 +236,37 @@ def _rare_shingles(documents: DataFrame, seen: np.ndarray, words: int, percent:
 
 
 def _shared_cells(rare: DataFrame) -> DataFrame:
-    """`gram, node` of the cells with several sets; of cells with equal members, one stays."""
+    """`gram, node, n` of the cells with several sets, `n` in number; of cells with equal members, one stays."""
     several = rare.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram")
-    members = materialize(rare.join(several, "gram", "left_semi").distinct(), "shared_shingles")
+    several = bounded_broadcast(materialize(several, "shared_shingles"))
+    members = materialize(rare.join(several, "gram", "left_semi").distinct(), "members")
     mark = F.xxhash64("node", F.lit(1))
     cells = members.groupBy("gram").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(mark).alias("y"))
     one = cells.groupBy("n", "x", "y").agg(F.min("gram").alias("gram"))
     return materialize(members.join(one.select("gram", "n"), "gram"), "cells")
 
 
-def _sets_of(documents: DataFrame, marked: DataFrame, cells: DataFrame, words: int) -> DataFrame:
-    """`node, grams, counts` of the sets that lie in cells: the n-grams and the point, as bytes."""
-    ids = marked.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(cells.select("node").distinct(), "node", "left_semi")
-    texts = documents.select("doc_id", "text").join(bounded_broadcast(materialize(ids, "set_ids")), "doc_id").select("node", "text")
+def _sets_of(documents: DataFrame, keys: DataFrame, nodes: DataFrame, words: int, encode: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """`node, value`: what `encode` makes of the n-grams of each of `nodes`."""
+    ids = materialize(keys.join(nodes.select("node").distinct(), "node", "left_semi").select("node", F.col("least").alias("doc_id"), "repeated"), "set_ids")
+    once, repeated = (documents.select("doc_id", "text").join(bounded_broadcast(i), "doc_id").select("node", "text") for i in (ids.where("not repeated"), ids.where("repeated")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                sets = [shingle_hashes(t.as_py(), words) for t in part.column("text")]
+        for part in (p for batch in batches for p in bounded_parts(batch, ["text"])):
+            node, value = [], []
+            for n, text in zip(part.column("node").to_pylist(), part.column("text"), strict=True):
+                grams = shingle_hashes(text.as_py(), words)
                 # an id may be repeated with another text, whose set isn't the one wanted
-                wanted = [_signed(xxhash.xxh128_intdigest(s.tobytes())) == n for s, n in zip(sets, part.column("node").to_pylist(), strict=True)]
-                points = [np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype("<i4").tobytes() for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(points, pa.binary())], ["node", "grams", "counts"]).filter(pa.array(wanted, pa.bool_()))
+                if _signed(xxhash.xxh128_intdigest(grams.tobytes())) == n:
+                    node.append(n)
+                    value.append(encode(grams))
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(value, pa.binary())], ["node", "value"])
+
+    return once.unionByName(repeated.distinct()).mapInArrow(run, "node long, value binary")
+
 
-    return materialize(texts.mapInArrow(run, "node long, grams binary, counts binary").dropDuplicates(["node"]), "sets")
+def _point(grams: np.ndarray) -> bytes:
+    return np.bincount((grams >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype("<i4").tobytes()
 
 
 def _candidates(cells: DataFrame, points: DataFrame, percent: int, forest: bool) -> DataFrame:
@@ -298,17 +305,20 @@ def _candidates(cells: DataFrame, points: DataFrame, percent: int, forest: bool)
     return units.select("members").mapInArrow(run, "a long, b long").distinct()
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, documents: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
     """`src, dst`: the pairs that really share enough n-grams."""
+    pairs = materialize(pairs, "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    sets = materialize(_sets_of(documents, keys, nodes, words, np.ndarray.tobytes), "sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    x = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
-    y = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "src long, dst long")
+    x = sets.select(F.col("node").alias("a"), F.col("value").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("value").alias("y"))
+    return materialize(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "src long, dst long"), "links")
 
 
 def similar_groups(documents: DataFrame, *, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -326,21 +336,23 @@ def similar_groups(documents: DataFrame, *, words: int = WORDS, percent: int = P
     seen = np.zeros(_RARITY_GROUPS, np.int64)
     for group, n in table.where("rarity_group is not null").groupBy("rarity_group").agg(F.sum("n_seen")).collect():  # 65,536 at most
         seen[group] = n
-    least = materialize(marked.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"), F.min("check").alias("low"), F.max("check").alias("high")), "set_keys")
-    if not least.where("low <> high").isEmpty():
+    keys = marked.where("node is not null").groupBy("node", "doc_id").agg((F.count("*") > 1).alias("repeated"), F.min("check").alias("low"), F.max("check").alias("high"))
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "repeated")))
+    keys = keys.groupBy("node").agg(first.alias("first"), F.min("low").alias("low"), F.max("high").alias("high"))
+    keys = materialize(keys.select("node", F.col("first.doc_id").alias("least"), "first.repeated", (F.col("low") != F.col("high")).alias("mixed")), "set_keys")
+    if not keys.where("mixed").isEmpty():
         raise ValueError("two different sets have the same 64-bit key")  # expected once in some billion different texts
 
-    cells = _shared_cells(materialize(_rare_shingles(documents, seen, words, percent), "rare_shingles"))
-    sets = _sets_of(documents, marked, cells, words)
-    points = sets.select("node", F.col("node").alias("label"), "counts")
-    links = materialize(_verify(_candidates(cells, points, percent, forest=True), sets, percent), "links")
+    cells = _shared_cells(_rare_shingles(documents, seen, words, percent))
+    points = materialize(_sets_of(documents, keys, cells, words, _point).withColumnRenamed("value", "counts"), "points")
+    links = _verify(_candidates(cells, points.withColumn("label", F.col("node")), percent, forest=True), documents, keys, words, percent)
     roots = materialize(connected_components(links), "roots")
-    points = sets.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label"), "counts")
-    more = materialize(_verify(_candidates(cells, points, percent, forest=False), sets, percent), "links")
+    labelled = points.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label"), "counts")
+    more = _verify(_candidates(cells, labelled, percent, forest=False), documents, keys, words, percent)
     if not more.isEmpty():
         roots = materialize(connected_components(links.unionByName(more)), "roots")
 
-    groups = least.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
+    groups = keys.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
     ids = groups.groupBy("root").agg(F.min("least").alias("component_id"))
     named = groups.join(ids, "root").select("node", "component_id")
     found = marked.join(named, "node", "left")
