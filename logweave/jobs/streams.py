@@ -24,9 +24,12 @@ from logweave.session import new_work_dir
 from logweave.sources.messages import read_topic_stream
 from logweave.streaming import events as E
 from logweave.streaming.arrivals import finish
+from logweave.streaming.delivery import read_delivery_audit, start_delivery_audit
 from logweave.streaming.windowed import ensure_report_tables, read_window_report, start_window_reports, window_summary
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Days are the slices in which a backfill writes its windows.
+BACKFILL_SLICE = 86400
 
 SOCKET_SCHEMA = StructType(
     [
@@ -65,7 +68,8 @@ def run_topic_window_reports(
     repeating trigger it runs until it is stopped.
     """
     messages = read_topic_stream(spark, captured_path, kafka, max_files_per_trigger)
-    finish(start_window_reports(messages, reports, work_dir, trigger=trigger or AVAILABLE_NOW))
+    slices = {"slice_seconds": BACKFILL_SLICE} if kafka is None else {}
+    finish(start_window_reports(messages, reports, work_dir, trigger=trigger or AVAILABLE_NOW, **slices))
     ensure_report_tables(messages, reports, f"{work_dir}/out")
     return f"{work_dir}/out"
 
@@ -166,7 +170,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_word_count(spark: SparkSession, feed: DataFrame, work: str, trigger: dict | None = None) -> DataFrame:
     reports = {"stream_word_count": R.word_count()}
-    finish(start_window_reports(feed, reports, work, ["line_id"], "arrived_at", lambda new: new, trigger=trigger or AVAILABLE_NOW))
+    finish(start_window_reports(feed, reports, work, ["line_id"], "arrived_at", lambda new: new, trigger=trigger or AVAILABLE_NOW, slice_seconds=BACKFILL_SLICE))
     ensure_report_tables(feed, reports, f"{work}/out", "arrived_at", lambda new: new)
     return read_window_report(spark, f"{work}/out", "stream_word_count").select("window_start", "word", "num")
 
@@ -206,3 +210,17 @@ def page_views_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "page_views_daily_merge")
     finish(E.start_daily_merge(topic_messages(spark, data_dir), work, AVAILABLE_NOW))
     return E.read_daily_totals(spark, work)
+
+
+def topic_delivery_audit(
+    spark: SparkSession, data_dir: str | None = None, kafka: dict | None = None, trigger: dict | None = None, work: str | None = None
+) -> DataFrame:
+    """Lost, repeated and empty messages of each topic partition.
+
+    Reads the captured topic, or a live one with `kafka` options and a repeating `trigger`; then it
+    runs until it is stopped. With the same `work` folder it goes on where it ended.
+    """
+    work = work or new_work_dir(spark, "topic_delivery_audit")
+    messages = read_topic_stream(spark, None if kafka else captured_topic(data_dir), kafka)
+    finish(start_delivery_audit(messages, work, trigger or AVAILABLE_NOW))
+    return read_delivery_audit(spark, work)

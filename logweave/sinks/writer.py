@@ -7,7 +7,7 @@ composite keys printed as tuples, for readers of the old collections.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
@@ -50,11 +50,15 @@ def write_reports_together(
     The jobs share the cluster instead of queueing one after another; each
     still overwrites only its own target. The first failure is raised.
     """
-    if not targets:
+    run_together([lambda t=t: write_report(*t, fmt, mode) for t in targets])
+
+
+def run_together(writes: Sequence[Callable[[], None]]) -> None:
+    """Run independent writes at the same time; the first failure is raised."""
+    if not writes:
         return
-    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
-        futures = [pool.submit(write_report, df, target, fmt, mode) for df, target in targets]
-        for f in futures:
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
             f.result()
 
 

@@ -1,24 +1,27 @@
 """Each message once, however late it arrives and however the input is cut.
 
-A micro-batch is compared with the keys of earlier batches and only its new messages are
-passed on. What a job derives from them (counts, sums, sketches, session parts) is written to a
-folder of the batch and added up when read. Nothing waits for a watermark, so a backlog, a slow
-partition or a line dated in the future loses nothing, and there is no state but these tables.
+What has come so far is kept as spans of message numbers: a topic partition without gaps needs one
+row for a million messages. A micro-batch is compared with the spans that it touches and only its
+new messages are passed on. What a job derives from them (counts, sums, sketches, session parts)
+is stored and added up. Nothing waits for a watermark, so a backlog, a slow partition or a line
+dated in the future loses nothing.
 
-Keys are stored by day of a time that all copies of a message share; a batch looks only at the
-days that it touches. A retried batch ignores and then overwrites its own earlier folders.
+A batch that is repeated after a stop starts from what was stored before its first try.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-DAY = "_day"
+from logweave.streaming.current import SLICE, CurrentTable, touched
+
+#: Message numbers in a slice of the record.
+SPAN_BLOCK = 1 << 20
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -31,52 +34,68 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def day_of(time: str):
-    """Whole days since 1970, which don't depend on the session's time zone."""
-    return F.floor(F.col(time).cast("double") / 86400).cast("int")
+def with_block(messages: DataFrame, number: str) -> DataFrame:
+    return messages.withColumn(SLICE, F.floor(F.col(number) / SPAN_BLOCK).cast("long"))
 
 
-def touched_days(rows: DataFrame) -> list[int]:
-    return [r[0] for r in rows.select(DAY).distinct().collect()]
+def unseen(messages: DataFrame, spans: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """Rows of `messages` (with their block) whose number lies in none of the spans."""
+    if spans is None:
+        return messages
+    *group, number = key
+    m, s = messages.alias("m"), spans.alias("s")
+    same = F.col(f"m.{SLICE}") == F.col(f"s.{SLICE}")
+    for c in group:
+        same = same & (F.col(f"m.{c}") == F.col(f"s.{c}"))
+    return m.join(s, same & F.col(f"m.{number}").between(F.col("s.first"), F.col("s.last")), "left_anti")
 
 
-def written_before(spark: SparkSession, path: str, batch_id: int, days: Sequence[int]) -> DataFrame | None:
-    """Rows of earlier batches in the given days."""
-    table = read_table_or_none(spark, path)
-    if table is None:
-        return None
-    return table.where((F.col("batch_id") < batch_id) & F.coalesce(F.col(DAY), F.lit(-1)).isin([-1 if d is None else d for d in days]))
+def join_spans(messages: DataFrame, spans: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """`first, last` of each gapless run of numbers in `spans` and `messages` together, by group and block."""
+    *group, number = key
+    parts = messages.select(*group, SLICE, F.col(number).alias("first"), F.col(number).alias("last"))
+    if spans is not None:
+        parts = parts.unionByName(spans.select(*parts.columns))
+    order = Window.partitionBy(*group, SLICE).orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int")
+    runs = parts.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(order))
+    return runs.groupBy(*group, SLICE, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
 
 
 def start_arrivals(
     messages: DataFrame,
     key: Sequence[str],
-    time: str,
     work: str,
     process: Callable[[DataFrame, int], None],
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a query that calls `process(new_messages, batch_id)` for every batch with new ones.
 
+    `key` names what identifies a message: any columns and, last, a number that counts up.
     `messages` may be any stream, live or captured. `trigger` goes to the stream's writer; the
     default is every 10 seconds.
     """
-    seen = f"{work}/seen"
+    seen = CurrentTable(messages.sparkSession, f"{work}/seen")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates(list(key)).withColumn(DAY, day_of(time)).persist()
+        new = with_block(batch.dropDuplicates(list(key)), key[-1]).persist()
         try:
-            days = touched_days(new)
-            if not days:
+            blocks = touched(new)
+            if not blocks:
                 return
-            before = written_before(spark, seen, batch_id, days)
-            rest = new if before is None else new.join(before.select(*key), list(key), "left_anti")
-            process(rest.drop(DAY), batch_id)
-            rest.select(*key, DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{seen}/batch_id={batch_id}")
+            spans = seen.read(blocks, before=batch_id)
+            rest = unseen(new, spans, key)
+            process(rest.drop(SLICE), batch_id)
+            seen.write(join_spans(rest, spans, key), batch_id)
         finally:
             new.unpersist()
 
+    return start_batches(messages, work, handle, trigger)
+
+
+def start_batches(messages: DataFrame, work: str, handle: Callable[[DataFrame, int], None], trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that hands every micro-batch to `handle` and keeps its progress under `work`."""
     return (
         messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
         .trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.functions import columns as C
 from logweave.sources.messages import MESSAGE_KEY, decode_messages, decode_value
 from logweave.streaming.arrivals import read_table_or_none, start_arrivals
+from logweave.streaming.current import SLICE, CurrentTable, time_slice, touched
 
 # A line is on time if it arrives at most this long after its written time.
 LATE_LIMIT = "2 hours"
@@ -48,7 +49,7 @@ def start_parts(
     def process(new: DataFrame, batch_id: int) -> None:
         parts_of(decode_messages(new)).write.mode("overwrite").parquet(f"{work}/out/batch_id={batch_id}")
 
-    return start_arrivals(messages, MESSAGE_KEY, "msg_ts", work, process, trigger)
+    return start_arrivals(messages, MESSAGE_KEY, work, process, trigger)
 
 
 def read_parts(spark: SparkSession, work: str, schema: str) -> DataFrame:
@@ -147,7 +148,7 @@ def start_ingest(messages: DataFrame, work: str, trigger: dict | None = None) ->
             "overwrite"
         ).parquet(f"{work}/quarantine/batch_id={batch_id}")
 
-    return start_arrivals(messages, MESSAGE_KEY, "msg_ts", work, process, trigger)
+    return start_arrivals(messages, MESSAGE_KEY, work, process, trigger)
 
 
 def read_ingested(spark: SparkSession, work: str) -> DataFrame:
@@ -165,28 +166,27 @@ def read_ingested(spark: SparkSession, work: str) -> DataFrame:
 def start_daily_merge(messages: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
     """Add each batch's lines per IP to the totals of the days that it touches.
 
-    The new totals of a day are written beside the old ones and count from the moment they are
-    complete, so a stop at any point loses nothing, and a retried batch starts from the totals
-    before it.
+    The new totals of a day are written beside the old ones, so a stop at any point loses nothing,
+    and a retried batch starts from the totals before it. Older ones are removed.
     """
+    daily = CurrentTable(messages.sparkSession, f"{work}/daily")
 
     def process(new: DataFrame, batch_id: int) -> None:
-        spark = new.sparkSession
-        added = decode_messages(new).groupBy(C.utc_date("msg_ts").alias("day"), C.client_ip("line").alias("ip")).agg(F.count(F.lit(1)).alias("num"))
-        before = read_daily_totals(spark, work, batch_id)
-        days = [r[0] for r in new.where(F.col("msg_value").isNotNull()).select(C.utc_date("msg_ts")).distinct().collect()]
-        total = added.unionByName(before.where(F.col("day").isin(days))).groupBy("day", "ip").agg(F.sum("num").alias("num"))
-        total.write.mode("overwrite").partitionBy("day").parquet(f"{work}/daily/batch_id={batch_id}")
+        lines = decode_messages(new).withColumn(SLICE, time_slice("msg_ts", 86400))
+        added = lines.groupBy(SLICE, C.client_ip("line").alias("ip")).agg(F.count(F.lit(1)).alias("num")).persist()
+        try:
+            before = daily.read(touched(added), before=batch_id)
+            total = added if before is None else added.unionByName(before).groupBy(SLICE, "ip").agg(F.sum("num").alias("num"))
+            daily.write(total, batch_id)
+        finally:
+            added.unpersist()
 
-    return start_arrivals(messages, MESSAGE_KEY, "msg_ts", work, process, trigger)
+    return start_arrivals(messages, MESSAGE_KEY, work, process, trigger)
 
 
-def read_daily_totals(spark: SparkSession, work: str, before_batch: int | None = None) -> DataFrame:
-    """``day, ip, num``: of each day, the totals of the newest batch that touched it."""
-    rows = read_table_or_none(spark, f"{work}/daily")
+def read_daily_totals(spark: SparkSession, work: str) -> DataFrame:
+    """``day, ip, num``: the newest totals of each day."""
+    rows = CurrentTable(spark, f"{work}/daily").read()
     if rows is None:
         return spark.createDataFrame([], "day date, ip string, num bigint")
-    if before_batch is not None:
-        rows = rows.where(F.col("batch_id") < before_batch)
-    newest = rows.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["day", "batch_id"], "left_semi").select(F.col("day").cast("date").alias("day"), "ip", "num")
+    return rows.select(F.date_from_unix_date(F.col(SLICE).cast("int")).alias("day"), "ip", "num")

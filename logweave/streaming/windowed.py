@@ -4,12 +4,10 @@ Lines fall into fixed windows of a time column (arrival time for topic messages)
 counts lines per key and then finishes on the counts (see ``plans.reports``), so for each batch
 of new messages the stream
 
-* counts the keys of *all* requested reports per window in one aggregation, using grouping sets,
-  and stores these counts by batch and day;
-* adds up the stored counts of the windows that the batch touches, and finishes each report for
-  them (top-k, shares, lookups);
-* writes the finished rows to the folder ``batch_id=N`` of the report's table. A window's rows are
-  those of the newest batch that touched it; a retried batch replaces its rows.
+* counts the keys of *all* requested reports per window in one aggregation, using grouping sets;
+* adds these counts to those stored for the same slice of time, an hour by default;
+* finishes each report for the windows of these slices (top-k, shares, lookups) and replaces their
+  rows in the report's table, so that a plain read gives each window once.
 """
 
 from __future__ import annotations
@@ -21,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweave.plans.reports import CountReport
-from logweave.sinks.writer import write_reports_together
+from logweave.sinks.writer import run_together
 from logweave.sources.messages import MESSAGE_KEY, decode_messages
-from logweave.streaming.arrivals import DAY, day_of, read_table_or_none, start_arrivals, touched_days, written_before
+from logweave.streaming.arrivals import read_table_or_none, start_arrivals
+from logweave.streaming.current import SLICE, CurrentTable, time_slice, touched, write_slices
 
 ARRIVAL_WINDOW = "10 seconds"
-WINDOWS_TABLE = "_windows"
+SLICE_SECONDS = 3600
 
 
 def _key_alias(report: str, key: str) -> str:
@@ -76,32 +75,21 @@ def report_slice(counts: DataFrame, name: str, report: CountReport) -> DataFrame
     )
 
 
-def write_window_batch(
-    counts: DataFrame,
-    reports: Mapping[str, CountReport],
-    out_dir: str,
-    batch_tag: str | int,
-    skip_empty: bool = True,
-) -> None:
-    """Finish every report for the windows in ``counts`` and write them.
+def write_window_batch(counts: DataFrame, reports: Mapping[str, CountReport], out_dir: str, slice_seconds: int = SLICE_SECONDS) -> None:
+    """Finish every report for the windows in ``counts`` and write them to ``out_dir/<report>``.
 
-    Each report goes to ``out_dir/<report>/batch_id=<tag>`` (overwritten), and
-    the finished window starts to ``out_dir/_windows/batch_id=<tag>``. The
-    counts are cached once; the report writes are independent Spark jobs and
-    are submitted together, so a micro-batch's latency is that of its slowest
-    report rather than the sum of all of them.
+    ``counts`` must hold whole slices of time: their rows replace those in the reports' tables.
+    The counts are cached once; the report writes are independent Spark jobs and are submitted
+    together, so a micro-batch's latency is that of its slowest report rather than the sum of all.
     """
     counts = counts.persist()
+
+    def write(name: str, report: CountReport) -> None:
+        rows = report.finish(report_slice(counts, name, report), ["window_start"])
+        write_slices(rows.withColumn(SLICE, time_slice("window_start", slice_seconds)), f"{out_dir}/{name}", SLICE)
+
     try:
-        if skip_empty and counts.isEmpty():
-            return
-        writes = [
-            (rep.finish(report_slice(counts, name, rep), ["window_start"]), f"{out_dir}/{name}/batch_id={batch_tag}")
-            for name, rep in reports.items()
-        ]
-        windows = counts.select(F.col("window.start").alias("window_start")).distinct()
-        writes.append((windows, f"{out_dir}/{WINDOWS_TABLE}/batch_id={batch_tag}"))
-        write_reports_together(writes)
+        run_together([lambda n=name, r=rep: write(n, r) for name, rep in reports.items()])
     finally:
         counts.unpersist()
 
@@ -115,35 +103,37 @@ def start_window_reports(
     lines_of: Callable[[DataFrame], DataFrame] = decode_messages,
     window: str = ARRIVAL_WINDOW,
     trigger: dict | None = None,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> StreamingQuery:
     """Start the query that keeps each report's table in ``work_dir/out`` up to date.
 
     ``messages`` may come from Kafka or from captured files; ``lines_of`` turns
     new messages into lines. ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (default: every 10 seconds).
+    ``DataStreamWriter.trigger`` (default: every 10 seconds). A batch writes
+    whole slices of ``slice_seconds``, a multiple of the window: short ones suit a
+    live topic, long ones a backfill. It must stay the same for a ``work_dir``.
     """
-    stored, out = f"{work_dir}/counts", f"{work_dir}/out"
+    stored, out = CurrentTable(messages.sparkSession, f"{work_dir}/counts"), f"{work_dir}/out"
 
     def process(new: DataFrame, batch_id: int) -> None:
-        spark = new.sparkSession
         counts = window_key_counts(lines_of(new), reports, time_col, window).withColumn("_start", F.col("window.start"))
-        counts = counts.withColumn(DAY, day_of("_start")).drop("_start").persist()
+        counts = counts.withColumn(SLICE, time_slice("_start", slice_seconds)).drop("_start").persist()
         try:
-            days = touched_days(counts)
-            if not days:
+            slices = touched(counts)
+            if not slices:
                 return
-            before = written_before(spark, stored, batch_id, days)
-            total = counts.drop(DAY)
+            before, total = stored.read(slices, before=batch_id), counts
             if before is not None:
-                touched = F.broadcast(counts.select("window").distinct()) if len(days) <= 100 else counts.select("window").distinct()
-                parts = total.unionByName(before.join(touched, "window", "left_semi").select(*total.columns))
-                total = parts.groupBy(*[c for c in total.columns if c != "num"]).agg(F.sum("num").alias("num"))
-            write_window_batch(total, reports, out, batch_id)
-            counts.write.mode("overwrite").partitionBy(DAY).parquet(f"{stored}/batch_id={batch_id}")
+                parts = counts.unionByName(before)
+                total = parts.groupBy(*[c for c in counts.columns if c != "num"]).agg(F.sum("num").alias("num"))
+            total = total.persist()
+            write_window_batch(total.drop(SLICE), reports, out, slice_seconds)
+            stored.write(total, batch_id)
+            total.unpersist()
         finally:
             counts.unpersist()
 
-    return start_arrivals(messages, key, time_col, work_dir, process, trigger)
+    return start_arrivals(messages, key, work_dir, process, trigger)
 
 
 def ensure_report_tables(
@@ -153,17 +143,18 @@ def ensure_report_tables(
     time_col: str = "msg_ts",
     lines_of: Callable[[DataFrame], DataFrame] = decode_messages,
 ) -> None:
-    """Write empty tables if no message has come yet, so that the reports can be read."""
+    """Write empty tables for reports without rows so far, so that they can be read."""
     spark = messages.sparkSession
-    if read_table_or_none(spark, f"{out_dir}/{WINDOWS_TABLE}") is None:
-        lines = lines_of(spark.createDataFrame([], messages.schema))
-        write_window_batch(window_key_counts(lines, reports, time_col), reports, out_dir, -1, skip_empty=False)
+    missing = [n for n in reports if read_table_or_none(spark, f"{out_dir}/{n}") is None]
+    if missing:
+        counts = window_key_counts(lines_of(spark.createDataFrame([], messages.schema)), reports, time_col)
+        for name in missing:
+            reports[name].finish(report_slice(counts, name, reports[name]), ["window_start"]).write.mode("overwrite").parquet(f"{out_dir}/{name}/{SLICE}=0")
 
 
 def read_window_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current rows of one report written by the windowed stream."""
-    newest = spark.read.parquet(f"{out_dir}/{WINDOWS_TABLE}").groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-    return spark.read.parquet(f"{out_dir}/{name}").join(newest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
+    return spark.read.parquet(f"{out_dir}/{name}").drop(SLICE)
 
 
 def window_summary(spark: SparkSession, out_dir: str, names: Sequence[str]) -> DataFrame:

@@ -153,11 +153,11 @@ def test_daily_totals_survive_a_stop_while_they_are_written(spark, scratch_dir,
     _messages(spark, f"{scratch_dir}/feed/part1", [(1, "2026-11-02 11:00:00", "b 10.0.0.1")])
     real = E.start_arrivals
 
-    def failing(messages, key, time, work, process, trigger):
+    def failing(messages, key, work, process, trigger):
         def stop(new, batch_id):
             process(new, batch_id)
             raise RuntimeError("stopped for the test")
-        return real(messages, key, time, work, stop, trigger)
+        return real(messages, key, work, stop, trigger)
 
     with monkeypatch.context() as m:
         m.setattr(E, "start_arrivals", failing)

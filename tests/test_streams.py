@@ -106,9 +106,9 @@ def test_retried_batch_replaces_its_rows(spark, odd, scratch_dir):
     reports = {"direct_vs_referred_stream": R.direct_vs_referred()}
     lines = topic_lines_batch(spark, S.captured_topic(odd))
     counts = window_key_counts(lines, reports, "msg_ts")
-    write_window_batch(counts, reports, scratch_dir, 7)
+    write_window_batch(counts, reports, scratch_dir)
     first = read_window_report(spark, scratch_dir, "direct_vs_referred_stream").count()
-    write_window_batch(counts, reports, scratch_dir, 7)
+    write_window_batch(counts, reports, scratch_dir)
     assert read_window_report(spark, scratch_dir, "direct_vs_referred_stream").count() == first
 
 
