@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.slices import bounded_parts
+from logweave.llm.slices import text_parts
 from logweave.operators.lookup import bounded_broadcast
 from logweave.session import materialize
 
@@ -178,7 +178,7 @@ def _mark(documents: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_RARITY_GROUPS, np.int64)
-        for batch in batches:
+        for batch in text_parts(batches):
             node, check, size = [], [], []
             for text in batch.column("text"):
                 grams = shingle_hashes(text.as_py(), words)
@@ -216,7 +216,7 @@ def _rare_shingles(documents: DataFrame, seen: np.ndarray, words: int, percent:
             return out
 
         waiting = 0
-        for batch in batches:
+        for batch in text_parts(batches):
             for text in batch.column("text"):
                 grams = shingle_hashes(text.as_py(), words)
                 if not len(grams):
@@ -252,7 +252,7 @@ def _sets_of(documents: DataFrame, keys: DataFrame, nodes: DataFrame, words: int
     once, repeated = (documents.select("doc_id", "text").join(bounded_broadcast(i), "doc_id").select("node", "text") for i in (ids.where("not repeated"), ids.where("repeated")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in bounded_parts(batch, ["text"])):
+        for part in text_parts(batches):
             node, value = [], []
             for n, text in zip(part.column("node").to_pylist(), part.column("text"), strict=True):
                 grams = shingle_hashes(text.as_py(), words)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.slices import bounded_parts
+from logweave.llm.slices import text_parts
 from logweave.llm.tokenization import WordTokenizer
 
 #: Room for 33 million partitions of 8 billion pieces in each bucket's range of sequence ids.
@@ -43,7 +43,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, *, longest: int = 2048,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordTokenizer.load(tokenizer).encode
-        for part in (p for batch in batches for p in bounded_parts(batch, ["text"])):
+        for part in text_parts(batches):
             rows, starts, lengths, pieces, totals = [], [], [], [], []
             for row, text in enumerate(part.column("text")):
                 ids = encode(text.as_py() or "") + end

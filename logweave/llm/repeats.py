@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
+from logweave.llm.slices import text_parts
 from logweave.session import materialize
 
 TRIGGER = 32
@@ -160,7 +161,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
     rows = rows.withColumn("_key", F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             keys = batch.column("_key").to_numpy(zero_copy_only=False)
             for row, first, runs, at, trigger, phrase in phrases(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist(), length):
                 yield pa.RecordBatch.from_pydict({"_key": keys[row], "place": _pack(first, runs, at), "trigger": trigger, "phrase": phrase})
@@ -187,7 +188,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Phrases to compare, with their bytes; those of hot triggers as single runs, without."""
-        for batch in batches:
+        for batch in text_parts(batches):
             out: dict[str, list] = {"_key": [], "place": [], "meet": [], "bytes": []}
             for key, text, found in zip(batch.column("_key").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("found"), strict=True):
                 data = text.as_py() or b""
@@ -233,7 +234,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
     result = StructType([every[c] for c in names]).add("kept", BinaryType()).add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             found = [_cut(t.as_py() or b"", s.as_py() or [], whole_characters) for t, s in zip(batch.column("text").cast(pa.binary()), batch.column("spans"), strict=True)]
             new = [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *new], result.names)

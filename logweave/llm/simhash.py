@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
+from logweave.llm.slices import text_parts
 from logweave.operators.lookup import bounded_broadcast
 from logweave.session import materialize
 
@@ -59,7 +60,7 @@ def fingerprint_documents(documents: DataFrame, *, shingle: int = 3) -> DataFram
     kind = documents.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             found = pa.array([simhash(t.as_py(), shingle) for t in batch.column("text")], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "fingerprint"])
 

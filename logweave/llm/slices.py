@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,3 +25,19 @@ def bounded_parts(batch: pa.RecordBatch, texts: Sequence[str], limit: int = PART
         to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(at, to - at)
         at = to
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], texts: Sequence[str] = ("text",)) -> Iterator[pa.RecordBatch]:
+    """The bounded parts of all batches of a task.
+
+    Spark keeps Python workers for later tasks. So at the end, the memory that texts took goes back
+    to the system instead of adding up from stage to stage.
+    """
+    try:
+        for batch in batches:
+            yield from bounded_parts(batch, texts)
+    finally:
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        if trim is not None:
+            trim(0)

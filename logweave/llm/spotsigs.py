@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logweave.llm.slices import bounded_parts
+from logweave.llm.slices import text_parts
 
 #: The commonest function words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -125,17 +125,16 @@ def compare_texts(rows: DataFrame, text: str, others: list[str], *, least: float
     kept = [c for c in given.columns if c not in texts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_parts(batch, texts):
-                found: dict[str, list] = {c: [] for c in new}
-                for row in zip(*(part.column(c) for c in texts), strict=True):
-                    sets = [signatures(t.as_py()) for t in row]
-                    for c, s in zip(texts, sets, strict=True):
-                        found[f"{c}_fingerprint"].append(encode(s))
-                    for c, s in zip(others, sets[1:], strict=True):
-                        found[f"{c}_likeness"].append(likeness(sets[0], s, least))
-                columns = [pa.array(v, pa.float64() if c.endswith("_likeness") else pa.string()) for c, v in found.items()]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], [*kept, *new])
+        for part in text_parts(batches, texts):
+            found: dict[str, list] = {c: [] for c in new}
+            for row in zip(*(part.column(c) for c in texts), strict=True):
+                sets = [signatures(t.as_py()) for t in row]
+                for c, s in zip(texts, sets, strict=True):
+                    found[f"{c}_fingerprint"].append(encode(s))
+                for c, s in zip(others, sets[1:], strict=True):
+                    found[f"{c}_likeness"].append(likeness(sets[0], s, least))
+            columns = [pa.array(v, pa.float64() if c.endswith("_likeness") else pa.string()) for c, v in found.items()]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], [*kept, *new])
 
     schema = StructType([f for f in given.schema.fields if f.name in kept])
     for name in new:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from logweave.llm.sampling import sample_by_class
+from logweave.llm.slices import text_parts
 from logweave.session import materialize
 
 _WORD = re.compile(r"\w+")
@@ -119,7 +120,7 @@ def train(documents: DataFrame, labels: DataFrame, *, grade: str = "toxic", per_
     texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             own = [list(features(t.as_py())) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(own, pa.list_(pa.string()))], ["grade", "features"])
 
@@ -161,7 +162,7 @@ def with_severity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in batches:
+        for batch in text_parts(batches):
             found = pa.array([own.severity(t.as_py()) for t in batch.column("text")], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "severity"])
 
