@@ -23,6 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.patterns import DEFAULT_SITE
+from logweave.jobs.deliveries import add_to_history, read_history
 from logweave.plans import articles as A
 from logweave.plans import combined as CB
 from logweave.plans import geo as G
@@ -32,10 +34,12 @@ from logweave.plans import reports as R
 from logweave.plans import threads as T
 from logweave.plans import visitors as V
 from logweave.plans import visits as VS
+from logweave.plans.board_tree import roll_up
+from logweave.plans.related import related_threads as find_related_threads
 from logweave.plans.searches import search_terms as count_search_terms
-from logweave.session import checkpoint_root, materialize
+from logweave.session import checkpoint_root, materialize, new_work_dir
 from logweave.sinks.writer import write_report, write_reports_together
-from logweave.sources.boards import board_rejects, load_boards
+from logweave.sources.boards import board_rejects, load_board_parents, load_boards
 from logweave.sources.ip_ranges import classify_range_lines, ip_range_rejects, load_ip_ranges, RANGE_COLUMNS
 from logweave.sources.logs import log_lines, read_table
 
@@ -249,6 +253,25 @@ def board_traffic_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.board_traffic_by_location(log_lines(spark, data_dir), ranges, boards)
 
 
+def board_tree_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of each board, and of it and all boards below it."""
+    own = R.board_page_views(boards_of(spark, data_dir)).run(log_lines(spark, data_dir)).select("id", F.col("num").alias("own"))
+    boards = materialize(load_board_parents(read_table(spark, data_dir, "board_json_lines")), "board_parents")
+    return roll_up(boards.join(own, "id", "left").fillna(0, ["own"])).select("id", "name", "parent", "own", "total")
+
+
+def related_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each thread, the ten threads that the same visitors read most."""
+    return find_related_threads(PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines")))
+
+
+def report_history(spark: SparkSession, data_dir: str, store: str | None = None, site: str = DEFAULT_SITE) -> DataFrame:
+    """Search, navigation and referral usage by day, with the files of the log table added to `store`."""
+    store = store or new_work_dir(spark, "report_history")
+    add_to_history(read_table(spark, data_dir, "weblog_lines"), store, site)
+    return read_history(spark, store)
+
+
 def board_page_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.board_page_views_daily(log_lines(spark, data_dir), boards_of(spark, data_dir))
 

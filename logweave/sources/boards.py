@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 BOARD_COLUMNS = ["id", "name", "rank", "line_no"]
 
-_BOARDS = "array<struct<id: string, name: string, rank: string>>"
+_BOARDS = "array<struct<id: string, name: string, rank: string, fup: string>>"
 
 # From one number outside strings to the next; strings are stepped over whole.
 _NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
@@ -27,7 +27,7 @@ def scan_board_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_board_lines(lines: DataFrame) -> DataFrame:
-    """``line_no, line, id, name, rank, reason``; reason NULL for accepted lines."""
+    """``line_no, line, id, name, rank, fup, reason``; reason NULL for accepted lines."""
     # As the only element of an array, an object with anything beside it is invalid. Numbers are
     # quoted for the second reading, which keeps their digits as written.
     one = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _BOARDS)
@@ -41,6 +41,7 @@ def parse_board_lines(lines: DataFrame) -> DataFrame:
         F.when(~not_object, F.col("j.id")).alias("id"),
         F.when(~not_object, F.col("j.name")).alias("name"),
         F.when(~not_object, F.col("j.rank")).alias("rank"),
+        F.when(~not_object, F.col("j.fup")).alias("fup"),
         reason.alias("reason"),
     )
 
@@ -52,6 +53,13 @@ def load_boards(lines: DataFrame) -> DataFrame:
     return accepted.groupBy("id").agg(latest.alias("b")).select("id", "b.name", "b.rank", "b.line_no")
 
 
+def load_board_parents(lines: DataFrame) -> DataFrame:
+    """`id, name, parent` of the boards that `load_boards` keeps; a parent that isn't kept is null."""
+    accepted = parse_board_lines(lines).where(F.col("reason").isNull())
+    boards = accepted.groupBy("id").agg(F.max_by(F.struct("name", "fup"), "line_no").alias("b")).select("id", "b.name", "b.fup")
+    return boards.join(boards.select(F.col("id").alias("parent")), F.col("fup") == F.col("parent"), "left").select("id", "name", "parent")
+
+
 def board_rejects(lines: DataFrame) -> DataFrame:
     """Quarantined board lines: ``line_no, line, reason``."""
     return parse_board_lines(lines).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")

@@ -33,6 +33,10 @@ class CurrentTable:
     def _folder(self, part: int, batch: int | None = None) -> str:
         return f"{self.path}/{SLICE}={part}" + ("" if batch is None else f"/{BATCH}={batch}")
 
+    def newest(self) -> int:
+        """The highest batch number of any slice, -1 if nothing has been written."""
+        return max((b for part in self._numbers(self.path, SLICE) for b in self._numbers(self._folder(part), BATCH)), default=-1)
+
     def read(self, slices: Sequence[int] | None = None, before: int | None = None) -> DataFrame | None:
         """The newest rows of the given slices, or of all; with `before`, as they were before that batch."""
         folders = []
@@ -48,8 +52,13 @@ class CurrentTable:
         Versions that neither readers nor a repeated batch need any more are removed, if this
         object wrote them.
         """
-        write_slices(rows.withColumn(BATCH, F.lit(batch_id)), self.path, SLICE, BATCH)
-        for part in {r[0] for r in rows.select(SLICE).distinct().collect()}:
+        rows = rows.persist()
+        try:
+            write_slices(rows.withColumn(BATCH, F.lit(batch_id)), self.path, SLICE, BATCH)
+            parts = touched(rows)
+        finally:
+            rows.unpersist()
+        for part in parts:
             made = self._made.setdefault(part, set())
             last = max((b for b in made if b < batch_id), default=None)
             for old in [b for b in made if last is not None and b < last]:
