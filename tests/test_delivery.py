@@ -8,23 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.jobs import streams as S
+from logweave.plans.sql import reference_sql
 from logweave.sources.messages import MESSAGE_SCHEMA, read_topic_stream
 from logweave.streaming import delivery as D
 from logweave.streaming.arrivals import finish, join_spans
 from logweave.streaming.current import SLICE, CurrentTable
 from tests.test_streams import feed_by_partition
 
-AUDIT_SQL = """
-SELECT topic, kafka_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(DISTINCT msg_offset) AS messages,
-       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing, count(*) - count(DISTINCT msg_offset) AS replays,
-       count(DISTINCT CASE WHEN msg_value IS NULL THEN msg_offset END) AS empty, max(msg_ts) AS last_ts
-FROM messages GROUP BY topic, kafka_partition
-"""
-
-
 def _want(messages):
-    messages.createOrReplaceTempView("messages")
-    return sorted(tuple(r) for r in messages.sparkSession.sql(AUDIT_SQL).collect())
+    messages.createOrReplaceTempView("log_messages")
+    return sorted(tuple(r) for r in messages.sparkSession.sql(reference_sql("topic_delivery_audit")).collect())
 
 
 def _got(df):
