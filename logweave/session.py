@@ -19,8 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state (dedup keys, open windows, sessions) lives in RocksDB,
-    # off the JVM heap, with incremental changelog checkpoints.
+    # For stateful queries that users add; the streams of this library keep tables instead.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
