@@ -16,7 +16,7 @@ by pair, and no link between different texts is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -246,27 +246,31 @@ def _shared_cells(rare: DataFrame) -> DataFrame:
     return materialize(members.join(one.select("gram", "n"), "gram"), "cells")
 
 
-def _sets_of(documents: DataFrame, keys: DataFrame, nodes: DataFrame, words: int, encode: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """`node, value`: what `encode` makes of the n-grams of each of `nodes`."""
+def _texts_of(documents: DataFrame, keys: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`node, text` of each of `nodes`. Where an id is repeated, other texts of it may come too."""
     ids = materialize(keys.join(nodes.select("node").distinct(), "node", "left_semi").select("node", F.col("least").alias("doc_id"), "repeated"), "set_ids")
     once, repeated = (documents.select("doc_id", "text").join(bounded_broadcast(i), "doc_id").select("node", "text") for i in (ids.where("not repeated"), ids.where("repeated")))
+    return once.unionByName(repeated.distinct())
+
+
+def _set_key(grams: np.ndarray) -> int:
+    return _signed(xxhash.xxh128_intdigest(grams.tobytes()))
+
+
+def _points(texts: DataFrame, words: int) -> DataFrame:
+    """`node, counts`: how many n-grams of each set fall into each group, as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches):
-            node, value = [], []
+            node, counts = [], []
             for n, text in zip(part.column("node").to_pylist(), part.column("text"), strict=True):
                 grams = shingle_hashes(text.as_py(), words)
-                # an id may be repeated with another text, whose set isn't the one wanted
-                if _signed(xxhash.xxh128_intdigest(grams.tobytes())) == n:
+                if _set_key(grams) == n:
                     node.append(n)
-                    value.append(encode(grams))
-            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(value, pa.binary())], ["node", "value"])
-
-    return once.unionByName(repeated.distinct()).mapInArrow(run, "node long, value binary")
+                    counts.append(np.bincount((grams >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype("<i4").tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(counts, pa.binary())], ["node", "counts"])
 
-
-def _point(grams: np.ndarray) -> bytes:
-    return np.bincount((grams >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype("<i4").tobytes()
+    return texts.mapInArrow(run, "node long, counts binary")
 
 
 def _candidates(cells: DataFrame, points: DataFrame, percent: int, forest: bool) -> DataFrame:
@@ -306,18 +310,31 @@ def _candidates(cells: DataFrame, points: DataFrame, percent: int, forest: bool)
 
 
 def _verify(pairs: DataFrame, documents: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
-    """`src, dst`: the pairs that really share enough n-grams."""
+    """`src, dst`: the pairs that really share enough n-grams.
+
+    Texts are sent and not their n-grams, which take more than twice the room once compressed.
+    """
     pairs = materialize(pairs, "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = materialize(_sets_of(documents, keys, nodes, words, np.ndarray.tobytes), "sets")
+    texts = materialize(_texts_of(documents, keys, pairs.select(F.explode(F.array("a", "b")).alias("node"))), "pair_texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-
-    x = sets.select(F.col("node").alias("a"), F.col("value").alias("x"))
-    y = sets.select(F.col("node").alias("b"), F.col("value").alias("y"))
+        for part in text_parts(batches, ["x", "y"]):
+            known: dict[int, np.ndarray] = {}
+            keep = []
+            for row in zip(*(part.column(c) for c in ("a", "x", "b", "y")), strict=True):
+                sets = []
+                for node, text in ((row[0].as_py(), row[1]), (row[2].as_py(), row[3])):
+                    if node not in known:
+                        grams = shingle_hashes(text.as_py(), words)
+                        if _set_key(grams) != node:  # another text with the same id
+                            break
+                        known[node] = grams
+                    sets.append(known[node])
+                keep.append(len(sets) == 2 and alike(*sets, percent))
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+
+    x = texts.select(F.col("node").alias("a"), F.col("text").alias("x"))
+    y = texts.select(F.col("node").alias("b"), F.col("text").alias("y"))
     return materialize(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "src long, dst long"), "links")
 
 
@@ -344,7 +361,7 @@ def similar_groups(documents: DataFrame, *, words: int = WORDS, percent: int = P
         raise ValueError("two different sets have the same 64-bit key")  # expected once in some billion different texts
 
     cells = _shared_cells(_rare_shingles(documents, seen, words, percent))
-    points = materialize(_sets_of(documents, keys, cells, words, _point).withColumnRenamed("value", "counts"), "points")
+    points = materialize(_points(_texts_of(documents, keys, cells), words), "points")
     links = _verify(_candidates(cells, points.withColumn("label", F.col("node")), percent, forest=True), documents, keys, words, percent)
     roots = materialize(connected_components(links), "roots")
     labelled = points.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label"), "counts")
