@@ -33,7 +33,7 @@ WORDS = 5
 #: Sets are linked if they share this percentage of all their n-grams.
 PERCENT = 80
 #: Coordinates of a point.
-GROUPS = 64
+GROUPS = 256
 #: Groups by which n-grams are ordered from rare to common.
 _RARITY_GROUPS = 1 << 16
 #: Points in one tree; a larger cell is cut into blocks, and every two blocks meet in a tree.
@@ -127,7 +127,7 @@ class CountTree:
 
 
 _MIXED = np.iinfo(np.int64).min
-_PAIRS = 1 << 15
+_PAIRS = 1 << 13
 
 
 def _sort_by_cuts(counts: np.ndarray) -> np.ndarray:
