@@ -34,6 +34,7 @@ from logweave.plans import reports as R
 from logweave.plans import threads as T
 from logweave.plans import visitors as V
 from logweave.plans import visits as VS
+from logweave.plans.attacks import attack_periods as find_attacks
 from logweave.plans.board_tree import roll_up
 from logweave.plans.related import related_threads as find_related_threads
 from logweave.plans.searches import search_terms as count_search_terms
@@ -265,6 +266,20 @@ def related_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_related_threads(PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines")))
 
 
+def attack_periods(spark: SparkSession, data_dir: str, lines: int = 10, seconds: int = 600) -> DataFrame:
+    """When single addresses of the front servers' log sent `lines` lines within `seconds`."""
+    return find_attacks(PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines")), lines, seconds)
+
+
+def search_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, visits to the front servers that search, and whether they find a thread."""
+    return VS.search_success(PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines")))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.broken_links(parsed_of(spark, data_dir))
+
+
 def report_history(spark: SparkSession, data_dir: str, store: str | None = None, site: str = DEFAULT_SITE) -> DataFrame:
     """Search, navigation and referral usage by day, with the files of the log table added to `store`."""
     store = store or new_work_dir(spark, "report_history")

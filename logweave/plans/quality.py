@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
+from logweave.session import materialize
 from logweave.functions.patterns import DEFAULT_SITE
 from logweave.operators.aggregate import count_by_key, share_of_total, top_k
 from logweave.operators.lookup import DEFAULT_BROADCAST_ROWS, bounded_broadcast
@@ -71,3 +72,21 @@ def approx_top_articles(
         F.col("t.count").cast("bigint").alias("num"), F.col("t.item").alias("url")
     )
     return top_k(items, k, [F.desc("num"), F.asc("url")])
+
+
+def broken_links(parsed: DataFrame) -> DataFrame:
+    """``page, linked_from, hits, last_hit``: missing pages and the referrers that lead to them.
+
+    A page is missing if its last line has status 404. Lines are counted per page and referrer
+    first; a page's newest line is found among these counts.
+    """
+    failed = F.col("status") == 404
+    newest = F.max(F.struct("event_time", "line_id", "status"))
+    links = materialize(
+        parsed.where(F.col("uri_stem").isNotNull()).groupBy(F.col("uri_stem").alias("page"), F.col("referrer").alias("linked_from")).agg(
+            F.count_if(failed).alias("hits"), F.max(F.when(failed, F.col("event_time"))).alias("last_hit"), newest.alias("newest")
+        ),
+        "links",
+    )
+    missing = links.groupBy("page").agg(F.max("newest").alias("newest")).where("newest.status = 404").select("page")
+    return links.where("hits > 0").join(missing, "page", "left_semi").select("page", "linked_from", "hits", "last_hit")

@@ -17,6 +17,8 @@ from logweave.plans.visitors import with_event_day
 VISIT_GAP_MINUTES = 30
 #: Lines of one client are put in order within stretches of so many seconds.
 _STRETCH_SECONDS = 600
+SEARCH_PAGE = "/search.php"
+THREAD_PAGE = r"^/thread-\d+-\d+-\d+\.html\z"
 
 
 def visitor_retention(lines: DataFrame) -> DataFrame:
@@ -79,6 +81,43 @@ def entry_exit_pages(parsed: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) ->
     )
 
 
+def search_success(parsed: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """``day, visits, searching, found, gave_up`` by the day on which visits begin.
+
+    ``searching`` visits use the site's search; those that reach a thread page after it have
+    ``found`` something, those whose last line is a search ``gave_up``. Lines without a client are
+    left out.
+
+    A stretch of time is shorter than the gap between visits, so all of a client's lines in it
+    belong to one visit. Each stretch is summed up before any are put in order.
+    """
+    gap = gap_minutes * 60
+    if gap < _STRETCH_SECONDS:
+        raise ValueError(f"visits less than {_STRETCH_SECONDS} seconds apart can't be told")
+    at = F.unix_seconds("event_time")
+    place = F.struct(at.alias("at"), "line_id")
+    search, thread = F.col("uri_stem") == SEARCH_PAGE, F.col("uri_stem").rlike(THREAD_PAGE)
+    stretches = parsed.where(F.col("client_ip").isNotNull()).groupBy("client_ip", F.floor(at / _STRETCH_SECONDS).alias("stretch")).agg(
+        F.min(at).alias("begins"),
+        F.max(at).alias("ends"),
+        F.min(F.when(search, place)).alias("first_search"),
+        F.max(F.when(search, place)).alias("last_search"),
+        F.max(F.when(thread, place)).alias("last_thread"),
+        F.max(place).alias("last"),
+    )
+    order = Window.partitionBy("client_ip").orderBy("stretch")
+    starts = F.coalesce(F.col("begins") - F.lag("ends").over(order) > gap, F.lit(True)).cast("int")
+    visits = stretches.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(order)).groupBy("client_ip", "visit").agg(
+        F.min("begins").alias("begins"), F.min("first_search").alias("first_search"), *[F.max(c).alias(c) for c in ("last_search", "last_thread", "last")]
+    )
+    return visits.groupBy(F.date_from_unix_date(F.floor(F.col("begins") / 86400).cast("int")).alias("day")).agg(
+        F.count("*").alias("visits"),
+        F.count("first_search").alias("searching"),
+        F.count_if(F.col("last_thread") > F.col("first_search")).alias("found"),
+        F.count_if(F.col("last_search") == F.col("last")).alias("gave_up"),
+    )
+
+
 def pseudonymise(parsed: DataFrame, key: bytes) -> DataFrame:
     """The parsed log with ``visitor`` in place of the client's address.
 
