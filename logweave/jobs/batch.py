@@ -73,6 +73,11 @@ def parsed_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return PZ.parse_log_fields(log_lines(spark, data_dir))
 
 
+def front_log_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed log of the front servers, whose clients were partly reviewed."""
+    return PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines"))
+
+
 # --- the eight reports and the two scratch computations -------------------------
 
 
@@ -177,13 +182,13 @@ def thread_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawler_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     from logweave.plans import behaviour
 
-    return behaviour.crawler_scores(parsed_of(spark, data_dir))
+    return behaviour.crawler_scores(front_log_of(spark, data_dir), read_table(spark, data_dir, "address_reviews"))
 
 
 def visitor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from logweave.plans import behaviour
 
-    return behaviour.visitor_clusters(parsed_of(spark, data_dir))
+    return behaviour.visitor_clusters(front_log_of(spark, data_dir))
 
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,17 +268,17 @@ def board_tree_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each thread, the ten threads that the same visitors read most."""
-    return find_related_threads(PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines")))
+    return find_related_threads(front_log_of(spark, data_dir))
 
 
 def attack_periods(spark: SparkSession, data_dir: str, lines: int = 10, seconds: int = 600) -> DataFrame:
     """When single addresses of the front servers' log sent `lines` lines within `seconds`."""
-    return find_attacks(PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines")), lines, seconds)
+    return find_attacks(front_log_of(spark, data_dir), lines, seconds)
 
 
 def search_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, visits to the front servers that search, and whether they find a thread."""
-    return VS.search_success(PZ.parse_log_fields(read_table(spark, data_dir, "front_log_lines")))
+    return VS.search_success(front_log_of(spark, data_dir))
 
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:

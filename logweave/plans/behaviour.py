@@ -4,12 +4,10 @@ The first two start from per-client traffic features aggregated from the parsed
 log (one partial aggregate per task, then one row per client address). These are
 written once, so that the many passes of a model's training never read the log.
 
-* ``crawler_scores``: clients whose user agent announces a robot are the
-  positive examples; a logistic regression learns from *traffic* features
-  only (volume, breadth, referrer and error shares, pacing, night activity),
-  so it also scores clients that hide behind a browser agent.
-* ``visitor_clusters``: k-means on the robot-agent flag, volume, breadth and pace;
-  clusters are named by their members (crawler-like, heavy reader, casual visitor).
+* ``crawler_scores``: a random forest learns from addresses that people have reviewed, and
+  scores all others, also crawlers that pose as browsers.
+* ``visitor_clusters``: k-means on traffic alone; clusters are named by how much their members
+  read and how often they come without a referrer.
 * ``hourly_traffic_forecast``: views per hour of the next day from the same
   hour of recent days, scaled by the recent daily level.
 """
@@ -36,7 +34,8 @@ TRAFFIC_FEATURES = [
     "log_lines_per_active_hour",
     "active_hour_share",
 ]
-CLUSTER_FEATURES = ["robot_agent", "log_lines", "log_pages", "log_lines_per_active_hour"]
+CRAWLER_FEATURES = [*TRAFFIC_FEATURES, "robot_agent"]
+CLUSTER_FEATURES = ["log_referred", "log_unreferred"]
 
 
 def client_features(parsed: DataFrame) -> DataFrame:
@@ -69,6 +68,8 @@ def client_features(parsed: DataFrame) -> DataFrame:
         "lines",
         "robot_agent",
         F.log1p("lines").alias("log_lines"),
+        F.log1p(F.col("lines") - F.col("no_ref")).alias("log_referred"),
+        F.log1p("no_ref").alias("log_unreferred"),
         F.log1p("page_hours").alias("log_pages"),
         (F.col("no_ref") / lines).alias("no_referrer_share"),
         (F.col("errors") / lines).alias("error_share"),
@@ -90,57 +91,58 @@ def _vectors(features: DataFrame, scale: bool, names: list[str] = TRAFFIC_FEATUR
     return scaler.transform(assembled), scaler
 
 
-def fit_crawler_model(features: DataFrame):
-    """Logistic regression of the robot-agent flag on traffic features."""
-    from pyspark.ml.classification import LogisticRegression
+def settled_reviews(reviews: DataFrame) -> DataFrame:
+    """``ip, is_crawler``: one verdict for each reviewed address.
 
-    data, _ = _vectors(features.withColumn("label", F.col("robot_agent").cast("double")), scale=False)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True)
-    return lr.fit(data)
+    Undecided reviews count for nothing. Addresses with contradicting verdicts are left out.
+    """
+    verdicts = reviews.where(F.col("is_crawler").isNotNull()).groupBy(F.col("client_ip").alias("ip"))
+    settled = verdicts.agg(F.min("is_crawler").alias("is_crawler"), F.max("is_crawler").alias("other"))
+    return settled.where("is_crawler = other").drop("other")
 
 
-def crawler_scores(parsed: DataFrame) -> DataFrame:
-    """``ip, lines, robot_agent, score, is_crawler`` for every client address.
+def fit_crawler_model(features: DataFrame, verdicts: DataFrame, seed: int = 7):
+    """A random forest that tells crawlers from people, from the clients with a verdict."""
+    from pyspark.ml.classification import RandomForestClassifier
 
-    ``score`` is the model's probability that the client's traffic is a
-    crawler's; ``is_crawler`` also holds when the agent announces a robot.
-    """
-    features = materialize(client_features(parsed), "client_features")
-    model = fit_crawler_model(features)
-    data, _ = _vectors(features, scale=False)
-    scored = model.transform(data)
+    known = features.join(verdicts, "ip").withColumn("label", F.col("is_crawler").cast("double"))
+    if known.select("label").distinct().count() < 2:
+        raise ValueError("reviews of both crawlers and people are needed")
+    data, _ = _vectors(known, scale=False, names=CRAWLER_FEATURES)
+    return RandomForestClassifier(numTrees=100, maxDepth=5, seed=seed).fit(data)
+
+
+def score_clients(features: DataFrame, model) -> DataFrame:
+    """``ip, lines, robot_agent, score, is_crawler`` of every client; a score of a half or more is a crawler's."""
     from pyspark.ml.functions import vector_to_array
 
-    score = vector_to_array("probability")[1]
-    return scored.select(
-        "ip",
-        "lines",
-        F.col("robot_agent").cast("boolean").alias("robot_agent"),
-        score.alias("score"),
-        ((score >= 0.5) | (F.col("robot_agent") == 1)).alias("is_crawler"),
-    )
+    data, _ = _vectors(features, scale=False, names=CRAWLER_FEATURES)
+    scored = model.transform(data).withColumn("score", vector_to_array("probability")[1])
+    return scored.select("ip", "lines", F.col("robot_agent").cast("boolean").alias("robot_agent"), "score", (F.col("score") >= 0.5).alias("is_crawler"))
+
+
+def crawler_scores(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``score_clients`` for all clients of a log, learned from the reviewed ones."""
+    features = materialize(client_features(parsed), "client_features")
+    return score_clients(features, fit_crawler_model(features, settled_reviews(reviews)))
 
 
 def visitor_clusters(parsed: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """``ip, cluster, profile, lines``: k-means behaviour clusters of clients.
 
-    A cluster mostly of robot agents is 'crawler-like'. The busiest of the others is 'heavy
-    reader', the rest are 'casual visitor'.
+    Clusters that read more than the average cluster are 'crawler-like' if most of their lines come
+    without a referrer, else 'heavy reader'. The rest are 'casual visitor'.
     """
     from pyspark.ml.clustering import KMeans
 
     features = materialize(client_features(parsed), "client_features")
     data, _ = _vectors(features, scale=True, names=CLUSTER_FEATURES)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    assigned = model.transform(data).select("ip", "lines", "robot_agent", "log_lines", "cluster")
-    profiles = assigned.groupBy("cluster").agg(
-        F.avg("robot_agent").alias("robot_share"), F.avg("log_lines").alias("volume")
-    )
-    robots = F.col("robot_share") >= 0.5
-    place = F.row_number().over(Window.partitionBy(robots).orderBy(F.desc("volume"), "cluster"))
-    profile = F.when(robots, F.lit("crawler-like")).when(place == 1, F.lit("heavy reader")).otherwise(F.lit("casual visitor"))
+    assigned = model.transform(data).select("ip", "lines", "no_referrer_share", "log_lines", "cluster")
+    profiles = assigned.groupBy("cluster").agg(F.avg("no_referrer_share").alias("alone"), F.avg("log_lines").alias("volume"))
+    busy = F.col("volume") > F.avg("volume").over(Window.partitionBy())  # k rows
+    profile = F.when(busy & (F.col("alone") > 0.5), "crawler-like").when(busy, "heavy reader").otherwise("casual visitor")
     named = profiles.select("cluster", profile.alias("profile"))
-    # One row per cluster (k rows).
     return assigned.join(F.broadcast(named), "cluster").select("ip", "cluster", "profile", "lines")
 
 

@@ -124,11 +124,14 @@ def pseudonymise(parsed: DataFrame, key: bytes) -> DataFrame:
     ``visitor`` is the HMAC-SHA256 of the address under the secret ``key``: the same for all lines
     of an address, and not to be found by trying all addresses without the key. Referrers lose
     their query and fragment, which may hold search words or tokens.
+
+    Spark logs its plans, so the key isn't in the plan: it is read from a table of one row.
     """
     if not key:
         raise ValueError("a secret key is needed")
     block = (key if len(key) <= 64 else hashlib.sha256(key).digest()).ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(b ^ pad for b in block)) for pad in (0x36, 0x5C))
+    pads = parsed.sparkSession.createDataFrame([[bytes(b ^ pad for b in block) for pad in (0x36, 0x5C)]], "inner binary, outer binary")
+    inner, outer = (pads.select(c).scalar() for c in ("inner", "outer"))
     digest = F.unhex(F.sha2(F.concat(inner, F.col("client_ip").cast("binary")), 256))
     return parsed.select(
         "line_id",

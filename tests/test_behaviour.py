@@ -15,46 +15,45 @@ def _auc(pairs):
     return wins / (len(pos) * len(neg))
 
 
-def test_crawler_model_ranks_held_out_clients(spark, sf001):
-    from pyspark.ml.functions import vector_to_array
-
-    features = H.client_features(B.parsed_of(spark, sf001)).cache()
-    train = features.where(F.xxhash64("ip") % 10 < 7)
-    held_out = features.where(F.xxhash64("ip") % 10 >= 7)
-    model = H.fit_crawler_model(train)
-    data, _ = H._vectors(held_out, scale=False)
-    scored = model.transform(data).select(vector_to_array("probability")[1].alias("s"), "robot_agent").collect()
-    pairs = [(r["s"], r["robot_agent"]) for r in scored]
-    assert {y for _, y in pairs} == {0, 1}
-    # Traffic features alone separate robot agents from browsers better than
-    # chance on clients the model never saw (about 0.62 on the sf0.01 log).
-    assert _auc(pairs) > 0.58
-    robot = [s for s, y in pairs if y == 1]
-    browser = [s for s, y in pairs if y == 0]
-    assert sum(robot) / len(robot) > sum(browser) / len(browser)
-
-
-def test_crawler_scores_cover_every_client(spark, sf001):
-    scores = B.crawler_detection(spark, sf001)
-    n_clients = B.parsed_of(spark, sf001).where(F.col("client_ip").isNotNull()).select("client_ip").distinct().count()
-    assert scores.count() == n_clients
-    bad = scores.where((F.col("score") < 0) | (F.col("score") > 1)).count()
-    assert bad == 0
-    # Clients whose agent announces a robot are always flagged.
-    assert scores.where(F.col("robot_agent") & ~F.col("is_crawler")).count() == 0
-
-
-def test_clusters_separate_robot_agents(spark, sf001):
+def _verdicts(spark, data_dir):
+    return H.settled_reviews(B.read_table(spark, data_dir, "address_reviews"))
+
+
+def test_crawlers_are_found_among_unseen_addresses(spark, sf001):
+    """Each half of the reviewed addresses is scored by a model that learned from the other half."""
+    features = H.client_features(B.front_log_of(spark, sf001)).cache()
+    verdicts, half = _verdicts(spark, sf001).cache(), F.pmod(F.xxhash64("ip"), F.lit(2))
+    scored = []
+    for k in (0, 1):
+        model = H.fit_crawler_model(features, verdicts.where(half == k))
+        unseen = verdicts.where(half != k).withColumnRenamed("is_crawler", "verdict")
+        scored += H.score_clients(features, model).join(unseen, "ip").collect()
+    crawlers, people = [r for r in scored if r["verdict"]], [r for r in scored if not r["verdict"]]
+    auc, by_volume = (_auc([(r[c], int(r["verdict"])) for r in scored]) for c in ("score", "lines"))
+    found, wrong = sum(r["is_crawler"] for r in crawlers), sum(r["is_crawler"] for r in people)
+    assert auc > 0.97 > by_volume
+    assert found >= 0.8 * len(crawlers) and wrong <= 0.02 * len(people)
+
+
+def test_contradicting_and_undecided_reviews(spark):
+    reviews = [("a", True), ("a", True), ("b", True), ("b", False), ("c", None), ("d", None), ("d", False)]
+    found = H.settled_reviews(spark.createDataFrame(reviews, "client_ip string, is_crawler boolean"))
+    assert {tuple(r) for r in found.collect()} == {("a", True), ("d", False)}
+
+
+def test_crawler_scores_cover_every_client(spark, sf0001):
+    scores = B.crawler_detection(spark, sf0001)
+    clients = B.front_log_of(spark, sf0001).where(F.col("client_ip").isNotNull()).select("client_ip").distinct().count()
+    assert scores.where("score between 0 and 1").count() == scores.count() == clients
+
+
+def test_clusters_separate_crawlers_from_readers(spark, sf001):
+    """Clusters know nothing of the reviews, which tell most of their members apart."""
     clusters = B.visitor_clusters(spark, sf001)
-    feats = H.client_features(B.parsed_of(spark, sf001)).select("ip", "robot_agent")
-    joined = clusters.join(feats, "ip")
-    shares = {
-        r["profile"]: r["share"]
-        for r in joined.groupBy("profile").agg(F.avg("robot_agent").alias("share")).collect()
-    }
-    overall = joined.agg(F.avg("robot_agent")).first()[0]
-    assert shares["crawler-like"] > overall
-    assert joined.count() == feats.count()
+    found = {(r["profile"], r["is_crawler"]): r["count"] for r in clusters.join(_verdicts(spark, sf001), "ip").groupBy("profile", "is_crawler").count().collect()}
+    crawlers = sum(n for (_, crawler), n in found.items() if crawler)
+    assert found["crawler-like", True] > 0.8 * crawlers
+    assert found["crawler-like", True] > found.get(("crawler-like", False), 0)
     volume = {r["profile"]: r["lines"] for r in clusters.groupBy("profile").agg(F.avg("lines").alias("lines")).collect()}
     assert volume["heavy reader"] > 3 * volume["casual visitor"]
 
@@ -63,7 +62,7 @@ def test_models_read_the_log_once(spark, sf0001):
     """What is left to run after training reads the written features, not the log."""
     for job in (B.crawler_detection, B.visitor_clusters):
         files = job(spark, sf0001).inputFiles()
-        assert files and not [f for f in files if "weblog_lines" in f]
+        assert files and not [f for f in files if "_lines" in f]
 
 
 def test_forecast_beats_flat_mean_on_held_out_day(spark, sf001):

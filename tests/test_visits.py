@@ -58,6 +58,17 @@ def test_pseudonyms_depend_on_address_and_key_only(spark, sf0001):
         assert copy.where(F.col("referrer").rlike("[?#]")).count() == 0
 
 
+def test_plans_do_not_show_the_key(spark, sf0001):
+    key = b"made up for this test"
+    copy = pseudonymise(B.parsed_of(spark, sf0001), key)
+    copy.collect()
+    plan = copy._jdf.queryExecution().toString().lower()
+    assert "sha2" in plan
+    for pad in (0, 0x36, 0x5C):
+        shown = bytes(b ^ pad for b in key)
+        assert shown.hex() not in plan and shown.decode("latin-1").lower() not in plan and str(list(shown))[1:-1] not in plan
+
+
 def test_pseudonymised_copies_without_a_key_are_unrelated(spark, sf0001):
     names = [{r[0] for r in B.pseudonymised_log(spark, sf0001).select("visitor").where("visitor is not null").collect()} for _ in range(2)]
     assert names[0] and not names[0] & names[1]
