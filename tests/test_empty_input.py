@@ -8,8 +8,9 @@ import pytest
 
 from logweave.jobs import batch as B
 from logweave.jobs import streams as S
+from logweave.jobs.daily import daily_site_reports
 
-TABLES = ["weblog_lines", "ip_range_lines", "board_json_lines", "socket_lines", "log_messages"]
+TABLES = ["weblog_lines", "front_log_lines", "ip_range_lines", "board_json_lines", "socket_lines", "log_messages"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def empty_dir(spark, odd, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job",
-    [B.page_views_by_ip, B.geo_traffic_share, B.top_articles, B.board_page_views, B.suspicious_ips, B.urls_by_visitor],
+    [B.page_views_by_ip, B.geo_traffic_share, B.top_articles, B.board_page_views, B.suspicious_ips, B.urls_by_visitor, B.attack_periods, B.search_success, B.broken_links, daily_site_reports],
 )
 def test_batch_reports_are_empty(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
