@@ -8,6 +8,8 @@ Catalyst plans on the equality keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +56,19 @@ def prepare_range_lookup(
 
 
 def join_range_pieces(
-    keys: DataFrame, pieces: DataFrame, ip_num: str = "ip_num", bucket_bits: int = BUCKET_BITS
+    keys: DataFrame, pieces: DataFrame, ip_num: str = "ip_num", bucket_bits: int = BUCKET_BITS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Left-join rows to prepared range pieces (see ``prepare_range_lookup``)."""
+    """Left-join rows to prepared range pieces (see ``prepare_range_lookup``).
+
+    If ``pieces`` hold several range tables, ``by`` names the columns that tell which one a row is looked up in.
+    """
     k = keys.withColumn("_bucket", F.shiftright(F.col(ip_num), bucket_bits)).alias("_k")
     r = pieces.alias("_r")
     cond = (F.col("_k._bucket") == F.col("_r._bucket")) & F.col(f"_k.{ip_num}").between(
         F.col("_r.start_num"), F.col("_r.end_num")
     )
+    for c in by:
+        cond = cond & (F.col(f"_k.{c}") == F.col(f"_r.{c}"))
     return k.join(r, cond, "left").select(
         "_k.*", F.col("_r.start_num"), F.col("_r.end_num"), F.col("_r.location")
     ).drop("_bucket")

@@ -8,7 +8,7 @@ if a batch is repeated after a stop, it starts again from what was there before
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,14 +33,17 @@ class CurrentTable:
     def _folder(self, part: int, batch: int | None = None) -> str:
         return f"{self.path}/{SLICE}={part}" + ("" if batch is None else f"/{BATCH}={batch}")
 
+    def slices(self) -> list[int]:
+        return sorted(self._numbers(self.path, SLICE))
+
     def newest(self) -> int:
         """The highest batch number of any slice, -1 if nothing has been written."""
-        return max((b for part in self._numbers(self.path, SLICE) for b in self._numbers(self._folder(part), BATCH)), default=-1)
+        return max((b for part in self.slices() for b in self._numbers(self._folder(part), BATCH)), default=-1)
 
     def read(self, slices: Sequence[int] | None = None, before: int | None = None) -> DataFrame | None:
         """The newest rows of the given slices, or of all; with `before`, as they were before that batch."""
         folders = []
-        for part in self._numbers(self.path, SLICE) if slices is None else slices:
+        for part in self.slices() if slices is None else slices:
             batches = [b for b in self._numbers(self._folder(part), BATCH) if before is None or b < before]
             if batches:
                 folders.append(self._folder(part, max(batches)))
@@ -66,6 +69,24 @@ class CurrentTable:
                 made.remove(old)
             made.add(batch_id)
 
+    def add(self, added: DataFrame, batch_id: int, publish: Callable[[DataFrame], None] = lambda rows: None) -> None:
+        """Add up the column `num` of `added` and of what was stored before this batch, by all other columns.
+
+        `publish` gets the new rows of all slices touched, before they are stored.
+        """
+        added = added.persist()
+        total = added
+        try:
+            before = self.read(touched(added), before=batch_id)
+            if before is not None:
+                keys = [c for c in added.columns if c != "num"]
+                total = added.unionByName(before).groupBy(*keys).agg(F.sum("num").alias("num")).persist()
+            publish(total)
+            self.write(total, batch_id)
+        finally:
+            total.unpersist()
+            added.unpersist()
+
 
 def write_slices(rows: DataFrame, path: str, *by: str) -> None:
     """Write the partitions found in `rows` and leave the others of the table as they are."""

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.functions import columns as C
 from logweave.sources.messages import MESSAGE_KEY, decode_messages, decode_value
 from logweave.streaming.arrivals import read_table_or_none, start_arrivals
-from logweave.streaming.current import SLICE, CurrentTable, time_slice, touched
+from logweave.streaming.current import SLICE, CurrentTable, time_slice
 
 # A line is on time if it arrives at most this long after its written time.
 LATE_LIMIT = "2 hours"
@@ -136,17 +136,22 @@ def read_visitor_sessions(spark: SparkSession, work: str) -> DataFrame:
 # --- ingestion -----------------------------------------------------------------
 
 
+def land(new: DataFrame, landing: str, quarantine: str, batch_id: int) -> None:
+    """Write a batch's decoded lines, and apart from them its messages without a value."""
+    # Split by UTC day of arrival, so readers of a day range prune the other days' files.
+    decode_messages(new).withColumn("msg_day", C.utc_date("msg_ts")).write.mode("overwrite").partitionBy("msg_day").parquet(
+        f"{landing}/batch_id={batch_id}"
+    )
+    new.where(F.col("msg_value").isNull()).select(*MESSAGE_KEY, "msg_ts", decode_value("msg_key").alias("key")).write.mode(
+        "overwrite"
+    ).parquet(f"{quarantine}/batch_id={batch_id}")
+
+
 def start_ingest(messages: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
     """Land each message once (decoded); quarantine messages without a value."""
 
     def process(new: DataFrame, batch_id: int) -> None:
-        # Split by UTC day of arrival, so readers of a day range prune the other days' files.
-        decode_messages(new).withColumn("msg_day", C.utc_date("msg_ts")).write.mode("overwrite").partitionBy("msg_day").parquet(
-            f"{work}/landing/batch_id={batch_id}"
-        )
-        new.where(F.col("msg_value").isNull()).select(*MESSAGE_KEY, "msg_ts", decode_value("msg_key").alias("key")).write.mode(
-            "overwrite"
-        ).parquet(f"{work}/quarantine/batch_id={batch_id}")
+        land(new, f"{work}/landing", f"{work}/quarantine", batch_id)
 
     return start_arrivals(messages, MESSAGE_KEY, work, process, trigger)
 
@@ -172,18 +177,16 @@ def start_daily_merge(messages: DataFrame, work: str, trigger: dict | None = Non
     daily = CurrentTable(messages.sparkSession, f"{work}/daily")
 
     def process(new: DataFrame, batch_id: int) -> None:
-        lines = decode_messages(new).withColumn(SLICE, time_slice("msg_ts", 86400))
-        added = lines.groupBy(SLICE, C.client_ip("line").alias("ip")).agg(F.count(F.lit(1)).alias("num")).persist()
-        try:
-            before = daily.read(touched(added), before=batch_id)
-            total = added if before is None else added.unionByName(before).groupBy(SLICE, "ip").agg(F.sum("num").alias("num"))
-            daily.write(total, batch_id)
-        finally:
-            added.unpersist()
+        daily.add(daily_counts(decode_messages(new)), batch_id)
 
     return start_arrivals(messages, MESSAGE_KEY, work, process, trigger)
 
 
+def daily_counts(lines: DataFrame) -> DataFrame:
+    """``slice, ip, num``: lines per address and day of arrival, the slice being the day's number since 1970."""
+    return lines.groupBy(time_slice("msg_ts", 86400).alias(SLICE), C.client_ip("line").alias("ip")).agg(F.count(F.lit(1)).alias("num"))
+
+
 def read_daily_totals(spark: SparkSession, work: str) -> DataFrame:
     """``day, ip, num``: the newest totals of each day."""
     rows = CurrentTable(spark, f"{work}/daily").read()
