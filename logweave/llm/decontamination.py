@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.names import shielded
 from logweave.operators.lookup import bounded_broadcast
 from logweave.session import materialize
 
@@ -58,7 +59,7 @@ def _seed_hashes(hashes: Column, seeds: dict[Seed, Column]) -> Column:
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, *, min_words: int = 13, min_equal: float = 0.8) -> DataFrame:
     """`text_key, item_id, first_word, n_words, n_equal`: where texts hold benchmark passages.
 
-    `text_key` is `text_key(text)`; equal texts are looked at once. A passage counts if, side by
+    `text_key` is `text_key(text)`, so equal texts share their rows. A passage counts if, side by
     side, some `min_words` words in a row of text and item are equal but for a share of
     1 - `min_equal`; for a shorter item, all its words are compared. `first_word` is the place of
     those words in the text. Items of fewer than 10 words are compared as a whole and exactly.
@@ -125,8 +126,8 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, *, min_words:
     found = materialize(
         find_overlaps(documents, benchmark, min_words=min_words, min_equal=min_equal)
         .groupBy("text_key").agg(F.count("*").alias("n_items"), F.min("item_id").alias("item_id")), "contaminated")
-    rows = documents.drop("n_items", "item_id")
-    return (
+    rows, restore = shielded(documents.drop("n_items", "item_id"), "text")
+    return restore(
         rows.withColumn("_key", text_key(F.col("text"))).join(bounded_broadcast(found.withColumnRenamed("text_key", "_key"), _BROADCAST_HITS), "_key", "left").drop("_key")
         .withColumn("n_items", F.coalesce("n_items", F.lit(0)))
     )

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
+from logweave.llm.names import shielded
 from logweave.llm.slices import text_parts
 from logweave.session import materialize
 
@@ -157,8 +158,8 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
     """
     if not 2 * TRIGGER <= length <= 2048:
         raise ValueError(f"length must be between {2 * TRIGGER} and 2048")
-    rows = documents.drop("kept", "n_bytes", "n_removed", "n_spans", "_key")
-    rows = rows.withColumn("_key", F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]))
+    rows, restore = shielded(documents.drop("kept", "n_bytes", "n_removed", "n_spans"), "text")
+    rows = rows.withColumn("_key", F.xxhash64(*rows.columns))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches):
@@ -239,7 +240,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 200, most_phrases: int
             new = [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *new], result.names)
 
-    return rows.join(spans, "_key", "left").select(*every.names, "spans").mapInArrow(cut, result)
+    return restore(rows.join(spans, "_key", "left").select(*every.names, "spans").mapInArrow(cut, result))
 
 
 def _extent(place: Column, length: int) -> tuple[Column, Column]:

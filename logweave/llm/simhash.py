@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
+from logweave.llm.names import row_key, shielded
 from logweave.llm.slices import text_parts
 from logweave.operators.lookup import bounded_broadcast
 from logweave.session import materialize
@@ -155,13 +156,18 @@ def near_duplicate_groups(documents: DataFrame, *, shingle: int = 3) -> DataFram
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle: int = 3) -> DataFrame:
-    """`documents` with one row of each group of near-duplicates; repeated rows are copies too."""
-    columns = documents.columns
-    rows = documents.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
-    groups = materialize(near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=shingle), "near_duplicates")
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")).distinct()
-    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count().where("count > 1").select("_row")
+    """`documents` with one row of each group of near-duplicates; repeated rows are copies too.
+
+    A hash of the whole row decides which one stays, so the same table gives the same rows in any
+    order. Texts that are null, empty or without words are alike, and one of them stays. Other
+    columns may have any names.
+    """
+    rows, restore = shielded(documents, "text")
+    rows = rows.withColumn("row", row_key(rows))
+    groups = materialize(near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), shingle=shingle), "near_duplicates")
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row")).distinct()
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row")).count().where("count > 1").select("row")
     gone, repeated = bounded_broadcast(gone), bounded_broadcast(repeated)
-    rest = rows.join(gone, "_row", "left_anti")
-    once = rest.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return rest.join(repeated, "_row", "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in columns])
+    rest = rows.join(gone, "row", "left_anti")
+    once = rest.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return restore(rest.join(repeated, "row", "left_anti").unionByName(once).drop("row"))

@@ -24,9 +24,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.names import column, shielded
+
 #: The index travels with every task, so a rule list has a limit (about 100 MB of tasks).
 MAX_RULES = 200_000
 
+NEW_COLUMNS = ("host", "path", "rule", "verdict", "fallback_rule")
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD = re.compile(r"[A-Za-z0-9]+")
 
@@ -106,7 +110,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], *, fallback: Sequenc
     """
     if len(rules) + len(fallback) > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules")
-    host, path = url_host(F.col(url)), url_path(F.col(url))
+    pages, restore = shielded(pages.drop(*(c for c in NEW_COLUMNS if c != url)), url)
+    host, path = url_host(column(url)), url_path(column(url))
     address = F.concat(host, path)
     seen = count_tokens(pages, address, sorted({t for r in [*rules, *fallback] for t in r.tokens}))
 
@@ -134,8 +139,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], *, fallback: Sequenc
     # rules before fallbacks, then by length; array_sort puts the deciding one first
     ranked = F.array_sort(F.transform(fitting, lambda r: F.struct((~r["own"]).alias("later"), (-r["size"]).alias("short"), r["pattern"].alias("pattern"), r["verdict"].alias("verdict"))))
     best = F.get(F.col("_ranked"), F.lit(0))
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict", "fallback_rule")]
-    return (
+    kept = [column(c) for c in pages.columns if c not in NEW_COLUMNS]
+    return restore(
         pages.select(*kept, host.alias("host"), path.alias("path"))
         .withColumn("_address", F.concat("host", "path"))
         .withColumn("_ranked", ranked)
