@@ -116,8 +116,10 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
         )
         for i, (a, b) in enumerate(masks)
     ])
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = (
-        fingerprints.select("fingerprint").distinct()
+        # each makes 28 entries, so they are dealt out to more tasks than their own size calls for
+        fingerprints.select("fingerprint").distinct().repartition(tasks)
         .select(F.inline(entries))
         .groupBy("choice", "fixed").agg(F.collect_list("free").alias("free"))  # 65,536 at most
         .where(F.size("free") > 1)
