@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.patterns import escape_regex, DEFAULT_SITE
 from logweave.operators.pagerank import weighted_pagerank
 
 
+def may_link_threads(line: str = "line", site: str = DEFAULT_SITE) -> Column:
+    """Whether a log line has fields that begin like a thread's page and like a link from a thread.
+
+    Lines without them give no edge, so they need not be parsed.
+    """
+    return F.col(line).contains(f" {site}/thread-") & F.col(line).contains(" /thread-")
+
+
 def thread_edges(parsed: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """``src, dst, w``: lines whose referrer is thread ``src`` and page is thread ``dst``."""
     src = F.regexp_extract("referrer", "^" + escape_regex(site) + r"/thread-(\d+)-", 1)

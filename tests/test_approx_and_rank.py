@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from logweave.jobs import batch as B
+from logweave.operators.pagerank import weighted_pagerank
 from logweave.plans.threads import thread_edges
 
 
@@ -83,3 +84,25 @@ def test_thread_link_rank_matches_numpy(spark, sf001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v, i in idx.items():
         assert abs(got[v] - s[i]) < 1e-9
+
+
+def test_pagerank_computes_its_links_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def weight(x):
+        computed.add(1)
+        return float(x)
+
+    links = spark.createDataFrame([(1, 2, 1), (1, 3, 3), (2, 1, 2)], "src long, dst long, w long").withColumn("w", weight("w"))
+    scores = {r["node"]: r["score"] for r in weighted_pagerank(links).collect()}
+    assert computed.value == 3
+    # Node 3 has no links of its own and gives its score to all.
+    spread = 0.05 + 0.85 * scores[3] / 3
+    assert abs(scores[1] - spread - 0.85 * scores[2]) < 1e-9
+    assert abs(scores[2] - spread - 0.85 * scores[1] / 4) < 1e-9
+    assert abs(scores[3] - spread - 0.85 * scores[1] * 3 / 4) < 1e-9
+
+
+def test_pagerank_of_no_links_is_empty(spark):
+    assert weighted_pagerank(spark.createDataFrame([], "src long, dst long, w double")).collect() == []
