@@ -89,7 +89,12 @@ class CurrentTable:
 
 
 def write_slices(rows: DataFrame, path: str, *by: str) -> None:
-    """Write the partitions found in `rows` and leave the others of the table as they are."""
+    """Write the partitions found in `rows` and leave the others of the table as they are.
+
+    Rows of a partition are brought together first, and large partitions are split again. Otherwise
+    each task would write a file for every partition.
+    """
+    rows = rows.hint("rebalance", *[F.col(c) for c in by])
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
