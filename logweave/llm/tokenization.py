@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from array import array
+from collections.abc import Callable
 
 import regex
 
@@ -19,7 +20,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: White space to Python alone, and letters whose lower case depends on neighbours or isn't one letter.
 ODD_CHARACTERS = "\x1c\x1d\x1e\x1fİΣ"
 
-#: Words kept by each worker (about 30 MB); beyond that it starts anew.
+#: Words in each of the two halves that a worker keeps (about 30 MB each).
 KEPT_WORDS = 200_000
 
 _LOADED: dict[str, WordTokenizer] = {}
@@ -32,6 +33,27 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
+class KeptWords(dict):
+    """Ids of words, looked up when first asked for.
+
+    When it is full, it starts anew, but what was kept before is still at hand until it is full
+    again. So frequent words stay, however many rare ones pass.
+    """
+
+    def __init__(self, look_up: Callable[[str], bytes], limit: int = KEPT_WORDS) -> None:
+        self.look_up, self.limit = look_up, limit
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if (ids := self.before.get(word)) is None:
+            ids = self.look_up(word)
+        if len(self) >= self.limit:
+            self.before = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Texts to ids, as little-endian unsigned 32-bit numbers."""
 
@@ -42,7 +64,8 @@ class WordTokenizer:
         self.whole = Tokenizer.from_file(path)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
-        self.words: dict[str, bytes] = {}
+        self.tokenize = self.whole.model.tokenize
+        self.words = KeptWords(self._word)
 
     @classmethod
     def load(cls, path: str) -> WordTokenizer:
@@ -54,24 +77,17 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         if any(x in text for x in self.special) or any(x in text for x in ODD_CHARACTERS) or not unicodedata.is_normalized("NFC", text):
             return self.encode_whole(text)
-        words = text.lower().split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > KEPT_WORDS:
-                self.words.clear()
-            for word in {*words}:
-                if word not in self.words:
-                    self.words[word] = b"".join(map(self._piece, [word] if word.isalpha() else PIECES.findall(word)))
-            return b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
     def encode_whole(self, text: str) -> bytes:
         return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        if word.isalpha() or len(pieces := PIECES.findall(word)) == 1:
+            return self._piece(word)
+        return b"".join(map(self.words.__getitem__, pieces))
+
     def _piece(self, piece: str) -> bytes:
-        if (ids := self.words.get(piece)) is None:
-            tokens = self.whole.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-            ids = array("I", [t.id for t in tokens]).tobytes()
-            if piece.isalpha():
-                self.words[piece] = ids
-        return ids
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece if plain else piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenize(letters)]).tobytes()

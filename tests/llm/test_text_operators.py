@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from logweave.llm import chat_format, decontamination, language_id, packing, repeats, sharding, simhash, spotsigs, toxicity
 from logweave.llm.components import connected_components
-from logweave.llm.tokenization import WordTokenizer
+from logweave.llm.tokenization import KeptWords, WordTokenizer
 from logweave.llm.url_filters import UrlRule, filter_urls
 
 SYLLABLES = ["ka", "lo", "mi", "tru", "vé", "sen", "or", "ba", "ñu", "x"]
@@ -424,3 +424,17 @@ def test_short_benchmark_items_word_for_word(spark):
 def test_checksums_match_zlib(spark):
     """Spark's checksum of binary ids is the usual one."""
     assert spark.range(1).select(F.crc32(F.lit(b"abc"))).first()[0] == zlib.crc32(b"abc")
+
+
+def test_frequent_words_are_looked_up_once_while_rare_ones_pass():
+    asked = []
+
+    def look_up(word: str) -> bytes:
+        asked.append(word)
+        return word.encode()
+
+    kept = KeptWords(look_up, limit=10)
+    for i in range(100):
+        assert kept["the"] == b"the" and kept[f"rare{i}"] == f"rare{i}".encode()
+    assert asked.count("the") == 1
+    assert len(kept) <= 10 and len(kept.before) <= 10
